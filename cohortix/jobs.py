@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import growth
+from cohortix.plans import growth, ltv, next_purchase, rfm
 from cohortix.sources import tables
 
 # ------------------------------------------------------------------ growth
@@ -74,3 +74,92 @@ def revenue_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_customer_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return growth.new_customer_ratio(tables.invoice_lines(spark, folder))
+
+
+# --------------------------------------------------------------------- RFM
+
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.customer_rfm(tables.invoice_lines(spark, folder))
+
+
+def recency_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.recency_clusters(tables.invoice_lines(spark, folder))
+
+
+def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.elbow_curve(tables.invoice_lines(spark, folder))
+
+
+def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_scores(tables.invoice_lines(spark, folder))
+
+
+def score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.score_profile(tables.invoice_lines(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_segments(tables.invoice_lines(spark, folder))
+
+
+def rfm_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.rfm_cluster_profile(tables.invoice_lines(spark, folder))
+
+
+# ----------------------------------------------------------- lifetime value
+
+
+def future_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.future_revenue(tables.invoice_lines(spark, folder))
+
+
+def ltv_table(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.ltv_table(tables.invoice_lines(spark, folder))
+
+
+def ltv_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.ltv_tiers(tables.invoice_lines(spark, folder))
+
+
+def ltv_tier_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.ltv_tier_profile(tables.invoice_lines(spark, folder))
+
+
+def ltv_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.ltv_feature_correlations(tables.invoice_lines(spark, folder))
+
+
+def future_revenue_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return ltv.future_revenue_histogram(tables.invoice_lines(spark, folder))
+
+
+# ------------------------------------------------------------ next purchase
+
+
+def days_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.days_to_next_purchase(tables.invoice_lines(spark, folder))
+
+
+def next_purchase_class(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.next_purchase_class(tables.invoice_lines(spark, folder))
+
+
+def purchase_days(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.purchase_days(tables.invoice_lines(spark, folder))
+
+
+def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.purchase_gaps(tables.invoice_lines(spark, folder))
+
+
+def gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.gap_stats(tables.invoice_lines(spark, folder))
+
+
+def cadence_features(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.cadence_features(tables.invoice_lines(spark, folder))
+
+
+def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
+    return next_purchase.next_purchase_table(tables.invoice_lines(spark, folder))

@@ -32,3 +32,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint directory."""
     return f"{checkpoint_dir(spark)}/cohortix/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Writes ``df`` to the shared checkpoint directory and returns a DataFrame reading it back.
+
+    Used where a customer-level table feeds several passes (clustering rounds,
+    scalar subqueries, the final projection): the line-level scan then runs
+    once, and the written copy survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -6,7 +6,6 @@ import tempfile
 from decimal import Decimal
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -73,8 +72,6 @@ def _norm(v):
         return v
     if isinstance(v, Decimal):
         return v.normalize()
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
     return v
 
 
@@ -102,10 +99,10 @@ def assert_same_rows(spark_df, duck_sql: str, folder: str) -> None:
     """Spark result equals the DuckDB reference as a multiset of rows, floats to 9 places."""
     cols = spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], cols)
-    ref = duck(folder).execute(duck_sql).fetchdf()
-    assert list(ref.columns) == cols, (list(ref.columns), cols)
-    ref_records = ref.astype(object).where(ref.notna(), None).to_dict("records")
-    want = rows_of(ref_records, cols)
+    cur = duck(folder).execute(duck_sql)
+    ref_cols = [d[0] for d in cur.description]
+    assert ref_cols == cols, (ref_cols, cols)
+    want = rows_of([dict(zip(ref_cols, r)) for r in cur.fetchall()], cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert len(g) == len(w) and all(same_value(a, b) for a, b in zip(g, w)), (g, w)
