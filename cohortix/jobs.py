@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import growth, ltv, next_purchase, rfm
+from cohortix.plans import churn, growth, ltv, next_purchase, rfm
 from cohortix.sources import tables
 
 # ------------------------------------------------------------------ growth
@@ -163,3 +163,42 @@ def cadence_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
     return next_purchase.next_purchase_table(tables.invoice_lines(spark, folder))
+
+
+# -------------------------------------------------------------------- churn
+
+
+def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.clean_subscribers(tables.subscribers(spark, folder))
+
+
+def profile_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.profile_table(tables.subscribers(spark, folder))
+
+
+def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_by_category(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def churn_by_value(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_by_value(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def subscriber_bands(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.subscriber_bands(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def subscriber_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.subscriber_encoding(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def tenure_by_churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.tenure_by_churn_summary(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def churn_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_target_correlations(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_rule_classification_report(churn.clean_subscribers(tables.subscribers(spark, folder)))
