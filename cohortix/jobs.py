@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import churn, growth, ltv, next_purchase, rfm
+from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, rfm, sketches
 from cohortix.sources import tables
 
 # ------------------------------------------------------------------ growth
@@ -202,3 +202,90 @@ def churn_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_rule_classification_report(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+# --------------------------------------------------------------- forecasting
+
+
+def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.monthly_sales(tables.daily_sales(spark, folder))
+
+
+def sales_difference(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sales_difference(tables.daily_sales(spark, folder))
+
+
+def sales_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.sales_lag_features(tables.daily_sales(spark, folder))
+
+
+def lag_fit_quality(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.lag_fit_quality(tables.daily_sales(spark, folder))
+
+
+def time_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.time_holdout(tables.daily_sales(spark, folder))
+
+
+def minmax_scaled_lags(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.minmax_scaled_lags(tables.daily_sales(spark, folder))
+
+
+def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_vs_actual(tables.daily_sales(spark, folder))
+
+
+# ----------------------------------------------------------------- campaign
+
+
+def uplift_report(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.uplift_report(tables.campaign_recipients(spark, folder))
+
+
+def uplift_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.uplift_by_channel(tables.campaign_recipients(spark, folder))
+
+
+def conversion_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.conversion_by_dimension(tables.campaign_recipients(spark, folder))
+
+
+def conversion_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.conversion_rate_intervals(tables.campaign_recipients(spark, folder))
+
+
+def history_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.history_profile(tables.campaign_recipients(spark, folder))
+
+
+def conversion_by_prior_use(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.conversion_by_prior_use(tables.campaign_recipients(spark, folder))
+
+
+def response_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.response_classes(tables.campaign_recipients(spark, folder)).select(
+        "row_id", "campaign_group", "target_class"
+    )
+
+
+def uplift_by_score_band(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.uplift_by_score_band(tables.campaign_recipients(spark, folder))
+
+
+def campaign_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.campaign_holdout_split(tables.campaign_recipients(spark, folder))
+
+
+def approx_history_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return campaign.approx_history_quantiles(tables.campaign_recipients(spark, folder))
+
+
+# ----------------------------------------------------------------- sketches
+
+
+def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_monthly_active_customers(tables.invoice_lines(spark, folder))
+
+
+def approx_customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_customer_revenue_deciles(tables.invoice_lines(spark, folder))
