@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, rfm, sketches
+from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, rfm, sketches
 from cohortix.sources import tables
+from cohortix.sources.storage import new_output_dir
 
 # ------------------------------------------------------------------ growth
 
@@ -289,3 +290,80 @@ def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFra
 
 def approx_customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_customer_revenue_deciles(tables.invoice_lines(spark, folder))
+
+
+# ------------------------------------------------------------------- models
+
+
+def write_tables(spark: SparkSession, job: str, **named: DataFrame) -> str:
+    """Writes each named table as Parquet under a fresh folder of the shared checkpoint directory."""
+    out = new_output_dir(spark, job)
+    for name, df in named.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}")
+    return out
+
+
+def ltv_tier_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    fit = predictions.ltv_tier_model(tables.invoice_lines(spark, folder))
+    write_tables(spark, "ltv_tier_prediction", accuracy=fit.accuracy, classification_report=fit.report)
+    return fit.predictions
+
+
+def next_purchase_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.next_purchase_grid_search(tables.invoice_lines(spark, folder))
+
+
+def next_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    fit = predictions.next_purchase_model(tables.invoice_lines(spark, folder))
+    write_tables(
+        spark, "next_purchase_prediction", grid_search=fit.grid, accuracy=fit.accuracy,
+        classification_report=fit.report,
+    )
+    return fit.predictions
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    fit = predictions.churn_model(tables.subscribers(spark, folder))
+    write_tables(
+        spark, "churn_prediction", cleaning=fit.cleaning, accuracy=fit.accuracy,
+        classification_report=fit.report, feature_importance=fit.importance,
+    )
+    return fit.predictions
+
+
+def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.churn_model(tables.subscribers(spark, folder)).importance
+
+
+def campaign_response_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
+
+
+def campaign_response_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    scores = predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
+    out = write_tables(spark, "campaign_response_prediction", test_scores=scores)
+    return predictions.uptake_comparison(spark.read.parquet(f"{out}/test_scores"))
+
+
+def uplift_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    return predictions.uplift_model(tables.campaign_recipients(spark, folder)).select(
+        "row_id", "target_class", "p0", "p1", "p2", "p3", "uplift_score", "is_test"
+    )
+
+
+def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
+    recipients = tables.campaign_recipients(spark, folder)
+    scored = predictions.uplift_model(recipients)
+    out = write_tables(spark, "uplift_targeting", before_modelling=campaign.uplift_report(recipients), scores=scored)
+    banded = campaign.score_bands(spark.read.parquet(f"{out}/scores"), "uplift_score")
+    return campaign.uplift_by_band(banded)
+
+
+def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    daily = tables.daily_sales(spark, folder)
+    out = write_tables(
+        spark, "monthly_sales_forecast",
+        lag_fit_quality=forecast.lag_fit_quality(daily),
+        forecast_vs_actual=predictions.sales_forecast(daily),
+    )
+    return spark.read.parquet(f"{out}/forecast_vs_actual")

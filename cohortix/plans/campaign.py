@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import wilson_bounds
 from cohortix.operators import kmeans
+from cohortix.operators.split import holdout_flag
 
 CONTROL = "No Offer"
 ORDER_VALUE = 25.0
@@ -119,17 +120,6 @@ def response_classes(df: DataFrame, control: str = CONTROL) -> DataFrame:
     )
 
 
-def holdout_flag(key: str, seed: int, fraction: float):
-    """Reproducible test-set membership from the key and seed only.
-
-    The first 32 bits of md5("seed:key") as a fraction of 2^32 fall below
-    ``fraction`` for test rows; row order and partitioning play no part.
-    """
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
-    bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
-    return bucket < F.lit(float(fraction))
-
-
 def campaign_holdout_split(df: DataFrame, fraction: float = 0.3, seed: int = 356) -> DataFrame:
     return df.select("row_id", holdout_flag("row_id", seed, fraction).alias("is_test"))
 
