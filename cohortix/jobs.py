@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, rfm, sketches
+from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, reports, rfm, sketches
+from cohortix.sources import ingest
+from cohortix.streaming import upsert
 from cohortix.sources import tables
 from cohortix.sources.storage import new_output_dir
 
@@ -367,3 +369,41 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
         forecast_vs_actual=predictions.sales_forecast(daily),
     )
     return spark.read.parquet(f"{out}/forecast_vs_actual")
+
+
+# ------------------------------------------------------- written tables
+
+
+def ingest_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_dir(spark, "ingest_invoice_lines")
+    return ingest.ingest_invoice_lines(spark, tables.table_path(folder, "invoice_lines"), f"{out}/invoice_lines")
+
+
+def monthly_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_dir(spark, "monthly_growth_report")
+    paths = reports.write_growth_report(tables.invoice_lines(spark, folder), out)
+    return spark.read.parquet(paths["monthly_metrics"])
+
+
+def rfm_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_output_dir(spark, "rfm_segmentation")
+    path = reports.write_customer_segments(tables.invoice_lines(spark, folder), f"{out}/customer_segments")
+    return spark.read.parquet(path)
+
+
+def upsert_customer_month_revenue(spark: SparkSession, folder: str, commits: int = 4) -> DataFrame:
+    """Merges the daily load batches in date order over a few commits, replaying the last one.
+
+    The replay shows a rerun after a failure is a no-op; the result equals
+    one aggregate over all lines of known customers.
+    """
+    lines = tables.invoice_lines(spark, folder)
+    table_dir = new_output_dir(spark, "upsert_customer_month_revenue")
+    dates = upsert.batch_dates(lines)
+    step = max(1, -(-len(dates) // commits))
+    chunks = [dates[i : i + step] for i in range(0, len(dates), step)]
+    for chunk in chunks:
+        upsert.merge_batches(spark, lines, table_dir, chunk)
+    if chunks:
+        upsert.merge_batches(spark, lines, table_dir, chunks[-1])
+    return upsert.read_table(spark, table_dir)

@@ -7,9 +7,13 @@ fits (classes, folds, grid settings) run as concurrent Spark jobs from a
 small thread pool, so a grid search keeps every core busy.
 
 Parameter names follow common gradient-boosting usage: ``max_depth`` maps to
-``maxDepth``, ``learning_rate`` to ``stepSize``, ``n_trees`` to ``maxIter``
-and ``min_child_weight`` to ``minInstancesPerNode`` (a count of rows, the
-closest MLlib analogue of a minimum hessian sum).
+``maxDepth``, ``learning_rate`` to ``stepSize`` and ``n_trees`` to
+``maxIter``.  ``min_child_weight`` is a minimum sum of loss hessians per
+leaf; the logistic-loss hessian of one row is at most 1/4, so it becomes a
+minimum of ``4 * min_child_weight`` rows per leaf (``minInstancesPerNode``).
+With ``validation_fraction`` set, a hashed share of the training rows is
+held back for early stopping, so ``n_trees`` is an upper bound and the fit
+stops once the validation loss no longer improves.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -32,9 +36,10 @@ FEATURES = "features"
 class TreeParams:
     max_depth: int = 5
     learning_rate: float = 0.1
-    n_trees: int = 20
+    n_trees: int = 100
     min_child_weight: int = 1
     seed: int = 42
+    validation_fraction: float = 0.2
 
 
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES) -> DataFrame:
@@ -44,16 +49,19 @@ def assemble(df: DataFrame, features: list[str], out: str = FEATURES) -> DataFra
 
 
 def _classifier(label: str, params: TreeParams, suffix: str) -> GBTClassifier:
-    return GBTClassifier(
+    est = GBTClassifier(
         featuresCol=FEATURES,
         labelCol=label,
         maxDepth=params.max_depth,
         stepSize=params.learning_rate,
         maxIter=params.n_trees,
-        minInstancesPerNode=max(1, int(params.min_child_weight)),
+        minInstancesPerNode=max(1, int(round(4 * params.min_child_weight))),
         seed=params.seed,
         predictionCol=f"_pred{suffix}",
     ).setProbabilityCol(f"_prob{suffix}").setRawPredictionCol(f"_raw{suffix}")
+    if params.validation_fraction > 0:
+        est = est.setValidationIndicatorCol("_validation")
+    return est
 
 
 def run_parallel(tasks: list[Callable[[], object]], threads: int = 4) -> list:
@@ -64,23 +72,60 @@ def run_parallel(tasks: list[Callable[[], object]], threads: int = 4) -> list:
         return list(pool.map(lambda t: t(), tasks))
 
 
+@dataclass
+class CalibratedTrees:
+    """A boosted-tree model whose margin is mapped to a probability by Platt scaling.
+
+    MLlib's boosted trees start from a tree fitted to the raw labels, so
+    after a few rounds their probabilities are pulled toward 1/2 and rare
+    classes look far likelier than they are.  A one-feature logistic
+    regression of the label on the margin, fitted on rows the trees did not
+    learn from (the early-stopping share when there is one), restores
+    calibrated probabilities; only its two coefficients reach the driver.
+    """
+
+    model: GBTClassificationModel
+    slope: float
+    intercept: float
+    suffix: str
+
+    def margin(self, scored: DataFrame) -> Column:
+        return vector_to_array(F.col(f"_raw{self.suffix}"))[1]
+
+    def positive(self, df: DataFrame, out: str) -> DataFrame:
+        scored = self.model.transform(df)
+        z = F.lit(self.slope) * self.margin(scored) + F.lit(self.intercept)
+        return scored.withColumn(out, F.lit(1.0) / (F.lit(1.0) + F.exp(-z))).drop(
+            f"_prob{self.suffix}", f"_raw{self.suffix}", f"_pred{self.suffix}"
+        )
+
+
+def fit_calibrated(data: DataFrame, label: str, params: TreeParams, suffix: str = "") -> CalibratedTrees:
+    """Fits boosted trees on ``data`` and a Platt scaling of their margin."""
+    trees = _classifier(label, params, suffix).fit(data)
+    held = data.where(F.col("_validation")) if "_validation" in data.columns else data
+    margins = trees.transform(held).select(
+        F.col(label).cast("double").alias("_y"), vector_to_array(F.col(f"_raw{suffix}"))[1].alias("_m")
+    )
+    lr = LogisticRegression(featuresCol="_mv", labelCol="_y", regParam=0.0, standardization=False, maxIter=50)
+    fitted = lr.fit(VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(margins))
+    return CalibratedTrees(trees, float(fitted.coefficients[0]), float(fitted.intercept), suffix)
+
+
 @dataclass
 class OneVsRestTrees:
     """K binary boosted-tree models, one per class, scored as normalised probabilities."""
 
     classes: list[int]
-    models: list[GBTClassificationModel]
+    models: list[CalibratedTrees]
 
     def probabilities(self, assembled: DataFrame, prefix: str = "p_class") -> DataFrame:
         """Adds ``<prefix><c>`` for each class (summing to 1) and ``predicted`` (most probable class)."""
         out = assembled
         raw = []
         for c, m in zip(self.classes, self.models):
-            out = m.transform(out)
             col = f"_pos{c}"
-            out = out.withColumn(col, vector_to_array(F.col(f"_prob{c}"))[1]).drop(
-                f"_prob{c}", f"_raw{c}", f"_pred{c}"
-            )
+            out = m.positive(out, col)
             raw.append(F.col(col))
         total = sum(raw[1:], raw[0])
         k = float(len(self.classes))
@@ -97,25 +142,35 @@ class OneVsRestTrees:
         )
 
 
-def fit_binary(train: DataFrame, label: str, params: TreeParams) -> GBTClassificationModel:
-    """One boosted-tree model of a 0/1 ``label`` on the assembled ``features`` column."""
-    return _classifier(label, params, "").fit(train.withColumn(label, F.col(label).cast("double")))
+def with_validation(train: DataFrame, params: TreeParams, key: str | None) -> DataFrame:
+    """Marks a hashed share of training rows for early stopping when ``validation_fraction`` is set."""
+    if params.validation_fraction <= 0:
+        return train
+    k = F.col(key) if key else F.monotonically_increasing_id()
+    bucket = F.pmod(F.xxhash64(F.lit(params.seed + 1), k), F.lit(10000)) / F.lit(10000.0)
+    return train.withColumn("_validation", bucket < F.lit(params.validation_fraction))
+
+
+def fit_binary(train: DataFrame, label: str, params: TreeParams, key: str | None = None) -> CalibratedTrees:
+    """One calibrated boosted-tree model of a 0/1 ``label`` on the assembled ``features`` column."""
+    data = with_validation(train.withColumn(label, F.col(label).cast("double")), params, key)
+    return fit_calibrated(data, label, params)
 
 
-def binary_probability(model: GBTClassificationModel, assembled: DataFrame, out: str) -> DataFrame:
-    scored = model.transform(assembled)
-    return scored.withColumn(out, vector_to_array(F.col("_prob"))[1]).drop("_prob", "_raw", "_pred")
+def binary_probability(model: CalibratedTrees, assembled: DataFrame, out: str) -> DataFrame:
+    return model.positive(assembled, out)
 
 
 def fit_one_vs_rest(
-    train: DataFrame, label: str, classes: list[int], params: TreeParams, threads: int = 4
+    train: DataFrame, label: str, classes: list[int], params: TreeParams, threads: int = 4, key: str | None = None
 ) -> OneVsRestTrees:
     """One binary model per class, fitted concurrently."""
+    train = with_validation(train, params, key)
 
     def task(c: int):
         def run():
             data = train.withColumn(f"_is{c}", (F.col(label) == c).cast("double"))
-            return _classifier(f"_is{c}", params, str(c)).fit(data)
+            return fit_calibrated(data, f"_is{c}", params, str(c))
 
         return run
 
@@ -152,7 +207,7 @@ def grid_search_accuracy(
     def task(gi, fold, c, params):
         def run():
             data = folded.where(F.col("_fold") != fold).withColumn(f"_is{c}", (F.col(label) == c).cast("double"))
-            return _classifier(f"_is{c}", params, str(c)).fit(data)
+            return fit_calibrated(data, f"_is{c}", params, str(c))
 
         return run
 

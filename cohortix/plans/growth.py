@@ -141,9 +141,14 @@ def monthly_active_customers(lines: DataFrame, country: str = UK) -> DataFrame:
 
 def typed_customer_months(lines: DataFrame, country: str = UK) -> DataFrame:
     """Customer months with the customer's first month and a New/Existing type."""
+    return type_customer_months(customer_months(lines, country))
+
+
+def type_customer_months(months: DataFrame) -> DataFrame:
+    """Adds the customer's first month and New/Existing to a customer-month table."""
     first = F.min("year_month").over(Window.partitionBy("customer_id"))
     return (
-        customer_months(lines, country)
+        months
         .withColumn("first_year_month", first)
         .withColumn(
             "customer_type",
@@ -179,7 +184,11 @@ def revenue_by_customer_type(
     lines: DataFrame, excluded_months: tuple[int, ...] = (201012, 201112), country: str = UK
 ) -> DataFrame:
     """Revenue per month split into New and Existing customers; partial months removed after typing."""
-    typed = typed_customer_months(lines, country)
+    return revenue_by_type_from(customer_months(lines, country), excluded_months)
+
+
+def revenue_by_type_from(months: DataFrame, excluded_months: tuple[int, ...] = (201012, 201112)) -> DataFrame:
+    typed = type_customer_months(months)
     if excluded_months:
         typed = typed.where(~F.col("year_month").isin(list(excluded_months)))
     return typed.groupBy("year_month", "customer_type").agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
@@ -222,9 +231,9 @@ def activity_matrix(lines: DataFrame, months: list[int] | None = None, country:
     )
 
 
-def _indexed_customer_months(lines: DataFrame, country: str) -> DataFrame:
+def _indexed_customer_months(months: DataFrame) -> DataFrame:
     """Distinct (customer, month) with the month's position among the months that have data."""
-    active = customer_months(lines, country).select("customer_id", "year_month")
+    active = months.select("customer_id", "year_month")
     # One row per month with data: small and bounded by the calendar, so the
     # unpartitioned window and the broadcast join below stay cheap.
     months = active.select("year_month").distinct().withColumn(
@@ -239,7 +248,11 @@ def monthly_retention(lines: DataFrame, skip_months: int = 2, country: str = UK)
     Rates divide by the current month's active customers.  By default the
     first two months are left out, as the business reports them.
     """
-    idx = _indexed_customer_months(lines, country)
+    return retention_from(customer_months(lines, country), skip_months)
+
+
+def retention_from(months: DataFrame, skip_months: int = 2) -> DataFrame:
+    idx = _indexed_customer_months(months)
     prev = F.lag("month_index").over(Window.partitionBy("customer_id").orderBy("month_index"))
     return (
         idx.withColumn("prev_index", prev)
@@ -268,7 +281,11 @@ def cohort_retention(lines: DataFrame, first_cohort_index: int = 2, country: str
     without a self-join of customers; all later steps work on tables of at
     most (months x months) rows.
     """
-    idx = _indexed_customer_months(lines, country)
+    return cohorts_from(customer_months(lines, country), first_cohort_index)
+
+
+def cohorts_from(months: DataFrame, first_cohort_index: int = 2) -> DataFrame:
+    idx = _indexed_customer_months(months)
     by_customer = Window.partitionBy("customer_id").orderBy("month_index")
     runs = idx.withColumn("run", F.col("month_index") - F.row_number().over(by_customer))
     run_end = F.max("month_index").over(Window.partitionBy("customer_id", "run"))
@@ -340,20 +357,25 @@ def monthly_growth_report(lines: DataFrame, country: str = UK) -> DataFrame:
 
     Months without lines of that country keep NULL customer columns.
     """
-    totals = _with_growth(monthly_totals(lines)).select(
+    return report_from(monthly_totals(lines), customer_months(lines, country))
+
+
+def report_from(totals: DataFrame, months: DataFrame) -> DataFrame:
+    """The monthly dashboard from monthly totals and a customer-month table."""
+    totals = _with_growth(totals).select(
         "year_month",
         "revenue",
         "growth",
         "units",
         (F.col("revenue").cast("double") / F.col("lines")).alias("mean_line_revenue"),
     )
-    typed = typed_customer_months(lines, country)
-    months = typed.select("year_month").distinct().withColumn(
+    typed = type_customer_months(months)
+    month_index = typed.select("year_month").distinct().withColumn(
         "month_index", F.row_number().over(Window.orderBy("year_month"))
     )
     prev = F.lag("month_index").over(Window.partitionBy("customer_id").orderBy("month_index"))
     per_month = (
-        typed.join(F.broadcast(months), "year_month")
+        typed.join(F.broadcast(month_index), "year_month")
         .withColumn("prev_index", prev)
         .groupBy("year_month", "month_index")
         .agg(

@@ -62,7 +62,7 @@ def ltv_tier_model(lines: DataFrame, test_fraction: float = 0.05, seed: int = 42
             RFM_FEATURES + SEGMENT_FEATURES,
         )
     )
-    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "ltv_tier", [0, 1, 2], params)
+    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "ltv_tier", [0, 1, 2], params, key="customer_id")
     scored = ovr.probabilities(data, "p_tier").select(
         "customer_id", "future_revenue", "ltv_tier", F.col("predicted").alias("predicted_tier"),
         "p_tier0", "p_tier1", "p_tier2", "is_test",
@@ -86,7 +86,10 @@ def _next_purchase_data(lines: DataFrame, test_fraction: float, seed: int) -> Da
 
 def next_purchase_grid(data: DataFrame, grid=SEARCH_GRID, n_trees: int = 10, seed: int = 44) -> DataFrame:
     """Two-fold cross-validated accuracy of each (max_depth, min_child_weight) on the training rows."""
-    settings = [TreeParams(max_depth=d, min_child_weight=w, n_trees=n_trees, seed=seed) for d, w in grid]
+    settings = [
+        TreeParams(max_depth=d, min_child_weight=w, n_trees=n_trees, seed=seed, validation_fraction=0.0)
+        for d, w in grid
+    ]
     scores = models.grid_search_accuracy(
         data.where(~F.col("is_test")), "next_class", [0, 1, 2], "customer_id", settings, seed
     )
@@ -120,7 +123,7 @@ def next_purchase_model(lines: DataFrame, test_fraction: float = 0.2, seed: int
     if tune and grid is not None:
         best = grid.where("is_best").first()
         params = TreeParams(max_depth=best["max_depth"], min_child_weight=best["min_child_weight"], seed=seed)
-    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "next_class", [0, 1, 2], params)
+    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "next_class", [0, 1, 2], params, key="customer_id")
     scored = ovr.probabilities(data, "p_class").select(
         "customer_id", "days_to_next", "next_class", F.col("predicted").alias("predicted_class"),
         "p_class0", "p_class1", "p_class2", "is_test",
@@ -164,13 +167,13 @@ def churn_model(raw: DataFrame, test_fraction: float = 0.1, seed: int = 56,
     data = materialize(
         models.assemble(encoded.withColumn("is_test", holdout_flag("customer_id", seed, test_fraction)), features)
     )
-    model = models.fit_binary(data.where(~F.col("is_test")), "churn", params)
+    model = models.fit_binary(data.where(~F.col("is_test")), "churn", params, key="customer_id")
     scored = models.binary_probability(model, data, "churn_probability").select(
         "customer_id", "churn", "churn_probability",
         (F.col("churn_probability") >= 0.5).cast("int").alias("predicted_churn"), "is_test",
     )
     acc, rep = _multiclass_report(scored, "churn", "predicted_churn", [0, 1])
-    imp: Vector = model.featureImportances
+    imp: Vector = model.model.featureImportances
     ranked = sorted(zip(features, imp.toArray().tolist()), key=lambda t: -t[1])
     importance = raw.sparkSession.createDataFrame(
         [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)], "feature string, importance double, rank int"
@@ -198,7 +201,7 @@ def campaign_response_model(df: DataFrame, test_fraction: float = 0.3, seed: int
     data = materialize(
         models.assemble(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)), names)
     )
-    model = models.fit_binary(data.where(~F.col("is_test")), "conversion", params)
+    model = models.fit_binary(data.where(~F.col("is_test")), "conversion", params, key="row_id")
     return models.binary_probability(model, data.where(F.col("is_test")), "probability").select(
         "row_id", "offer", "conversion", "probability"
     )
@@ -255,7 +258,7 @@ def uplift_model(df: DataFrame, test_fraction: float = 0.2, seed: int = 56,
     data = materialize(
         models.assemble(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)), names)
     )
-    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "target_class", [0, 1, 2, 3], params)
+    ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "target_class", [0, 1, 2, 3], params, key="row_id")
     scored = ovr.probabilities(data, "p")
     return scored.select(
         "row_id", "offer", "conversion", "target_class", "p0", "p1", "p2", "p3",

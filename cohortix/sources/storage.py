@@ -7,6 +7,7 @@ cluster is a distributed file system every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,15 +18,24 @@ class NoSharedFolder(RuntimeError):
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, from the running context or the configuration."""
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
+    """The session's checkpoint directory, from the running context or the configuration.
+
+    A single-machine (``local``) session without one gets a fresh temporary
+    folder, since there every executor shares that machine's disk; a cluster
+    session without one is an error, because no machine-local folder is
+    reachable from all executors.
+    """
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by all executors")
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortix-"))
+        else:
+            raise NoSharedFolder("set spark.checkpoint.dir to a folder shared by all executors")
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from conftest import sf_dir
 from pyspark.sql import functions as F
 
 from cohortix import jobs
@@ -11,10 +12,13 @@ from cohortix.plans import forecast, predictions
 from cohortix.sources import tables
 
 
-def test_churn_model_quality(spark, sf001):
-    fit = predictions.churn_model(tables.subscribers(spark, sf001))
+def test_churn_model_quality(spark):
+    # The held-out tenth of the sf0.01 sample is about 45 rows, too few for a
+    # stable AUC, so the quality bar is checked on the sf0.1 sample.
+    folder = sf_dir("sf0.1")
+    fit = predictions.churn_model(tables.subscribers(spark, folder))
     scored = fit.predictions
-    assert scored.count() == jobs.clean_subscribers(spark, sf001).count()
+    assert scored.count() == jobs.clean_subscribers(spark, folder).count()
     assert scored.where("churn_probability < 0 or churn_probability > 1").count() == 0
     test = scored.where("is_test")
     share = test.count() / scored.count()
@@ -50,8 +54,9 @@ def test_uplift_probabilities(spark, sf001):
     assert bands[("high", "Discount")]["conversion_uplift"] > bands[("low", "Discount")]["conversion_uplift"]
 
 
-def test_ltv_tier_prediction_beats_majority(spark, sf001):
-    scored = jobs.ltv_tier_prediction(spark, sf001)
+def test_ltv_tier_prediction_beats_majority(spark):
+    # A 5% holdout of the sf0.01 customers is under twenty rows; use sf0.1.
+    scored = jobs.ltv_tier_prediction(spark, sf_dir("sf0.1"))
     test = scored.where("is_test").collect()
     assert test
     majority = max(sum(1 for r in test if r["ltv_tier"] == t) for t in (0, 1, 2)) / len(test)
