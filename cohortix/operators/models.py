@@ -42,6 +42,10 @@ class TreeParams:
     validation_fraction: float = 0.2
 
 
+# MLlib's own defaults for boosted trees: 20 trees of depth 5, step 0.1, one row per leaf at least.
+MLLIB_DEFAULTS = TreeParams(max_depth=5, learning_rate=0.1, n_trees=20, min_child_weight=0, validation_fraction=0.0)
+
+
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES) -> DataFrame:
     """Adds the feature vector column built from numeric ``features``."""
     cast = df.withColumns({f: F.col(f"`{f}`").cast("double") for f in features})

@@ -25,6 +25,7 @@ from cohortix.functions.expressions import (
     safe_ratio,
     year_month,
 )
+from cohortix.sources.storage import materialize
 
 REVENUE = "decimal(38,4)"
 
@@ -248,7 +249,7 @@ def monthly_retention(lines: DataFrame, skip_months: int = 2, country: str = UK)
     Rates divide by the current month's active customers.  By default the
     first two months are left out, as the business reports them.
     """
-    return retention_from(customer_months(lines, country), skip_months)
+    return retention_from(materialize(customer_months(lines, country)), skip_months)
 
 
 def retention_from(months: DataFrame, skip_months: int = 2) -> DataFrame:
@@ -281,7 +282,7 @@ def cohort_retention(lines: DataFrame, first_cohort_index: int = 2, country: str
     without a self-join of customers; all later steps work on tables of at
     most (months x months) rows.
     """
-    return cohorts_from(customer_months(lines, country), first_cohort_index)
+    return cohorts_from(materialize(customer_months(lines, country)), first_cohort_index)
 
 
 def cohorts_from(months: DataFrame, first_cohort_index: int = 2) -> DataFrame:
@@ -357,7 +358,7 @@ def monthly_growth_report(lines: DataFrame, country: str = UK) -> DataFrame:
 
     Months without lines of that country keep NULL customer columns.
     """
-    return report_from(monthly_totals(lines), customer_months(lines, country))
+    return report_from(monthly_totals(lines), materialize(customer_months(lines, country)))
 
 
 def report_from(totals: DataFrame, months: DataFrame) -> DataFrame:

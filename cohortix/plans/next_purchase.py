@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import UK, calendar_days, elapsed_days
 from cohortix.plans.rfm import SEGMENT_LABELS, add_rfm_scores, customer_rfm, period_lines, segment
-from cohortix.sources.storage import materialize
 
 START, CUTOFF, END = "2011-03-01", "2011-09-01", "2011-12-01"
 NO_PURCHASE = 999
@@ -110,7 +109,7 @@ def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTO
     Clusters are fitted over every observed customer; the cadence join then
     keeps customers with at least four purchase days.
     """
-    rfm = materialize(customer_rfm(lines, start, cutoff, country))
+    rfm = customer_rfm(lines, start, cutoff, country)
     scored = add_rfm_scores(rfm, k).withColumn("segment", segment("score", (2, 4), labels))
     cadence = cadence_features(lines, start, cutoff, 4, country)
     label = next_purchase_class(lines, start, cutoff, end, cuts, NO_PURCHASE, country)

@@ -195,7 +195,7 @@ def _campaign_features(df: DataFrame, texts: list[str]) -> tuple[DataFrame, list
 
 
 def campaign_response_model(df: DataFrame, test_fraction: float = 0.3, seed: int = 356,
-                            params: TreeParams = TreeParams(seed=356)) -> DataFrame:
+                            params: TreeParams = models.MLLIB_DEFAULTS) -> DataFrame:
     """Conversion probability of each held-out recipient; the offer is a feature."""
     feats, names = _campaign_features(df, ["zip_code", "channel", "offer"])
     data = materialize(
@@ -245,7 +245,7 @@ def uptake_comparison(test_scores: DataFrame, control: str = campaign.CONTROL,
 
 
 def uplift_model(df: DataFrame, test_fraction: float = 0.2, seed: int = 56,
-                 params: TreeParams = TreeParams(seed=56)) -> DataFrame:
+                 params: TreeParams = models.MLLIB_DEFAULTS) -> DataFrame:
     """Four-class response probabilities and uplift score for every recipient.
 
     The offer, group and conversion are not features.  uplift_score =

@@ -45,8 +45,13 @@ def customer_rfm(
     end: str | dt.datetime | None = None,
     country: str = UK,
 ) -> DataFrame:
-    """Recency (days), frequency (lines) and net revenue per customer."""
-    per = (
+    """Recency (days), frequency (lines) and net revenue per customer.
+
+    The per-customer aggregate is written to the shared checkpoint folder:
+    the anchor (latest line of anyone) and every later pass, such as the
+    clustering rounds, then read that table instead of rescanning the lines.
+    """
+    per = materialize(
         period_lines(lines, start, end, country)
         .groupBy("customer_id")
         .agg(
@@ -74,7 +79,7 @@ def segment(score: str = "score", cuts: tuple[int, int] = (2, 4), labels: tuple[
 
 
 def rfm_scores(lines: DataFrame, k: int = 4, country: str = UK) -> DataFrame:
-    rfm = materialize(customer_rfm(lines, country=country))
+    rfm = customer_rfm(lines, country=country)
     return add_rfm_scores(rfm, k).select(
         "customer_id", "recency", "frequency", "revenue",
         "recency_cluster", "frequency_cluster", "revenue_cluster", "score",
@@ -106,7 +111,7 @@ def score_profile(lines: DataFrame, k: int = 4, country: str = UK) -> DataFrame:
 
 def recency_clusters(lines: DataFrame, k: int = 4, country: str = UK) -> DataFrame:
     """Recency groups numbered so that the customers who bought longest ago are 0."""
-    rfm = materialize(customer_rfm(lines, country=country))
+    rfm = customer_rfm(lines, country=country)
     centres = kmeans.fit_centres(rfm, [kmeans.Measure("recency", "recency", k)])["recency"]
     return rfm.select(
         "customer_id",
@@ -123,7 +128,7 @@ def rfm_cluster_profile(lines: DataFrame, k: int = 4, country: str = UK) -> Data
 
 def elbow_curve(lines: DataFrame, ks: tuple[int, ...] = tuple(range(1, 10)), country: str = UK) -> DataFrame:
     """Within-cluster squared error of recency for each number of clusters."""
-    rfm = materialize(customer_rfm(lines, country=country))
+    rfm = customer_rfm(lines, country=country)
     return kmeans.within_cluster_sse(rfm, "recency", list(ks))
 
 

@@ -31,8 +31,11 @@ def test_churn_model_quality(spark):
 
 
 def test_campaign_response_quality(spark, sf001):
+    # The planted response signal is weak; the AUC bar is checked on the
+    # larger held-out set of the sf0.1 sample, calibration on both.
+    big = jobs.campaign_response_scores(spark, sf_dir("sf0.1"))
+    assert roc_auc(big, "conversion", "probability") >= 0.60
     scores = jobs.campaign_response_scores(spark, sf001)
-    assert roc_auc(scores, "conversion", "probability") >= 0.60
     per = scores.groupBy("offer").agg(F.avg("conversion").alias("rate"), F.avg("probability").alias("p")).collect()
     assert all(abs(r["rate"] - r["p"]) <= 0.03 for r in per)
     up = {r["offer"]: r for r in jobs.campaign_response_prediction(spark, sf001).collect()}
