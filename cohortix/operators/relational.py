@@ -1,0 +1,195 @@
+"""Relational building blocks whose semantics go beyond a single Spark call.
+
+Plain selections, equality filters, joins and sorts are used directly as
+DataFrame methods; what is here fixes a particular meaning: half-open
+periods, NULL-keeping exclusions, last-rule-wins assignment, quantile
+filters, whole-table values set against each row, per-key edges and series
+changes.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cohortix.functions.expressions import wilson_bounds
+
+
+def _col(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+# ------------------------------------------------------------------ sources
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A CSV file with a header; types come from ``schema``, or are inferred only without one."""
+    reader = spark.read.option("header", True)
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    return reader.option("inferSchema", True).csv(path)
+
+
+# ------------------------------------------------------------------ filters
+
+
+def split_periods(
+    df: DataFrame, ts: str, start: str | dt.datetime, cutoff: str | dt.datetime, end: str | dt.datetime
+) -> tuple[DataFrame, DataFrame]:
+    """Observation rows in ``[start, cutoff)`` and outcome rows in ``[cutoff, end)``."""
+    t = F.col(ts)
+
+    def lit(x):
+        return F.lit(x).cast("timestamp_ntz")
+
+    return (
+        df.where((t >= lit(start)) & (t < lit(cutoff))),
+        df.where((t >= lit(cutoff)) & (t < lit(end))),
+    )
+
+
+def exclude_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Drops rows equal to any of ``values``; rows where ``column`` is NULL stay."""
+    keep = F.lit(True)
+    for v in values:
+        keep = keep & ~F.col(column).eqNullSafe(F.lit(v))
+    return df.where(keep)
+
+
+def filter_below(df: DataFrame, limits: dict[str, float]) -> DataFrame:
+    """Rows strictly below every limit (joined by AND)."""
+    cond = F.lit(True)
+    for c, limit in limits.items():
+        cond = cond & (F.col(c) < F.lit(limit))
+    return df.where(cond)
+
+
+def quantile(df: DataFrame, column: str, q: float, exact: bool = True) -> Column:
+    """The ``q`` quantile of a column as a scalar subquery (linear interpolation when exact)."""
+    v = F.col(column).cast("double")
+    agg = F.percentile(v, F.lit(q)) if exact else F.percentile_approx(v, F.lit(q), 10000)
+    return df.agg(agg).scalar()
+
+
+def filter_by_quantile(df: DataFrame, column: str, q: float, side: str = "below") -> DataFrame:
+    """Rows strictly below (or above) the ``q`` quantile of ``column`` over the whole table."""
+    cut = quantile(df, column, q)
+    v = F.col(column).cast("double")
+    return df.where(v < cut if side == "below" else v > cut)
+
+
+def with_global(df: DataFrame, name: str, aggregate: Column) -> DataFrame:
+    """Sets a whole-table aggregate beside every row, through a scalar subquery."""
+    return df.withColumn(name, df.agg(aggregate).scalar())
+
+
+def assign_when(rules: Sequence[tuple[Column, object]], default: object = None) -> Column:
+    """Conditional value where the **last** matching rule wins, as with successive assignments."""
+    out = None
+    for cond, value in reversed(list(rules)):
+        v = value if isinstance(value, Column) else F.lit(value)
+        out = F.when(cond, v) if out is None else out.when(cond, v)
+    if out is None:
+        return F.lit(default)
+    return out.otherwise(default if isinstance(default, Column) else F.lit(default))
+
+
+def recode(column: str | Column, mapping: dict, default: object = None) -> Column:
+    """Maps values through ``mapping`` (e.g. Yes/No to 1/0); unmapped values get ``default``."""
+    c = _col(column)
+    out = None
+    for k, v in mapping.items():
+        out = F.when(c == F.lit(k), F.lit(v)) if out is None else out.when(c == F.lit(k), F.lit(v))
+    return out.otherwise(F.lit(default)) if out is not None else F.lit(default)
+
+
+# ------------------------------------------------------------- aggregations
+
+
+def aggregate(df: DataFrame, keys: Sequence[str], column: str, fn: str = "sum") -> DataFrame:
+    """Grouped sum, mean, min, max or non-NULL count; rows with a NULL key are left out and an all-NULL sum is 0."""
+    c = F.col(column)
+    funcs = {
+        "sum": F.coalesce(F.sum(c), F.lit(0)),
+        "mean": F.avg(c),
+        "min": F.min(c),
+        "max": F.max(c),
+        "count": F.count(c),
+    }
+    return df.dropna(subset=list(keys)).groupBy(*keys).agg(funcs[fn].alias(f"{column}_{fn}"))
+
+
+def rate_by(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """Mean of a 0/1 outcome and its count per group."""
+    return df.groupBy(*keys).agg(
+        F.avg(F.col(flag).cast("double")).alias("rate"), F.count(F.col(flag)).alias("n")
+    )
+
+
+def rate_interval(df: DataFrame, keys: Sequence[str], flag: str, z: float = 1.959964) -> DataFrame:
+    """Rate per group with a Wilson score interval."""
+    per = df.groupBy(*keys).agg(F.count(F.col(flag)).alias("n"), F.sum(F.col(flag)).alias("k"))
+    lo, hi = wilson_bounds("k", "n", z)
+    return per.select(*keys, "n", (F.col("k") / F.col("n")).alias("rate"), lo.alias("lower"), hi.alias("upper"))
+
+
+# ------------------------------------------------------------------ windows
+
+
+def lag_by(df: DataFrame, column: str, n: int, keys: Sequence[str], order: str, name: str | None = None) -> DataFrame:
+    """Value ``n`` rows back within each key, in ``order``."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    return df.withColumn(name or f"{column}_lag{n}", F.lag(column, n).over(w))
+
+
+def pct_change(df: DataFrame, column: str, keys: Sequence[str], order: str, name: str = "pct_change") -> DataFrame:
+    """``value / previous - 1`` within each key; NULL on the first row or a zero previous value."""
+    w = Window.partitionBy(*keys).orderBy(order)
+    prev = F.lag(column).over(w)
+    return df.withColumn(name, F.try_divide(F.col(column).cast("double"), prev.cast("double")) - F.lit(1.0))
+
+
+def keep_edge(df: DataFrame, keys: Sequence[str], order: str | Sequence[str], which: str = "last") -> DataFrame:
+    """The first or last row of each key by ``order``; list more order columns to make ties deterministic."""
+    cols = [order] if isinstance(order, str) else list(order)
+    o = [F.col(c).desc() if which == "last" else F.col(c).asc() for c in cols]
+    w = Window.partitionBy(*keys).orderBy(*o)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def rank_groups(df: DataFrame, order: str, tie: str, ascending: bool = True, name: str = "rank") -> DataFrame:
+    """Zero-based position of each row after sorting a small table (e.g. one row per cluster)."""
+    o = F.col(order).asc() if ascending else F.col(order).desc()
+    return df.withColumn(name, F.row_number().over(Window.orderBy(o, F.col(tie))) - 1)
+
+
+def last_n(df: DataFrame, keys: Sequence[str], order: str, n: int, name: str = "is_last") -> DataFrame:
+    """Flags the ``n`` latest rows of each key."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn(name, F.row_number().over(w) <= n)
+
+
+# ---------------------------------------------------------------- scalars
+
+
+def parse_timestamp(column: str | Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Text to a timestamp without zone; text that does not parse fails the job."""
+    c = _col(column)
+    parsed = F.to_timestamp_ntz(c, F.lit(fmt))
+    return F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("unreadable time: "), c))).otherwise(
+        parsed
+    )
+
+
+def month_start(column: str | Column) -> Column:
+    """The first day of the month of a date or timestamp."""
+    return F.trunc(_col(column).cast("date"), "month")
+
+
+def truncate(column: str | Column) -> Column:
+    """Integer part, toward zero."""
+    return _col(column).cast("long")

@@ -1,0 +1,78 @@
+"""Relational building blocks on small made-up rows, including NULLs and ties."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from cohortix.operators import kmeans, relational as R
+
+
+def test_exclude_values_keeps_nulls(spark):
+    df = spark.createDataFrame([(201012,), (201101,), (None,), (201112,)], "m int")
+    got = sorted(r[0] or 0 for r in R.exclude_values(df, "m", [201012, 201112]).collect())
+    assert got == [0, 201101]
+
+
+def test_split_periods_half_open(spark):
+    ts = [dt.datetime(2011, 2, 28, 23, 59), dt.datetime(2011, 3, 1), dt.datetime(2011, 6, 1), dt.datetime(2011, 12, 1)]
+    df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
+    obs, out = R.split_periods(df, "t", "2011-03-01", "2011-06-01", "2011-12-01")
+    assert [r[0] for r in obs.collect()] == [ts[1]]
+    assert [r[0] for r in out.collect()] == [ts[2]]
+
+
+def test_assign_when_last_rule_wins(spark):
+    df = spark.createDataFrame([(1,), (5,), (9,)], "x int")
+    col = R.assign_when([(F.col("x") > 0, "a"), (F.col("x") > 4, "b")], "none")
+    assert [r[0] for r in df.select(col).collect()] == ["a", "b", "b"]
+
+
+def test_recode_and_truncate(spark):
+    df = spark.createDataFrame([("Yes", 2.7), ("No", -2.7), ("maybe", 0.5)], "s string, v double")
+    rows = df.select(R.recode("s", {"Yes": 1, "No": 0}).alias("r"), R.truncate("v").alias("t")).collect()
+    assert [(r["r"], r["t"]) for r in rows] == [(1, 2), (0, -2), (None, 0)]
+
+
+def test_filter_by_quantile_all_equal_gives_nothing(spark):
+    df = spark.createDataFrame([(5.0,)] * 10, "v double")
+    assert R.filter_by_quantile(df, "v", 0.99).count() == 0
+    df2 = spark.createDataFrame([(float(i),) for i in range(1, 5)], "v double")
+    assert df2.select(R.quantile(df2, "v", 0.75)).first()[0] == pytest.approx(3.25)
+
+
+def test_aggregate_drops_null_keys_and_zero_sums(spark):
+    df = spark.createDataFrame([(1, None), (1, None), (None, 3), (2, 4)], "k int, v int")
+    got = {r["k"]: r["v_sum"] for r in R.aggregate(df, ["k"], "v").collect()}
+    assert got == {1: 0, 2: 4}
+
+
+def test_pct_change_and_edges(spark):
+    df = spark.createDataFrame([("a", 1, 10.0), ("a", 2, 20.0), ("a", 3, 0.0), ("a", 4, 5.0)], "k string, t int, v double")
+    pc = [r["pct_change"] for r in R.pct_change(df, "v", ["k"], "t").orderBy("t").collect()]
+    assert pc[0] is None and pc[1] == pytest.approx(1.0) and pc[2] == pytest.approx(-1.0) and pc[3] is None
+    assert R.keep_edge(df, ["k"], "t", "last").first()["t"] == 4
+    assert R.keep_edge(df, ["k"], "t", "first").first()["t"] == 1
+    assert sorted(r["t"] for r in R.last_n(df, ["k"], "t", 2).where("is_last").collect()) == [3, 4]
+
+
+def test_rate_interval_bounds(spark):
+    df = spark.createDataFrame([("x", 1)] * 3 + [("x", 0)] * 7 + [("y", 0)] * 4, "g string, f int")
+    for r in R.rate_interval(df, ["g"], "f").collect():
+        assert 0 <= r["lower"] <= r["rate"] <= r["upper"] <= 1
+
+
+def test_kmeans_boundary_case(spark):
+    df = spark.createDataFrame([(v,) for v in (1, 2, 10, 11, 100)], "v int")
+    asc = kmeans.add_clusters(df, [("v", 3, False)]).orderBy("v").collect()
+    assert [r["v_cluster"] for r in asc] == [0, 0, 1, 1, 2]
+    desc = kmeans.add_clusters(df, [("v", 3, True)]).orderBy("v").collect()
+    assert [r["v_cluster"] for r in desc] == [2, 2, 1, 1, 0]
+
+
+def test_kmeans_few_distinct_values(spark):
+    df = spark.createDataFrame([(7,)] * 5 + [(None,)], "v int")
+    centres = kmeans.fit_centres(df, [kmeans.Measure("v", "v", 4)])["v"]
+    assert centres == [7.0]
