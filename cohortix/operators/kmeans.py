@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -132,53 +133,116 @@ def _farthest_from_centre(values: DataFrame, name: str, centres: list[float], ta
     return None if row is None else row["far"]
 
 
+LOCAL_LIMIT = 200_000
+
+
+def _local_fixed_point(values: np.ndarray, weights: np.ndarray, k: int, max_rounds: int) -> list[float]:
+    """The same seeding, assignment and update rules on an in-memory (value, weight) summary.
+
+    ``values`` are the distinct values in ascending order.
+    """
+    seeds = [float(values[0])]
+    while len(seeds) < k:
+        dist = np.min(np.abs(values[:, None] - np.array(seeds)[None, :]), axis=1)
+        gap = dist.max()
+        if gap <= 0:
+            break
+        seeds.append(float(values[int(np.argmax(dist))]))
+    centres = sorted(seeds)
+    for _ in range(max_rounds):
+        c = np.array(centres)
+        idx = np.searchsorted((c[:-1] + c[1:]) / 2.0, values, side="left")
+        w = np.bincount(idx, weights=weights, minlength=len(c))
+        s = np.bincount(idx, weights=values * weights, minlength=len(c))
+        new = [float(s[i] / w[i]) for i in range(len(c)) if w[i] > 0]
+        for _empty in range(len(c) - len(new)):
+            cur = np.array(sorted(new))
+            own = cur[np.searchsorted((cur[:-1] + cur[1:]) / 2.0, values, side="left")]
+            dist = np.where(np.isin(values, cur), -1.0, np.abs(values - own))
+            if dist.max() < 0:
+                break
+            new.append(float(values[int(np.argmax(dist))]))
+        new = sorted(new)
+        if new == centres:
+            return centres
+        centres = new
+    raise NoFixedPoint(f"k-means did not settle within {max_rounds} rounds")
+
+
 def fit_centres(
-    df: DataFrame, measures: list[Measure], max_rounds: int = 500
+    df: DataFrame, measures: list[Measure], max_rounds: int = 500, local_limit: int = LOCAL_LIMIT
 ) -> dict[str, list[float]]:
     """Sorted cluster centres of each measure at a k-means fixed point.
 
     At most ``k`` centres are returned, fewer only when the measure has fewer
     distinct values.  A measure without values gets an empty list.
+
+    The distinct-value summary of a measure is counted first.  A summary of
+    at most ``local_limit`` rows (a day count, a line count, a price list)
+    is small by proof and is iterated in memory on the driver; a larger one
+    (revenue over many customers, say) runs each Lloyd round as a Spark
+    aggregation over the cached summary.  Both follow the same rules.
     """
     values = weighted_values(df, measures).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ks = {m.name: m.k for m in measures}
         names = [m.name for m in measures]
-        centres = {n: sorted(s) for n, s in _seed(values, names, dict(ks)).items()}
-        for n in names:
-            centres.setdefault(n, [])
-        active = [n for n in names if centres[n]]
-        for _ in range(max_rounds):
-            if not active:
-                break
-            stats = _lloyd_step(values, centres, active)
-            still = []
-            for n in active:
-                old = centres[n]
-                new = []
-                empty = []
-                for i in range(len(old)):
-                    if i in stats[n]:
-                        s, w = stats[n][i]
-                        new.append(float(s / w))
-                    else:
-                        empty.append(i)
-                for _i in empty:
-                    far = _farthest_from_centre(values, n, sorted(new) if new else old, new)
-                    if far is not None:
-                        new.append(far)
-                new = sorted(new)
-                if new != old:
-                    still.append(n)
-                centres[n] = new
-            active = still
-        if active:
-            raise NoFixedPoint(f"k-means did not settle for {active} within {max_rounds} rounds")
+        sizes = {r["measure"]: r["n"] for r in values.groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()}
+        centres: dict[str, list[float]] = {n: [] for n in names}
+        small = [n for n in names if 0 < sizes.get(n, 0) <= local_limit]
+        large = [n for n in names if sizes.get(n, 0) > local_limit]
+        if small:
+            rows = values.where(F.col("measure").isin(small)).select(
+                "measure", F.col("value").cast("double").alias("v"), "weight"
+            ).collect()
+            for n in small:
+                pairs = sorted((r["v"], r["weight"]) for r in rows if r["measure"] == n)
+                v = np.array([p[0] for p in pairs], dtype=float)
+                w = np.array([p[1] for p in pairs], dtype=float)
+                centres[n] = _local_fixed_point(v, w, ks[n], max_rounds)
+        if large:
+            centres.update(_distributed_fixed_point(values, large, ks, max_rounds))
         return centres
     finally:
         values.unpersist()
 
 
+def _distributed_fixed_point(
+    values: DataFrame, names: list[str], ks: dict[str, int], max_rounds: int
+) -> dict[str, list[float]]:
+    centres = {n: sorted(s) for n, s in _seed(values, names, dict(ks)).items()}
+    for n in names:
+        centres.setdefault(n, [])
+    active = [n for n in names if centres[n]]
+    for _ in range(max_rounds):
+        if not active:
+            break
+        stats = _lloyd_step(values, centres, active)
+        still = []
+        for n in active:
+            old = centres[n]
+            new = []
+            empty = []
+            for i in range(len(old)):
+                if i in stats[n]:
+                    s, w = stats[n][i]
+                    new.append(float(s / w))
+                else:
+                    empty.append(i)
+            for _i in empty:
+                far = _farthest_from_centre(values, n, sorted(new) if new else old, new)
+                if far is not None:
+                    new.append(far)
+            new = sorted(new)
+            if new != old:
+                still.append(n)
+            centres[n] = new
+        active = still
+    if active:
+        raise NoFixedPoint(f"k-means did not settle for {active} within {max_rounds} rounds")
+    return {n: centres[n] for n in names}
+
+
 def cluster_index(value: str | Column, centres: list[float], descending: bool = False) -> Column:
     """Cluster number of ``value``: 0 for the lowest centre, or for the highest when ``descending``."""
     idx = assign(value, centres)
@@ -193,10 +257,11 @@ def cluster_centre(value: str | Column, centres: list[float]) -> Column:
 
 
 def add_clusters(
-    df: DataFrame, specs: list[tuple[str, int, bool]], suffix: str = "_cluster", max_rounds: int = 500
+    df: DataFrame, specs: list[tuple[str, int, bool]], suffix: str = "_cluster", max_rounds: int = 500,
+    local_limit: int = LOCAL_LIMIT,
 ) -> DataFrame:
     """Adds ``<column><suffix>`` for each ``(column, k, descending)``: ordered 1-D k-means groups."""
-    centres = fit_centres(df, [Measure(c, c, k) for c, k, _ in specs], max_rounds)
+    centres = fit_centres(df, [Measure(c, c, k) for c, k, _ in specs], max_rounds, local_limit)
     return df.withColumns(
         {f"{c}{suffix}": cluster_index(c, centres[c], desc) for c, _, desc in specs}
     )

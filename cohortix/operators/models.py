@@ -104,9 +104,16 @@ class CalibratedTrees:
         )
 
 
-def fit_calibrated(data: DataFrame, label: str, params: TreeParams, suffix: str = "") -> CalibratedTrees:
-    """Fits boosted trees on ``data`` and a Platt scaling of their margin."""
+def fit_calibrated(
+    data: DataFrame, label: str, params: TreeParams, suffix: str = "", calibrate: bool = True
+) -> CalibratedTrees:
+    """Fits boosted trees on ``data`` and a Platt scaling of their margin.
+
+    Without ``calibrate`` the model keeps MLlib's own link, ``1 / (1 + exp(-2 m))``.
+    """
     trees = _classifier(label, params, suffix).fit(data)
+    if not calibrate:
+        return CalibratedTrees(trees, 2.0, 0.0, suffix)
     held = data.where(F.col("_validation")) if "_validation" in data.columns else data
     margins = trees.transform(held).select(
         F.col(label).cast("double").alias("_y"), vector_to_array(F.col(f"_raw{suffix}"))[1].alias("_m")
@@ -199,7 +206,8 @@ def grid_search_accuracy(
     """Mean held-out-fold accuracy of each setting over two hash-assigned folds.
 
     All (setting, fold, class) fits run concurrently; only the small
-    per-fold accuracy rows come back to the driver.
+    per-fold accuracy rows come back to the driver.  The search compares
+    settings by accuracy alone, so its fits skip probability calibration.
     """
     folded = train.withColumn("_fold", two_folds(key, seed))
     jobs = []
@@ -211,7 +219,7 @@ def grid_search_accuracy(
     def task(gi, fold, c, params):
         def run():
             data = folded.where(F.col("_fold") != fold).withColumn(f"_is{c}", (F.col(label) == c).cast("double"))
-            return fit_calibrated(data, f"_is{c}", params, str(c))
+            return fit_calibrated(data, f"_is{c}", params, str(c), calibrate=False)
 
         return run
 

@@ -76,3 +76,14 @@ def test_kmeans_few_distinct_values(spark):
     df = spark.createDataFrame([(7,)] * 5 + [(None,)], "v int")
     centres = kmeans.fit_centres(df, [kmeans.Measure("v", "v", 4)])["v"]
     assert centres == [7.0]
+
+
+def test_kmeans_local_and_distributed_agree(spark, sf001):
+    from cohortix import jobs
+
+    rfm = jobs.customer_rfm(spark, sf001)
+    ms = [kmeans.Measure(c, c, 4) for c in ("recency", "frequency", "revenue")]
+    local = kmeans.fit_centres(rfm, ms)
+    spread = kmeans.fit_centres(rfm, ms, local_limit=0)
+    for c in local:
+        assert local[c] == pytest.approx(spread[c], rel=1e-9)
