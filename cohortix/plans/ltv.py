@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortix.functions.expressions import UK, line_revenue
 from cohortix.operators import kmeans
 from cohortix.operators.stats import correlation_pairs, describe_by, freedman_diaconis_histogram
-from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, customer_rfm, period_lines, segment
+from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, period_lines, segment, with_recency
 from cohortix.sources.storage import materialize
 
 OBSERVATION = ("2011-03-01", "2011-06-01")
@@ -32,12 +32,32 @@ def future_revenue(lines: DataFrame, start: str = OUTCOME[0], end: str = OUTCOME
 def observed_with_future(
     lines: DataFrame, observation=OBSERVATION, outcome=OUTCOME, country: str = UK
 ) -> DataFrame:
-    """Observation-period RFM per customer with outcome revenue, 0 when none; newcomers left out."""
-    rfm = customer_rfm(lines, observation[0], observation[1], country)
-    fut = future_revenue(lines, outcome[0], outcome[1], country).select("customer_id", "future_revenue")
-    return rfm.join(fut, "customer_id", "left").withColumn(
-        "future_revenue", F.coalesce(F.col("future_revenue"), F.lit(0).cast(REVENUE)).cast(REVENUE)
+    """Observation-period RFM per customer with outcome revenue, 0 when none; newcomers left out.
+
+    Both periods come from one pass over the lines with conditional
+    aggregates, so there is no second scan and no join; the customer table is
+    checkpointed because the anchor, the clustering and the output all read it.
+    """
+    ts = F.col("invoice_ts")
+
+    def within(period):
+        return (ts >= F.lit(period[0]).cast("timestamp_ntz")) & (ts < F.lit(period[1]).cast("timestamp_ntz"))
+
+    obs, out = within(observation), within(outcome)
+    rev = line_revenue()
+    per = materialize(
+        period_lines(lines, country=country)
+        .where(obs | out)
+        .groupBy("customer_id")
+        .agg(
+            F.max(F.when(obs, ts)).alias("last_ts"),
+            F.count_if(obs).alias("frequency"),
+            F.sum(F.when(obs, rev)).cast(REVENUE).alias("revenue"),
+            F.coalesce(F.sum(F.when(out, rev)), F.lit(0)).cast(REVENUE).alias("future_revenue"),
+        )
+        .where(F.col("last_ts").isNotNull())
     )
+    return with_recency(per).select("customer_id", "recency", "frequency", "revenue", "future_revenue")
 
 
 def ltv_table(
@@ -45,7 +65,7 @@ def ltv_table(
     country: str = UK,
 ) -> DataFrame:
     """Observed RFM values, clusters, score and segment beside outcome revenue."""
-    base = materialize(observed_with_future(lines, observation, outcome, country))
+    base = observed_with_future(lines, observation, outcome, country)
     return add_rfm_scores(base, k).select(
         "customer_id", "recency", "frequency", "revenue",
         "recency_cluster", "frequency_cluster", "revenue_cluster", "score",
@@ -159,3 +179,8 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / bins) AS l
        CAST(COALESCE(cnt, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c USING (bin)
 """
+
+OBSERVED_WITH_FUTURE_SQL = f"""
+WITH {_OBSERVED_WITH_FUTURE}
+SELECT customer_id, recency, frequency, revenue, future_revenue FROM base
+"""

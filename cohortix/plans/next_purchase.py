@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortix.functions.expressions import UK, calendar_days, elapsed_days
-from cohortix.plans.rfm import SEGMENT_LABELS, add_rfm_scores, customer_rfm, period_lines, segment
+from cohortix.functions.expressions import UK, calendar_days, elapsed_days, line_revenue
+from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, period_lines, segment, with_recency
+from cohortix.sources.storage import materialize
 
 START, CUTOFF, END = "2011-03-01", "2011-09-01", "2011-12-01"
 NO_PURCHASE = 999
@@ -65,7 +66,11 @@ def purchase_days(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, co
 def purchase_gaps(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, lags: int = 3,
                   country: str = UK) -> DataFrame:
     """Calendar days from each purchase day back to the 1st, 2nd, ... previous purchase day."""
-    days = purchase_days(lines, start, cutoff, country).select("customer_id", "purchase_day")
+    return gaps_of(purchase_days(lines, start, cutoff, country), lags)
+
+
+def gaps_of(days: DataFrame, lags: int = 3) -> DataFrame:
+    """Gaps back from each row of a (customer_id, purchase_day) table; one window per customer."""
     w = Window.partitionBy("customer_id").orderBy("purchase_day")
     return days.select(
         "customer_id",
@@ -87,7 +92,12 @@ def gap_stats(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, countr
 def cadence_features(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, min_days: int = 4,
                      country: str = UK) -> DataFrame:
     """Latest three gaps and gap statistics of customers with at least ``min_days`` purchase days."""
-    gaps = purchase_gaps(lines, start, cutoff, 3, country)
+    return cadence_of(purchase_days(lines, start, cutoff, country), min_days)
+
+
+def cadence_of(days: DataFrame, min_days: int = 4) -> DataFrame:
+    """Cadence features from a (customer_id, purchase_day) table."""
+    gaps = gaps_of(days, 3)
     latest = F.max_by(F.struct("gap_1", "gap_2", "gap_3"), F.col("purchase_day"))
     return (
         gaps.groupBy("customer_id")
@@ -102,6 +112,31 @@ def cadence_features(lines: DataFrame, start: str = START, cutoff: str = CUTOFF,
     )
 
 
+def customer_days(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
+                  country: str = UK) -> DataFrame:
+    """One row per customer, calendar day and period side (before or after the cutoff).
+
+    Holds the first and last time, line count and revenue of that day; every
+    next-purchase feature and the label derive from this table, so the lines
+    are scanned once and the table is checkpointed for its several readers.
+    """
+    ts = F.col("invoice_ts")
+    return materialize(
+        period_lines(lines, start, end, country)
+        .groupBy(
+            "customer_id",
+            F.to_date(ts).alias("purchase_day"),
+            (ts < F.lit(cutoff).cast("timestamp_ntz")).alias("observed"),
+        )
+        .agg(
+            F.min(ts).alias("first_ts"),
+            F.max(ts).alias("last_ts"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(line_revenue()).alias("revenue"),
+        )
+    )
+
+
 def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
                         cuts=(20, 50), k: int = 4, labels=SEGMENT_LABELS, country: str = UK) -> DataFrame:
     """Observed RFM with clusters, score and segment, cadence, and the next-purchase label.
@@ -109,10 +144,24 @@ def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTO
     Clusters are fitted over every observed customer; the cadence join then
     keeps customers with at least four purchase days.
     """
-    rfm = customer_rfm(lines, start, cutoff, country)
+    days = customer_days(lines, start, cutoff, end, country)
+    observed = days.where(F.col("observed"))
+    per = observed.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.sum("lines").cast("bigint").alias("frequency"),
+        F.sum("revenue").cast(REVENUE).alias("revenue"),
+    )
+    rfm = with_recency(per).select("customer_id", "recency", "frequency", "revenue")
     scored = add_rfm_scores(rfm, k).withColumn("segment", segment("score", (2, 4), labels))
-    cadence = cadence_features(lines, start, cutoff, 4, country)
-    label = next_purchase_class(lines, start, cutoff, end, cuts, NO_PURCHASE, country)
+    cadence = cadence_of(observed.select("customer_id", "purchase_day"), 4)
+    edges = days.groupBy("customer_id").agg(
+        F.max(F.when(F.col("observed"), F.col("last_ts"))).alias("last_ts"),
+        F.min(F.when(~F.col("observed"), F.col("first_ts"))).alias("next_ts"),
+    )
+    label = edges.where(F.col("last_ts").isNotNull()).select(
+        "customer_id",
+        F.coalesce(elapsed_days("last_ts", "next_ts"), F.lit(NO_PURCHASE)).cast("int").alias("days_to_next"),
+    ).withColumn("next_class", next_class("days_to_next", cuts))
     return scored.join(cadence, "customer_id").join(label, "customer_id").select(
         "customer_id", "recency", "frequency", "revenue",
         "recency_cluster", "frequency_cluster", "revenue_cluster", "score", "segment",
@@ -180,3 +229,19 @@ SELECT customer_id, gap_1, gap_2, gap_3, gap_mean, gap_std
 FROM gaps JOIN st USING (customer_id)
 WHERE from_last = 1 AND n >= 4
 """
+
+NEXT_PURCHASE_FEATURES_SQL = f"""
+WITH {_OBS_DAYS},
+st AS (SELECT customer_id, COUNT(*) AS n, AVG(CAST(gap_1 AS DOUBLE)) AS gap_mean,
+              stddev_samp(CAST(gap_1 AS DOUBLE)) AS gap_std FROM gaps GROUP BY 1),
+cad AS (SELECT customer_id, gap_1, gap_2, gap_3, gap_mean, gap_std FROM gaps JOIN st USING (customer_id)
+        WHERE from_last = 1 AND n >= 4),
+p AS (SELECT customer_id, MAX(invoice_ts) AS last_ts, COUNT(*) AS frequency,
+             CAST(SUM(quantity * unit_price) AS DECIMAL(38,4)) AS revenue FROM obs GROUP BY 1),
+r AS (SELECT customer_id,
+             CAST((epoch_us((SELECT MAX(last_ts) FROM p)) - epoch_us(last_ts)) // 86400000000 AS INTEGER) AS recency,
+             frequency, revenue FROM p),
+lab AS ({NEXT_PURCHASE_CLASS_SQL})
+SELECT customer_id, recency, frequency, revenue, gap_1, gap_2, gap_3, gap_mean, gap_std, days_to_next, next_class
+FROM r JOIN cad USING (customer_id) JOIN lab USING (customer_id)
+"""

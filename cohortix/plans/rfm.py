@@ -60,8 +60,16 @@ def customer_rfm(
             F.sum(line_revenue()).cast(REVENUE).alias("revenue"),
         )
     )
-    anchor = per.agg(F.max("last_ts")).scalar()
-    return per.select("customer_id", elapsed_days("last_ts", anchor).alias("recency"), "frequency", "revenue")
+    return with_recency(per).select("customer_id", "recency", "frequency", "revenue")
+
+
+def with_recency(per_customer: DataFrame, last: str = "last_ts") -> DataFrame:
+    """Adds ``recency``: whole days from each customer's last line to the latest line of anyone.
+
+    The anchor is a scalar subquery over the same (checkpointed) customer table.
+    """
+    anchor = per_customer.agg(F.max(last)).scalar()
+    return per_customer.withColumn("recency", elapsed_days(last, anchor))
 
 
 def add_rfm_scores(rfm: DataFrame, k: int = 4) -> DataFrame:

@@ -96,6 +96,12 @@ def test_score_profile_sums(spark, sf001):
     assert sum(p["customers"] for p in prof) == customers
 
 
+def test_ltv_table_values(spark, sf001):
+    table = jobs.ltv_table(spark, sf001)
+    cols = ["customer_id", "recency", "frequency", "revenue", "future_revenue"]
+    assert_same_rows(table.select(*cols), ltv.OBSERVED_WITH_FUTURE_SQL, sf001)
+
+
 def test_ltv_tiers_trim_and_order(spark, sf001):
     table = jobs.ltv_table(spark, sf001).collect()
     tiers = jobs.ltv_tiers(spark, sf001).collect()
@@ -110,8 +116,11 @@ def test_ltv_tiers_trim_and_order(spark, sf001):
     assert sum(p["count"] for p in prof) == len(tiers)
 
 
-def test_next_purchase_table_rows(spark, sf001):
-    table = jobs.next_purchase_table(spark, sf001)
-    cad = jobs.cadence_features(spark, sf001)
-    assert table.count() == cad.count()
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_next_purchase_table_features(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    table = jobs.next_purchase_table(spark, folder)
+    cols = ["customer_id", "recency", "frequency", "revenue", "gap_1", "gap_2", "gap_3", "gap_mean", "gap_std",
+            "days_to_next", "next_class"]
+    assert_same_rows(table.select(*cols), next_purchase.NEXT_PURCHASE_FEATURES_SQL, folder)
     assert table.where("next_class = 2 and days_to_next > 20").count() == 0
