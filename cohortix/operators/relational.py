@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortix.functions.expressions import wilson_bounds
+from cohortix.operators.quantiles import exact_quantile_values
 
 
 def _col(c: str | Column) -> Column:
@@ -70,9 +71,9 @@ def filter_below(df: DataFrame, limits: dict[str, float]) -> DataFrame:
 
 def quantile(df: DataFrame, column: str, q: float, exact: bool = True) -> Column:
     """The ``q`` quantile of a column as a scalar subquery (linear interpolation when exact)."""
-    v = F.col(column).cast("double")
-    agg = F.percentile(v, F.lit(q)) if exact else F.percentile_approx(v, F.lit(q), 10000)
-    return df.agg(agg).scalar()
+    if exact:
+        return F.element_at(exact_quantile_values(df, column, [q]), 1)
+    return df.agg(F.percentile_approx(F.col(column).cast("double"), F.lit(q), 10000)).scalar()
 
 
 def filter_by_quantile(df: DataFrame, column: str, q: float, side: str = "below") -> DataFrame:

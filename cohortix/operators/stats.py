@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import pearson
+from cohortix.operators.quantiles import exact_quantile_values, exact_quantiles
 
 
 def _col(c: str | Column) -> Column:
@@ -15,36 +16,33 @@ def _col(c: str | Column) -> Column:
 def describe_by(df: DataFrame, key: str | list[str], value: str | Column, exact: bool = True) -> DataFrame:
     """Count, mean, sample std, min, quartiles (linear interpolation) and max of ``value`` per group.
 
-    ``exact=False`` swaps the exact percentile, which holds each group's
-    distinct values in memory, for the bounded-memory approximate one.
+    Exact quartiles come from the two-pass operator in
+    :mod:`cohortix.operators.quantiles`, which never holds a whole group in
+    one task; ``exact=False`` uses the quantile sketch alone.
     """
     keys = [key] if isinstance(key, str) else list(key)
     v = _col(value).cast("double")
+    moments = df.groupBy(*keys).agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        *([] if exact else [F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).alias("q")]),
+    )
     if exact:
-        qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        qs = F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000)
-    return (
-        df.groupBy(*keys)
-        .agg(
-            F.count(v).alias("count"),
-            F.avg(v).alias("mean"),
-            F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"),
-            qs.alias("q"),
-            F.max(v).alias("max"),
-        )
-        .select(
-            *keys,
-            "count",
-            "mean",
-            "std",
-            "min",
-            F.col("q")[0].cast("double").alias("q25"),
-            F.col("q")[1].cast("double").alias("q50"),
-            F.col("q")[2].cast("double").alias("q75"),
-            "max",
-        )
+        qs = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75]).select(*keys, "q")
+        moments = moments.join(qs, keys, "left")
+    return moments.select(
+        *keys,
+        "count",
+        "mean",
+        "std",
+        "min",
+        F.col("q")[0].cast("double").alias("q25"),
+        F.col("q")[1].cast("double").alias("q50"),
+        F.col("q")[2].cast("double").alias("q75"),
+        "max",
     )
 
 
@@ -82,7 +80,7 @@ def freedman_diaconis_histogram(df: DataFrame, value: str | Column, max_bins: in
         F.count("v").alias("n"),
         F.min("v").alias("lo"),
         F.max("v").alias("hi"),
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
+        exact_quantile_values(vals, "v", [0.25, 0.75]).alias("q"),
     )
     h = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3.0))
     raw = F.when(h > 0, F.ceil((F.col("hi") - F.col("lo")) / h)).otherwise(F.floor(F.sqrt(F.col("n"))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import wilson_bounds
 from cohortix.operators import kmeans
+from cohortix.operators.quantiles import exact_quantile_values
 from cohortix.operators.split import holdout_flag
 
 CONTROL = "No Offer"
@@ -127,9 +128,9 @@ def campaign_holdout_split(df: DataFrame, fraction: float = 0.3, seed: int = 356
 def score_bands(df: DataFrame, score: str, upper: float = 0.75, lower: float = 0.5) -> DataFrame:
     """Adds ``band``: 'high' strictly above the upper quantile, 'low' strictly below the lower one.
 
-    Both quantiles come from one exact percentile aggregation over all rows.
+    Both quantiles are exact, from the two-pass quantile operator over all rows.
     """
-    qs = df.agg(F.percentile(F.col(score).cast("double"), F.array(F.lit(upper), F.lit(lower)))).scalar()
+    qs = exact_quantile_values(df, score, [upper, lower])
     s = F.col(score).cast("double")
     return df.withColumn(
         "band", F.when(s > F.element_at(qs, 1), F.lit("high")).when(s < F.element_at(qs, 2), F.lit("low"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import UK, line_revenue
 from cohortix.operators import kmeans
+from cohortix.operators.quantiles import exact_quantile_values
 from cohortix.operators.stats import correlation_pairs, describe_by, freedman_diaconis_histogram
 from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, period_lines, segment, with_recency
 from cohortix.sources.storage import materialize
@@ -76,7 +77,7 @@ def ltv_table(
 
 def trim_below_quantile(df: DataFrame, column: str, q: float = 0.99) -> DataFrame:
     """Rows strictly below the linearly interpolated ``q`` quantile of ``column``."""
-    cut = df.agg(F.percentile(F.col(column).cast("double"), F.lit(q))).scalar()
+    cut = F.element_at(exact_quantile_values(df, column, [q]), 1)
     return df.where(F.col(column).cast("double") < cut)
 
 

@@ -87,3 +87,27 @@ def test_kmeans_local_and_distributed_agree(spark, sf001):
     spread = kmeans.fit_centres(rfm, ms, local_limit=0)
     for c in local:
         assert local[c] == pytest.approx(spread[c], rel=1e-9)
+
+
+@pytest.mark.parametrize("accuracy,max_groups", [(10000, 100_000), (50, 0)])
+def test_exact_quantiles_match_in_memory_percentile(spark, accuracy, max_groups):
+    import random
+
+    from cohortix.operators.quantiles import exact_quantiles
+
+    rng = random.Random(7)
+    rows = [(g, float(rng.choice([0, 0, 0, rng.randint(-50, 5000)]))) for g in range(3) for _ in range(rng.randint(1, 4000))]
+    rows += [(9, 5.0), (10, None), (11, 1.0), (11, 1.0), (11, 2.0)]
+    df = spark.createDataFrame(rows, "g int, v double")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy, max_groups).collect()}
+    ref = df.where("v is not null").groupBy("g").agg(
+        F.count("v").alias("n"), F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")
+    )
+    ref = {r["g"]: r for r in ref.collect()}
+    assert set(got) == set(ref)
+    for g in ref:
+        assert got[g]["n"] == ref[g]["n"]
+        assert got[g]["q"] == pytest.approx(ref[g]["q"], rel=1e-9, abs=1e-9)
+    whole = exact_quantiles(df, [], "v", [0.5]).first()
+    assert whole["n"] == len(rows) - 1
