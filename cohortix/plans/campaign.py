@@ -165,7 +165,7 @@ def approx_history_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
 _ARMS = """

@@ -133,7 +133,7 @@ def churn_rule_classification_report(clean: DataFrame, churn_contract: str = "Mo
     return classification_report(scored, "churn", "predicted", classes=[0, 1])
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
 _CLEAN = """

@@ -142,7 +142,7 @@ def forecast_vs_actual(daily: DataFrame, keys=KEYS, n: int = TEST_MONTHS) -> Dat
     return forecast_table(monthly, preds, keys)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
 _MONTHLY = """

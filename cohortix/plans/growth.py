@@ -402,7 +402,7 @@ def report_from(totals: DataFrame, months: DataFrame) -> DataFrame:
     return totals.join(per_month, "year_month", "left")
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw tables, used by the tests.
 
 _UK_LINES = """

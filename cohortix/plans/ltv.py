@@ -114,7 +114,7 @@ def future_revenue_histogram(lines: DataFrame, observation=OBSERVATION, outcome=
     return freedman_diaconis_histogram(vals, "future_revenue", max_bins)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
 _OBSERVED_WITH_FUTURE = """

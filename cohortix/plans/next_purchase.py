@@ -169,7 +169,7 @@ def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTO
     )
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
 _OBS_DAYS = """

@@ -140,7 +140,7 @@ def elbow_curve(lines: DataFrame, ks: tuple[int, ...] = tuple(range(1, 10)), cou
     return kmeans.within_cluster_sse(rfm, "recency", list(ks))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulation over the raw table, used by the tests.
 
 CUSTOMER_RFM_SQL = """

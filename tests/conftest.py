@@ -96,7 +96,7 @@ def same_value(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, duck_sql: str, folder: str) -> None:
-    """Spark result equals the DuckDB reference as a multiset of rows, floats to 9 places."""
+    """Spark result equals the DuckDB result as a multiset of rows, floats to a relative 1e-9."""
     cols = spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], cols)
     cur = duck(folder).execute(duck_sql)

@@ -22,7 +22,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder_name, job, sql):
+def test_matches_duckdb_sql(spark, request, folder_name, job, sql):
     folder = request.getfixturevalue(folder_name)
     assert_same_rows(job(spark, folder), sql, folder)
 
