@@ -2,15 +2,19 @@
 
 A batch is the set of invoice lines loaded on one calendar day.  Merging adds
 a batch's revenue and line counts to the stored rows of the same customer and
-month and keeps the latest invoice time.  The stored table is versioned:
+month and keeps the latest invoice time.
 
-* ``<table>/data/version=N`` holds complete version N (copy-on-write);
-* ``<table>/ledger`` lists ``(version, batch_date)`` for every merged batch.
+Storage is versioned copy-on-write per month:
 
-A merge writes version N + 1 first and then appends its batch dates to the
-ledger; the ledger append is the commit.  Readers use the highest version in
-the ledger, so a merge that dies half-way is invisible, and batches already
-in the ledger are skipped, so rerunning any batch changes nothing.
+* ``<table>/data/version=N/month_part=M`` holds month M as rewritten by
+  commit N; a commit rewrites only the months its batches touch;
+* ``<table>/log`` has, for every commit N, one row per merged batch date and
+  one row per month naming the folder that holds that month at version N.
+
+A merge writes its month folders first and then appends its log rows in one
+write; that append is the commit.  Readers use the highest version in the
+log, so a merge that dies half-way is invisible, and batch dates already in
+the log are skipped, so rerunning any batch changes nothing.
 """
 
 from __future__ import annotations
@@ -24,31 +28,34 @@ from pyspark.sql import functions as F
 from cohortix.functions.expressions import line_revenue, year_month
 
 TABLE_SCHEMA = "customer_id bigint, year_month int, revenue decimal(38,4), lines bigint, last_invoice_ts timestamp_ntz"
-LEDGER_SCHEMA = "version bigint, batch_date date"
+LOG_SCHEMA = "version bigint, batch_date date, year_month int, path string"
 
 
-def _ledger(spark: SparkSession, table_dir: str) -> DataFrame:
+def _log(spark: SparkSession, table_dir: str) -> DataFrame:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{table_dir}/ledger")
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/log")
     except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int:
-    v = _ledger(spark, table_dir).agg(F.max("version")).first()[0]
+    v = _log(spark, table_dir).agg(F.max("version")).first()[0]
     return 0 if v is None else int(v)
 
 
+def month_folders(spark: SparkSession, table_dir: str, version: int | None = None) -> dict[int, str]:
+    """Month -> folder holding it at ``version`` (the latest by default); one row per month."""
+    v = current_version(spark, table_dir) if version is None else version
+    rows = _log(spark, table_dir).where((F.col("version") == v) & F.col("path").isNotNull()).collect()
+    return {r["year_month"]: r["path"] for r in rows}
+
+
 def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored table at its latest committed version (empty before the first merge)."""
-    v = current_version(spark, table_dir)
-    if v == 0:
+    folders = month_folders(spark, table_dir)
+    if not folders:
         return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{table_dir}/data/version={v}")
-
-
-def merged_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _ledger(spark, table_dir).select("batch_date").distinct()
+    return spark.read.schema(TABLE_SCHEMA).parquet(*sorted(folders.values()))
 
 
 def batch_dates(lines: DataFrame) -> list[dt.date]:
@@ -68,9 +75,10 @@ def merge_batches(
     known = lines.where(F.col("customer_id").isNotNull()).withColumn("batch_date", F.to_date("loaded_at"))
     if dates is not None:
         known = known.where(F.col("batch_date").isin(list(dates)))
-    done = [r[0] for r in merged_batches(spark, table_dir).collect()]
+    log = _log(spark, table_dir)
+    done = [r[0] for r in log.where(F.col("batch_date").isNotNull()).select("batch_date").distinct().collect()]
     pending = known.where(~F.col("batch_date").isin(done)) if done else known
-    # One row per load day: small, and fixed before anything is written.
+    # One row per load day and per month: small, and fixed before anything is written.
     new_dates = [r[0] for r in pending.select("batch_date").distinct().collect()]
     version = current_version(spark, table_dir)
     if not new_dates:
@@ -80,9 +88,12 @@ def merge_batches(
         F.count(F.lit(1)).alias("lines"),
         F.max("invoice_ts").alias("last_invoice_ts"),
     )
+    touched = [r[0] for r in increment.select("year_month").distinct().collect()]
+    folders = month_folders(spark, table_dir, version)
+    old_paths = sorted(folders[m] for m in touched if m in folders)
+    current = spark.read.schema(TABLE_SCHEMA).parquet(*old_paths) if old_paths else spark.createDataFrame([], TABLE_SCHEMA)
     merged = (
-        read_table(spark, table_dir)
-        .unionByName(increment)
+        current.unionByName(increment)
         .groupBy("customer_id", "year_month")
         .agg(
             F.sum("revenue").cast("decimal(38,4)").alias("revenue"),
@@ -91,8 +102,10 @@ def merge_batches(
         )
     )
     nxt = version + 1
-    merged.write.mode("overwrite").parquet(f"{table_dir}/data/version={nxt}")
-    spark.createDataFrame([(nxt, d) for d in new_dates], LEDGER_SCHEMA).write.mode("append").parquet(
-        f"{table_dir}/ledger"
-    )
+    out = f"{table_dir}/data/version={nxt}"
+    merged.withColumn("month_part", F.col("year_month")).write.mode("overwrite").partitionBy("month_part").parquet(out)
+    for m in touched:
+        folders[m] = f"{out}/month_part={m}"
+    entries = [(nxt, d, None, None) for d in new_dates] + [(nxt, None, m, p) for m, p in sorted(folders.items())]
+    spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_dir}/log")
     return nxt

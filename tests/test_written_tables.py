@@ -107,3 +107,25 @@ def test_upsert_batch_by_batch_and_reruns(spark, sf0001):
     upsert.merge_batches(spark, lines, table_dir)
     upsert.merge_batches(spark, lines, table_dir)
     assert_same_rows(upsert.read_table(spark, table_dir), UPSERT_SQL, sf0001)
+
+
+def test_upsert_rewrites_only_touched_months(spark, sf0001):
+    lines = tables.invoice_lines(spark, sf0001)
+    table_dir = tempfile.mkdtemp(prefix="upsert-months-")
+    dates = upsert.batch_dates(lines)
+    upsert.merge_batches(spark, lines, table_dir, dates[:3])
+    before = upsert.month_folders(spark, table_dir)
+    later = [d for d in dates if d.year == 2011 and d.month >= 6][:1]
+    upsert.merge_batches(spark, lines, table_dir, later)
+    after = upsert.month_folders(spark, table_dir)
+    touched = {
+        r[0]
+        for r in lines.where(F.to_date("loaded_at").isin(later) & F.col("customer_id").isNotNull())
+        .select((F.year("invoice_ts") * 100 + F.month("invoice_ts")).alias("m"))
+        .distinct()
+        .collect()
+    }
+    for m, path in before.items():
+        if m not in touched:
+            assert after[m] == path
+    assert all(after[m] != before.get(m) for m in touched)
