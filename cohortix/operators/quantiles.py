@@ -20,6 +20,7 @@ exact aggregate, so the answer is exact in every case.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,6 +33,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _brackets(probs: list[float], accuracy: int) -> tuple[list[float], list[float]]:
+    margin = 4.0 / accuracy
+    return [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -42,28 +48,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """``keys..., n, q``: the count and the exact quantiles (array, in ``probs`` order) per group.
 
-    With no keys the whole table is one group (one row, none when it is empty).
     The per-group bounds are written to the shared checkpoint folder and
     counted; up to ``max_broadcast_groups`` groups they are broadcast to the
-    rows, so rows are never shuffled by a (possibly hot) group key.
+    rows, so rows are never shuffled by a (possibly hot) group key.  With no
+    keys the whole table is one group: see :func:`whole_table_quantiles`.
     """
-    user_keys = list(keys)
-    keys = user_keys or ["_all"]
+    keys = list(keys)
+    if not keys:
+        qs = whole_table_quantiles(df, value, probs, accuracy)
+        schema = "n bigint, q array<double>"
+        rows = [] if qs is None else [(qs[0], qs[1])]
+        return df.sparkSession.createDataFrame(rows, schema)
     probs = [float(p) for p in probs]
     m = len(probs)
-    data = df.select(*[F.col(k) for k in user_keys], _col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull()
-    )
-    if not user_keys:
-        data = data.withColumn("_all", F.lit(0))
-    margin = 4.0 / accuracy
-    lo_p = F.array(*[F.lit(max(0.0, p - margin)) for p in probs])
-    hi_p = F.array(*[F.lit(min(1.0, p + margin)) for p in probs])
+    data = df.select(*keys, _col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    lo_p, hi_p = _brackets(probs, accuracy)
     stats = materialize(
         data.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", lo_p, accuracy).alias("_lo"),
-            F.percentile_approx("_v", hi_p, accuracy).alias("_hi"),
+            F.percentile_approx("_v", F.array(*map(F.lit, lo_p)), accuracy).alias("_lo"),
+            F.percentile_approx("_v", F.array(*map(F.lit, hi_p)), accuracy).alias("_hi"),
         )
     )
     few = stats.count() <= max_broadcast_groups
@@ -132,10 +136,75 @@ def exact_quantiles(
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q"))
     )
-    out = ok.unionByName(fallback)
-    return out.drop("_all") if not user_keys else out
+    return ok.unionByName(fallback)
+
+
+def whole_table_quantiles(
+    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000
+) -> tuple[int, list[float]] | None:
+    """``(n, [q...])`` over the whole table, or None when it has no values.
+
+    The same two passes as :func:`exact_quantiles`, with the single group's
+    bounds and counts carried as literals: three aggregations and one small
+    bracket window, each returning a handful of numbers to the driver.
+    """
+    probs = [float(p) for p in probs]
+    data = df.select(_col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    lo_p, hi_p = _brackets(probs, accuracy)
+    first = data.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("_v", F.array(*map(F.lit, lo_p)), accuracy).alias("lo"),
+        F.percentile_approx("_v", F.array(*map(F.lit, hi_p)), accuracy).alias("hi"),
+    ).first()
+    n = first["n"]
+    if not n:
+        return None
+    lo, hi = first["lo"], first["hi"]
+    below = data.agg(*[F.count_if(F.col("_v") < F.lit(lo[j])).alias(f"b{j}") for j in range(len(probs))]).first()
+    ranks = []
+    for j, p in enumerate(probs):
+        pos = (n - 1) * p
+        r0, r1 = math.floor(pos), math.ceil(pos)
+        ranks.append((j, r0 - below[f"b{j}"], r1 - below[f"b{j}"], pos - r0))
+    inside = (
+        data.select(
+            "_v",
+            F.explode(F.array(*[F.struct(F.lit(j).alias("j"), F.lit(lo[j]).alias("lo"), F.lit(hi[j]).alias("hi"))
+                                for j in range(len(probs))])).alias("_br"),
+        )
+        .where((F.col("_v") >= F.col("_br.lo")) & (F.col("_v") <= F.col("_br.hi")))
+        .groupBy(F.col("_br.j").alias("_j"), "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    running = Window.partitionBy("_j").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = inside.withColumn("_upto", F.sum("_c").over(running)).withColumn("_from", F.col("_upto") - F.col("_c"))
+    wanted = None
+    for j, r0, r1, _ in ranks:
+        for r in (r0, r1):
+            cond = (F.col("_j") == j) & (F.col("_from") <= r) & (F.lit(r) < F.col("_upto"))
+            wanted = cond if wanted is None else wanted | cond
+    hits = cum.where(wanted).select("_j", "_v", "_from", "_upto").collect()
+
+    def at(j: int, r: int) -> float | None:
+        for h in hits:
+            if h["_j"] == j and h["_from"] <= r < h["_upto"]:
+                return h["_v"]
+        return None
+
+    out = []
+    for j, r0, r1, frac in ranks:
+        v0, v1 = at(j, r0), at(j, r1)
+        if v0 is None or v1 is None:
+            # Safety net (never expected): the in-memory exact aggregate.
+            row = data.agg(F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")).first()
+            return n, list(row["q"])
+        out.append(v0 if r0 == r1 else v0 + frac * (v1 - v0))
+    return n, out
 
 
 def exact_quantile_values(df: DataFrame, value: str | Column, probs: Sequence[float]) -> Column:
-    """The exact whole-table quantiles as an array-valued scalar subquery."""
-    return exact_quantiles(df, [], value, probs).select("q").scalar()
+    """The exact whole-table quantiles as an array literal (NULLs when the table has no values)."""
+    res = whole_table_quantiles(df, value, probs)
+    if res is None:
+        return F.array(*[F.lit(None).cast("double") for _ in probs])
+    return F.array(*[F.lit(float(q)) for q in res[1]])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import pearson
 from cohortix.operators.quantiles import exact_quantile_values, exact_quantiles
+from cohortix.sources.storage import materialize
 
 
 def _col(c: str | Column) -> Column:
@@ -21,6 +22,10 @@ def describe_by(df: DataFrame, key: str | list[str], value: str | Column, exact:
     one task; ``exact=False`` uses the quantile sketch alone.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if exact:
+        # The moments and the two quantile passes all read this one projection.
+        df = materialize(df.select(*keys, _col(value).cast("double").alias("_value")))
+        value = "_value"
     v = _col(value).cast("double")
     moments = df.groupBy(*keys).agg(
         F.count(v).alias("count"),
