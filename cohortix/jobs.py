@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, reports, rfm, sketches
-from cohortix.sources import ingest
+from cohortix.sources import ingest, profile
 from cohortix.streaming import upsert
 from cohortix.sources import tables
 from cohortix.sources.storage import new_output_dir
@@ -176,7 +176,7 @@ def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    return churn.profile_table(tables.subscribers(spark, folder))
+    return profile.profile_table(tables.subscribers(spark, folder))
 
 
 def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
