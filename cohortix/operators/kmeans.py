@@ -245,6 +245,8 @@ def _distributed_fixed_point(
 
 def cluster_index(value: str | Column, centres: list[float], descending: bool = False) -> Column:
     """Cluster number of ``value``: 0 for the lowest centre, or for the highest when ``descending``."""
+    if not centres:
+        return F.lit(None).cast("int")
     idx = assign(value, centres)
     if descending:
         return (F.lit(len(centres) - 1) - idx).cast("int")
@@ -252,7 +254,9 @@ def cluster_index(value: str | Column, centres: list[float], descending: bool =
 
 
 def cluster_centre(value: str | Column, centres: list[float]) -> Column:
-    """Mean of the cluster ``value`` belongs to."""
+    """Mean of the cluster ``value`` belongs to (NULL when there are no centres)."""
+    if not centres:
+        return F.lit(None).cast("double")
     return F.element_at(F.array(*[F.lit(float(c)) for c in centres]), assign(value, centres) + 1)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import line_revenue, year_month
+from cohortix.sources.storage import materialize
 
 TABLE_SCHEMA = "customer_id bigint, year_month int, revenue decimal(38,4), lines bigint, last_invoice_ts timestamp_ntz"
 LOG_SCHEMA = "version bigint, batch_date date, year_month int, path string"
@@ -78,16 +79,21 @@ def merge_batches(
     log = _log(spark, table_dir)
     done = [r[0] for r in log.where(F.col("batch_date").isNotNull()).select("batch_date").distinct().collect()]
     pending = known.where(~F.col("batch_date").isin(done)) if done else known
+    # Lines reduce once to (batch date, customer, month); the dates, the
+    # touched months and the increment all read that checkpointed table.
+    per_batch = materialize(
+        pending.groupBy("batch_date", "customer_id", year_month("invoice_ts").alias("year_month")).agg(
+            F.sum(line_revenue()).cast("decimal(38,4)").alias("revenue"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max("invoice_ts").alias("last_invoice_ts"),
+        )
+    )
     # One row per load day and per month: small, and fixed before anything is written.
-    new_dates = [r[0] for r in pending.select("batch_date").distinct().collect()]
+    new_dates = [r[0] for r in per_batch.select("batch_date").distinct().collect()]
     version = current_version(spark, table_dir)
     if not new_dates:
         return version
-    increment = pending.groupBy("customer_id", year_month("invoice_ts").alias("year_month")).agg(
-        F.sum(line_revenue()).cast("decimal(38,4)").alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
-        F.max("invoice_ts").alias("last_invoice_ts"),
-    )
+    increment = per_batch.drop("batch_date")
     touched = [r[0] for r in increment.select("year_month").distinct().collect()]
     folders = month_folders(spark, table_dir, version)
     old_paths = sorted(folders[m] for m in touched if m in folders)
