@@ -130,3 +130,20 @@ def test_approx_revenue_deciles_within_rank_error(spark, sf001):
         assert r["customers"] == len(vals)
         for i, v in enumerate(r["deciles"]):
             assert _rank_ok(vals, v, (i + 1) / 10, len(vals)), (r["country"], i)
+
+
+def test_uptake_hand_worked(spark):
+    from cohortix.plans import predictions
+
+    # Made-up test-set scores: 10 control rows (1 converts), 8 discount (2), 5 two-for-one (1).
+    rows = [("No Offer", 1 if i == 0 else 0) for i in range(10)]
+    rows += [("Discount", 1 if i < 2 else 0) for i in range(8)]
+    rows += [("Buy One Get One", 1 if i < 1 else 0) for i in range(5)]
+    scores = spark.createDataFrame([(o, c, float(c)) for o, c in rows], "offer string, conversion int, probability double")
+    got = {r["offer"]: r for r in predictions.uptake_comparison(scores).collect()}
+    assert got["Discount"]["test_rows"] == 23
+    assert got["Discount"]["real_uptake"] == pytest.approx(3.45)
+    assert got["Buy One Get One"]["real_uptake"] == pytest.approx(2.3)
+    assert got["Discount"]["real_revenue"] == pytest.approx(3.45 * 25)
+    assert got["Discount"]["error_pct"] == pytest.approx(0.0)
+    assert got["No Offer"]["real_uptake"] == 0 and got["No Offer"]["error_pct"] is None

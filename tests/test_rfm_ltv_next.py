@@ -124,3 +124,15 @@ def test_next_purchase_table_features(spark, request, folder_name):
             "days_to_next", "next_class"]
     assert_same_rows(table.select(*cols), next_purchase.NEXT_PURCHASE_FEATURES_SQL, folder)
     assert table.where("next_class = 2 and days_to_next > 20").count() == 0
+
+
+def test_next_class_boundaries(spark):
+    df = spark.createDataFrame([(d,) for d in (20, 21, 50, 51, 999)], "days_to_next int")
+    got = [r[0] for r in df.select(next_purchase.next_class("days_to_next")).collect()]
+    assert got == [2, 1, 1, 0, 0]
+
+
+def test_segment_boundaries(spark):
+    df = spark.createDataFrame([(s,) for s in (2, 3, 4, 5)], "score int")
+    got = [r[0] for r in df.select(rfm.segment("score")).collect()]
+    assert got == ["Low-Value", "Mid-Value", "Mid-Value", "High-Value"]
