@@ -79,6 +79,10 @@ def new_customer_ratio(spark: SparkSession, folder: str) -> DataFrame:
     return growth.new_customer_ratio(tables.invoice_lines(spark, folder))
 
 
+def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return growth.cohort_revenue_retention(tables.invoice_lines(spark, folder))
+
+
 # --------------------------------------------------------------------- RFM
 
 

@@ -402,6 +402,32 @@ def report_from(totals: DataFrame, months: DataFrame) -> DataFrame:
     return totals.join(per_month, "year_month", "left")
 
 
+def cohort_revenue_retention(lines: DataFrame, country: str = UK) -> DataFrame:
+    """Revenue kept by each first-purchase cohort in every later month with activity.
+
+    A cohort is the customers whose first line falls in one month.  Per
+    cohort and month with any of its lines: active customers, revenue, and
+    revenue as a share of the cohort's first-month revenue (NULL when that
+    is zero).  Everything is computed from the customer-month table; the two
+    windows run over the small cohort-by-month aggregate.
+    """
+    typed = type_customer_months(materialize(customer_months(lines, country)))
+    cells = typed.groupBy(F.col("first_year_month").alias("cohort_month"), "year_month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").cast(REVENUE).alias("revenue")
+    )
+    cohort = Window.partitionBy("cohort_month")
+    first = F.when(F.col("year_month") == F.col("cohort_month"), F.col("revenue"))
+    size = F.when(F.col("year_month") == F.col("cohort_month"), F.col("active_customers"))
+    return cells.select(
+        "cohort_month",
+        "year_month",
+        F.max(size).over(cohort).cast("bigint").alias("cohort_size"),
+        "active_customers",
+        "revenue",
+        safe_ratio("revenue", F.max(first).over(cohort)).alias("revenue_share"),
+    )
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw tables, used by the tests.
 
@@ -591,3 +617,16 @@ SELECT t.year_month, t.revenue,
        CASE WHEN c.idx > 2 THEN CAST(c.retained_customers AS DOUBLE) / c.active_customers END AS retention_rate
 FROM t LEFT JOIN c USING (year_month)
 """
+
+COHORT_REVENUE_RETENTION_SQL = f"""
+WITH {_UK_LINES},
+f AS (SELECT customer_id, MIN(year_month) AS cohort_month FROM uk GROUP BY 1),
+c AS (SELECT cohort_month, year_month, COUNT(DISTINCT customer_id) AS active_customers,
+             CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue
+      FROM uk JOIN f USING (customer_id) GROUP BY 1, 2),
+base AS (SELECT cohort_month, active_customers AS cohort_size, revenue AS first_revenue FROM c
+         WHERE year_month = cohort_month)
+SELECT c.cohort_month, c.year_month, base.cohort_size, c.active_customers, c.revenue,
+       CAST(c.revenue AS DOUBLE) / NULLIF(CAST(base.first_revenue AS DOUBLE), 0) AS revenue_share
+FROM c JOIN base USING (cohort_month)
+"""

@@ -28,6 +28,7 @@ CASES = [
     (jobs.customer_summary_snapshot, growth.CUSTOMER_SUMMARY_SNAPSHOT_SQL),
     (jobs.revenue_by_customer_type, growth.REVENUE_BY_CUSTOMER_TYPE_SQL),
     (jobs.new_customer_ratio, growth.NEW_CUSTOMER_RATIO_SQL),
+    (jobs.cohort_revenue_retention, growth.COHORT_REVENUE_RETENTION_SQL),
 ]
 
 
