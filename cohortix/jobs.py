@@ -114,6 +114,10 @@ def rfm_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_cluster_profile(tables.invoice_lines(spark, folder))
 
 
+def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    return rfm.segment_migration(tables.invoice_lines(spark, folder))
+
+
 # ----------------------------------------------------------- lifetime value
 
 

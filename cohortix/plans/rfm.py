@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import UK, elapsed_days, is_uk_customer_line, line_revenue
@@ -140,6 +140,38 @@ def elbow_curve(lines: DataFrame, ks: tuple[int, ...] = tuple(range(1, 10)), cou
     return kmeans.within_cluster_sse(rfm, "recency", list(ks))
 
 
+def period_segments(lines: DataFrame, start, end, k: int = 4, cuts=(2, 4), labels=SEGMENT_LABELS,
+                    country: str = UK) -> DataFrame:
+    """RFM segment of every customer with lines in ``[start, end)``, scored within that period."""
+    scored = add_rfm_scores(customer_rfm(lines, start, end, country), k)
+    return scored.select("customer_id", segment("score", cuts, labels).alias("segment"))
+
+
+def segment_migration(
+    lines: DataFrame,
+    first: tuple[str, str] = ("2011-03-01", "2011-06-01"),
+    second: tuple[str, str] = ("2011-06-01", "2011-09-01"),
+    k: int = 4,
+    lapsed: str = "Lapsed",
+    country: str = UK,
+) -> DataFrame:
+    """How customers move between segments from one period to the next.
+
+    Each period is segmented on its own lines.  One row per (from, to) pair
+    present: customers of the first period's segment that land in the second
+    period's segment, or in ``lapsed`` when they have no lines there, and
+    their share of the first segment.
+    """
+    a = period_segments(lines, first[0], first[1], k, country=country).withColumnRenamed("segment", "from_segment")
+    b = period_segments(lines, second[0], second[1], k, country=country).withColumnRenamed("segment", "to_segment")
+    moved = a.join(b, "customer_id", "left").withColumn(
+        "to_segment", F.coalesce(F.col("to_segment"), F.lit(lapsed))
+    )
+    counts = moved.groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    total = F.sum("customers").over(Window.partitionBy("from_segment"))
+    return counts.withColumn("share", F.col("customers") / total)
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulation over the raw table, used by the tests.
 

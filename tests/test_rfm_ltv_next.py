@@ -12,6 +12,7 @@ from conftest import assert_same_rows
 
 from cohortix import jobs
 from cohortix.plans import ltv, next_purchase, rfm
+from cohortix.sources import tables
 
 CASES = [
     (jobs.customer_rfm, rfm.CUSTOMER_RFM_SQL),
@@ -136,3 +137,14 @@ def test_segment_boundaries(spark):
     df = spark.createDataFrame([(s,) for s in (2, 3, 4, 5)], "score int")
     got = [r[0] for r in df.select(rfm.segment("score")).collect()]
     assert got == ["Low-Value", "Mid-Value", "Mid-Value", "High-Value"]
+
+
+def test_segment_migration_shares(spark, sf001):
+    rows = jobs.segment_migration(spark, sf001).collect()
+    by_from = {}
+    for r in rows:
+        by_from.setdefault(r["from_segment"], []).append(r)
+    for group in by_from.values():
+        assert sum(r["share"] for r in group) == pytest.approx(1.0)
+    first = rfm.period_segments(tables.invoice_lines(spark, sf001), "2011-03-01", "2011-06-01").count()
+    assert sum(r["customers"] for r in rows) == first
