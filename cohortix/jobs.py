@@ -211,6 +211,10 @@ def churn_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_target_correlations(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
+def churn_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
+    return churn.churn_by_tenure_band(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
 def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_rule_classification_report(churn.clean_subscribers(tables.subscribers(spark, folder)))
 

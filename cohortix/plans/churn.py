@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortix.functions.expressions import pearson, to_decimal
+from cohortix.functions.expressions import pearson, to_decimal, wilson_bounds
 from cohortix.operators import kmeans
 from cohortix.operators.encoding import auto_encode, fit_vocabulary, string_columns
 from cohortix.operators.evaluation import classification_report
@@ -111,6 +111,29 @@ def churn_rule_classification_report(clean: DataFrame, churn_contract: str = "Mo
     return classification_report(scored, "churn", "predicted", classes=[0, 1])
 
 
+def churn_by_tenure_band(clean: DataFrame, k: int = 3, z: float = 1.959964) -> DataFrame:
+    """Churn rate with a Wilson interval in each ascending k-means band of tenure."""
+    banded = kmeans.add_clusters(clean, [("tenure", k, False)])
+    labels = BAND_LABELS if k == 3 else tuple(str(i) for i in range(k))
+    per = banded.groupBy("tenure_cluster").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.sum("churn").cast("bigint").alias("churned"),
+        F.min("tenure").alias("min_tenure"),
+        F.max("tenure").alias("max_tenure"),
+    )
+    lower, upper = wilson_bounds("churned", "subscribers", z)
+    return per.select(
+        "tenure_cluster",
+        F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("tenure_cluster") + 1).alias("tenure_band"),
+        "min_tenure",
+        "max_tenure",
+        "subscribers",
+        (F.col("churned") / F.col("subscribers")).alias("churn_rate"),
+        lower.alias("lower"),
+        upper.alias("upper"),
+    )
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 

@@ -86,3 +86,11 @@ def test_encoding_is_numeric(spark, sf001):
     assert set(r["gender"] for r in enc.select("gender").distinct().collect()) <= {0, 1}
     assert "contract_Month-to-month" in types
     assert enc.count() == jobs.clean_subscribers(spark, sf001).count()
+
+
+def test_churn_by_tenure_band(spark, sf001):
+    rows = sorted(jobs.churn_by_tenure_band(spark, sf001).collect(), key=lambda r: r["tenure_cluster"])
+    assert [r["tenure_band"] for r in rows] == ["Low", "Mid", "High"]
+    assert sum(r["subscribers"] for r in rows) == jobs.clean_subscribers(spark, sf001).count()
+    assert all(a["max_tenure"] < b["min_tenure"] for a, b in zip(rows, rows[1:]))
+    assert all(0 <= r["lower"] <= r["churn_rate"] <= r["upper"] <= 1 for r in rows)
