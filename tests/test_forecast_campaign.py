@@ -147,3 +147,20 @@ def test_uptake_hand_worked(spark):
     assert got["Discount"]["real_revenue"] == pytest.approx(3.45 * 25)
     assert got["Discount"]["error_pct"] == pytest.approx(0.0)
     assert got["No Offer"]["real_uptake"] == 0 and got["No Offer"]["error_pct"] is None
+
+
+def test_scaling_round_trip(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from cohortix.sources import tables
+
+    daily = tables.daily_sales(spark, sf001)
+    scaled = forecast.with_scaling(forecast.with_holdout(forecast.sales_lag_features(daily)))
+    back = scaled.select(
+        *[(F.abs(forecast.unscale(f"{c}_s", c) - F.col(c)) / F.greatest(F.lit(1.0), F.abs(F.col(c)))).alias(c)
+          for c in forecast.SCALED]
+    ).where(F.col("diff").isNotNull())
+    worst = back.agg(F.max(F.greatest(*[F.col(c) for c in forecast.SCALED]))).first()[0]
+    assert worst < 1e-9
+    train = scaled.where(~F.col("is_test")).agg(F.min("diff_s"), F.max("diff_s")).first()
+    assert train[0] >= -1 - 1e-12 and train[1] <= 1 + 1e-12
