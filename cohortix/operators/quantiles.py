@@ -126,11 +126,16 @@ def exact_quantiles(
         F.count_if(F.col("_q").isNull()).alias("_missing"),
         F.count(F.lit(1)).alias("_found"),
     )
-    ok = per_group.where((F.col("_missing") == 0) & (F.col("_found") == m)).select(
-        *keys, F.col("_n").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q")
+    ok = materialize(
+        per_group.where((F.col("_missing") == 0) & (F.col("_found") == m)).select(
+            *keys, F.col("_n").alias("n"), F.transform("_qs", lambda s: s["_q"]).alias("q")
+        )
     )
     # Safety net: a group whose brackets missed (never expected) uses the in-memory exact aggregate.
+    # Both sides are one row per group, so the check is cheap, and the rows are only rescanned if needed.
     missed = stats.select(*keys).join(ok.select(*keys), keys, "left_anti")
+    if missed.limit(1).count() == 0:
+        return ok
     fallback = (
         data.join(small(missed), keys, "left_semi")
         .groupBy(*keys)
