@@ -111,3 +111,18 @@ def test_exact_quantiles_match_in_memory_percentile(spark, accuracy, max_groups)
         assert got[g]["q"] == pytest.approx(ref[g]["q"], rel=1e-9, abs=1e-9)
     whole = exact_quantiles(df, [], "v", [0.5]).first()
     assert whole["n"] == len(rows) - 1
+
+
+def test_exact_quantiles_fallback_when_brackets_miss(spark, monkeypatch):
+    from cohortix.operators import quantiles
+
+    # Zero-width brackets from a coarse sketch miss most target ranks on purpose.
+    monkeypatch.setattr(quantiles, "_brackets", lambda probs, accuracy: (list(probs), list(probs)))
+    df = spark.createDataFrame([(g, float((i * 7919) % 1000)) for g in range(2) for i in range(3000)], "g int, v double")
+    probs = [0.1, 0.5, 0.9]
+    got = {r["g"]: r["q"] for r in quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=10).collect()}
+    ref = df.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
+    for r in ref:
+        assert got[r["g"]] == pytest.approx(r["q"])
+    whole = quantiles.whole_table_quantiles(df, "v", probs, accuracy=10)
+    assert whole[1] == pytest.approx(df.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0])
