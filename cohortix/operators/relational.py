@@ -168,6 +168,12 @@ def rank_groups(df: DataFrame, order: str, tie: str, ascending: bool = True, nam
     return df.withColumn(name, F.row_number().over(Window.orderBy(o, F.col(tie))) - 1)
 
 
+def first_n(df: DataFrame, order: str | Sequence[str], n: int = 5, ascending: bool = True) -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n report; Spark plans it as a distributed top-k)."""
+    cols = [order] if isinstance(order, str) else list(order)
+    return df.orderBy(*[F.col(c).asc() if ascending else F.col(c).desc() for c in cols]).limit(n)
+
+
 def last_n(df: DataFrame, keys: Sequence[str], order: str, n: int, name: str = "is_last") -> DataFrame:
     """Flags the ``n`` latest rows of each key."""
     w = Window.partitionBy(*keys).orderBy(F.col(order).desc())

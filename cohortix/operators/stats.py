@@ -71,13 +71,17 @@ def target_correlations(df: DataFrame, features: list[str], target: str) -> Data
     return wide.select(F.explode(items).alias("p")).select("p.feature", "p.r")
 
 
-def freedman_diaconis_histogram(df: DataFrame, value: str | Column, max_bins: int = 50) -> DataFrame:
-    """Equal-width histogram whose bin count follows the Freedman-Diaconis rule.
+def freedman_diaconis_histogram(
+    df: DataFrame, value: str | Column, max_bins: int = 50, bins: int | None = None
+) -> DataFrame:
+    """Equal-width histogram whose bin count follows the Freedman-Diaconis rule, or is fixed.
 
     ``h = 2 * IQR / n^(1/3)``; bins = ceil((max - min) / h), or floor(sqrt(n))
-    when h is 0, clamped to [1, max_bins].  Bins are closed below and open
-    above except the last, which holds the maximum.  Empty bins are emitted.
-    The bin grid is generated inside Spark from the one-row statistics.
+    when h is 0, clamped to [1, max_bins].  A given ``bins`` (10 is the usual
+    default of plotting tools) replaces the rule.  Bins are closed below and
+    open above except the last, which holds the maximum.  Empty bins are
+    emitted.  The bin grid is generated inside Spark from the one-row
+    statistics.
     """
     v = _col(value).cast("double")
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
@@ -89,6 +93,8 @@ def freedman_diaconis_histogram(df: DataFrame, value: str | Column, max_bins: in
     )
     h = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3.0))
     raw = F.when(h > 0, F.ceil((F.col("hi") - F.col("lo")) / h)).otherwise(F.floor(F.sqrt(F.col("n"))))
+    if bins is not None:
+        raw = F.lit(int(bins))
     stats = stats.where(F.col("n") > 0).withColumn("bins", F.least(F.greatest(raw, F.lit(1)), F.lit(max_bins)).cast("int"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
     grid = stats.select(

@@ -126,3 +126,14 @@ def test_exact_quantiles_fallback_when_brackets_miss(spark, monkeypatch):
         assert got[r["g"]] == pytest.approx(r["q"])
     whole = quantiles.whole_table_quantiles(df, "v", probs, accuracy=10)
     assert whole[1] == pytest.approx(df.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0])
+
+
+def test_fixed_bin_histogram_and_first_n(spark):
+    from cohortix.operators.stats import freedman_diaconis_histogram
+
+    df = spark.createDataFrame([(float(v),) for v in [0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 10]], "v double")
+    rows = freedman_diaconis_histogram(df, "v", bins=10).orderBy("bin").collect()
+    assert len(rows) == 10 and sum(r["count"] for r in rows) == 12
+    assert rows[-1]["count"] == 3 and rows[-1]["upper"] == 10.0
+    top = R.first_n(df, "v", 3, ascending=False).collect()
+    assert [r["v"] for r in top] == [10.0, 10.0, 9.0]
