@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortix.functions.expressions import UK, elapsed_days, is_uk_customer_line, line_revenue
+from cohortix.functions.expressions import UK, elapsed_days, is_uk_customer_line, line_revenue, year_month
 from cohortix.operators import kmeans
 from cohortix.operators.stats import describe_by
 from cohortix.sources.storage import materialize
@@ -30,12 +30,24 @@ def period_lines(
     end: str | dt.datetime | None = None,
     country: str = UK,
 ) -> DataFrame:
-    """Known-customer lines of one country with invoice_ts in ``[start, end)``."""
+    """Known-customer lines of one country with invoice_ts in ``[start, end)``.
+
+    When the lines come from the month-partitioned line table (they carry a
+    ``year_month`` column), the same bounds are also stated on ``year_month``
+    so that Spark reads only the month folders of the period.
+    """
     out = lines.where(is_uk_customer_line(country))
+    months = "year_month" in lines.columns
     if start is not None:
-        out = out.where(F.col("invoice_ts") >= F.lit(start).cast("timestamp_ntz"))
+        lo = F.lit(start).cast("timestamp_ntz")
+        out = out.where(F.col("invoice_ts") >= lo)
+        if months:
+            out = out.where(F.col("year_month") >= year_month(lo))
     if end is not None:
-        out = out.where(F.col("invoice_ts") < F.lit(end).cast("timestamp_ntz"))
+        hi = F.lit(end).cast("timestamp_ntz")
+        out = out.where(F.col("invoice_ts") < hi)
+        if months:
+            out = out.where(F.col("year_month") <= year_month(hi))
     return out
 
 

@@ -129,3 +129,14 @@ def test_upsert_rewrites_only_touched_months(spark, sf0001):
         if m not in touched:
             assert after[m] == path
     assert all(after[m] != before.get(m) for m in touched)
+
+
+def test_period_filters_prune_month_folders(spark, sf001):
+    from cohortix.plans import rfm
+
+    out = jobs.ingest_invoice_lines(spark, sf001)
+    period = rfm.period_lines(out, "2011-03-01", "2011-06-01")
+    plan = period._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "year_month" in plan.split("PartitionFilters")[1][:200]
+    direct = rfm.period_lines(tables.invoice_lines(spark, sf001), "2011-03-01", "2011-06-01")
+    assert period.count() == direct.count()
