@@ -140,3 +140,13 @@ def test_period_filters_prune_month_folders(spark, sf001):
     assert "PartitionFilters" in plan and "year_month" in plan.split("PartitionFilters")[1][:200]
     direct = rfm.period_lines(tables.invoice_lines(spark, sf001), "2011-03-01", "2011-06-01")
     assert period.count() == direct.count()
+
+
+def test_command_line_runs_a_job(spark, sf0001):
+    from cohortix.__main__ import job_names, main
+
+    names = job_names()
+    assert "cohort_retention" in names and "write_tables" not in names
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["monthly_units", sf0001, os.path.join(out, "units"), "--shuffle-partitions", "8"]) == 0
+    assert spark.read.parquet(os.path.join(out, "units")).count() > 0
