@@ -20,66 +20,82 @@ from cohortix.sources.storage import new_output_dir
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue per month, returns and anonymous sales included."""
     return growth.monthly_revenue(tables.invoice_lines(spark, folder))
 
 
 def revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-on-month revenue growth against the previous month that has data."""
     return growth.revenue_growth(tables.invoice_lines(spark, folder))
 
 
 def monthly_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per month, net of returns (the measure the business calls orders)."""
     return growth.monthly_units(tables.invoice_lines(spark, folder))
 
 
 def average_line_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean revenue per invoice line per month."""
     return growth.average_line_revenue(tables.invoice_lines(spark, folder))
 
 
 def country_monthly_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units, lines, buying customers and anonymous lines per country and month."""
     return growth.country_monthly_kpis(tables.invoice_lines(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying customers per month."""
     return growth.monthly_active_customers(tables.invoice_lines(spark, folder))
 
 
 def first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's first purchase time and month."""
     return growth.first_purchase(tables.invoice_lines(spark, folder))
 
 
 def customer_type_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a known customer tagged New (first month) or Existing."""
     return growth.customer_type_lines(tables.invoice_lines(spark, folder))
 
 
 def customer_month_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Net revenue and line count of each customer in each active month."""
     return growth.customer_month_revenue(tables.invoice_lines(spark, folder))
 
 
 def activity_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer-by-month 0/1 matrix, one ``m_<yyyymm>`` column per month of the span."""
     return growth.activity_matrix(tables.invoice_lines(spark, folder))
 
 
 def monthly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's active customers also active in the previous month with data."""
     return growth.monthly_retention(tables.invoice_lines(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """For each month's active customers, the share active in every month since, without a break."""
     return growth.cohort_retention(tables.invoice_lines(spark, folder))
 
 
 def customer_summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per known customer over every country."""
     return growth.customer_summary_snapshot(tables.invoice_lines(spark, folder))
 
 
 def revenue_by_customer_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month split into New and Existing customers; partial months removed after typing."""
     return growth.revenue_by_customer_type(tables.invoice_lines(spark, folder))
 
 
 def new_customer_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """New over existing active customers per month; months lacking either are dropped."""
     return growth.new_customer_ratio(tables.invoice_lines(spark, folder))
 
 
 def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue kept by each first-purchase cohort in every later month with activity."""
     return growth.cohort_revenue_retention(tables.invoice_lines(spark, folder))
 
 
@@ -87,34 +103,42 @@ def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency (days), frequency (lines) and net revenue per customer."""
     return rfm.customer_rfm(tables.invoice_lines(spark, folder))
 
 
 def recency_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency groups numbered so that the customers who bought longest ago are 0."""
     return rfm.recency_clusters(tables.invoice_lines(spark, folder))
 
 
 def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-cluster squared error of recency for each number of clusters."""
     return rfm.elbow_curve(tables.invoice_lines(spark, folder))
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered recency, frequency and revenue clusters per customer and their sum as a 0-9 score."""
     return rfm.rfm_scores(tables.invoice_lines(spark, folder))
 
 
 def score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and mean recency, frequency and revenue at each score."""
     return rfm.score_profile(tables.invoice_lines(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Score and Low/Mid/High-Value segment per customer."""
     return rfm.rfm_segments(tables.invoice_lines(spark, folder))
 
 
 def rfm_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of recency within each recency cluster."""
     return rfm.rfm_cluster_profile(tables.invoice_lines(spark, folder))
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers move between segments from one period to the next."""
     return rfm.segment_migration(tables.invoice_lines(spark, folder))
 
 
@@ -122,26 +146,32 @@ def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def future_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per customer with lines in ``[start, end)``."""
     return ltv.future_revenue(tables.invoice_lines(spark, folder))
 
 
 def ltv_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed RFM values, clusters, score and segment beside outcome revenue."""
     return ltv.ltv_table(tables.invoice_lines(spark, folder))
 
 
 def ltv_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome revenue tier (0, 1, 2 by ascending k-means) of each observed customer under the 99th percentile."""
     return ltv.ltv_tiers(tables.invoice_lines(spark, folder))
 
 
 def ltv_tier_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of outcome revenue per tier."""
     return ltv.ltv_tier_profile(tables.invoice_lines(spark, folder))
 
 
 def ltv_feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlations between recency, frequency, revenue and outcome revenue."""
     return ltv.ltv_feature_correlations(tables.invoice_lines(spark, folder))
 
 
 def future_revenue_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Equal-width histogram of outcome revenue under ``below`` (Freedman-Diaconis bins)."""
     return ltv.future_revenue_histogram(tables.invoice_lines(spark, folder))
 
 
@@ -149,30 +179,37 @@ def future_revenue_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def days_to_next_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Last observed purchase, first outcome purchase and the days between (``fill`` if none)."""
     return next_purchase.days_to_next_purchase(tables.invoice_lines(spark, folder))
 
 
 def next_purchase_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Days to the next purchase and the class it falls in: 2 within 20 days, 1 within 50, else 0."""
     return next_purchase.next_purchase_class(tables.invoice_lines(spark, folder))
 
 
 def purchase_days(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer and calendar day with a purchase, with that day's first time."""
     return next_purchase.purchase_days(tables.invoice_lines(spark, folder))
 
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar days from each purchase day back to the 1st, 2nd, ... previous purchase day."""
     return next_purchase.purchase_gaps(tables.invoice_lines(spark, folder))
 
 
 def gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase days and the mean and sample deviation of gaps between consecutive ones."""
     return next_purchase.gap_stats(tables.invoice_lines(spark, folder))
 
 
 def cadence_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest three gaps and gap statistics of customers with at least ``min_days`` purchase days."""
     return next_purchase.cadence_features(tables.invoice_lines(spark, folder))
 
 
 def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed RFM with clusters, score and segment, cadence, and the next-purchase label."""
     return next_purchase.next_purchase_table(tables.invoice_lines(spark, folder))
 
 
@@ -180,42 +217,52 @@ def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed subscriber rows with no NULL in any column."""
     return churn.clean_subscribers(tables.subscribers(spark, folder))
 
 
 def profile_subscribers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each column's position, simple SQL type and non-NULL count, with the table's row count."""
     return profile.profile_table(tables.subscribers(spark, folder))
 
 
 def churn_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate per value of each text dimension."""
     return churn.churn_by_category(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def churn_by_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate at every exact value of each numeric dimension, as decimal(18,2)."""
     return churn.churn_by_value(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def subscriber_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Ascending three-group k-means bands of tenure, monthly and total charges, tenure named Low/Mid/High."""
     return churn.subscriber_bands(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def subscriber_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Model-ready subscriber rows: binary text as sorted indexes, other text as indicator columns."""
     return churn.subscriber_encoding(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def tenure_by_churn_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Tenure statistics for churned and retained subscribers."""
     return churn.tenure_by_churn_summary(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def churn_target_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation with churn of each numeric column and each text value indicator."""
     return churn.churn_target_correlations(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def churn_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rate with a Wilson interval in each ascending k-means band of tenure."""
     return churn.churn_by_tenure_band(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
 def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report of a stand-in rule that predicts churn for one contract type."""
     return churn.churn_rule_classification_report(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
@@ -223,30 +270,37 @@ def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFr
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per series and calendar month (first day of the month); all-NULL months sum to 0."""
     return forecast.monthly_sales(tables.daily_sales(spark, folder))
 
 
 def sales_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales and the change on the previous month with data, per store and item."""
     return forecast.sales_difference(tables.daily_sales(spark, folder))
 
 
 def sales_lag_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve lags of the monthly sales difference per store and item, as model input rows."""
     return forecast.sales_lag_features(tables.daily_sales(spark, folder))
 
 
 def lag_fit_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted R-squared of ``diff ~ lag_1`` with intercept, per series."""
     return forecast.lag_fit_quality(tables.daily_sales(spark, folder))
 
 
 def time_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags the last six lag-feature months of each store-item series as the test set."""
     return forecast.time_holdout(tables.daily_sales(spark, folder))
 
 
 def minmax_scaled_lags(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference and twelve lags per series scaled to [-1, 1] by training-month minima and maxima."""
     return forecast.minmax_scaled_lags(tables.daily_sales(spark, folder))
 
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """One-step forecasts on test months from a stand-in that repeats last month's change."""
     return forecast.forecast_vs_actual(tables.daily_sales(spark, folder))
 
 
@@ -254,44 +308,54 @@ def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def uplift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion, order and revenue uplift of each offer over the control."""
     return campaign.uplift_report(tables.campaign_recipients(spark, folder))
 
 
 def uplift_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """The uplift report within every channel (NULL channel is its own group)."""
     return campaign.uplift_by_channel(tables.campaign_recipients(spark, folder))
 
 
 def conversion_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rate per value (as text) of each dimension; NULL is its own value."""
     return campaign.conversion_by_dimension(tables.campaign_recipients(spark, folder))
 
 
 def conversion_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rate per group with a Wilson score interval."""
     return campaign.conversion_rate_intervals(tables.campaign_recipients(spark, folder))
 
 
 def history_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend range, size and conversion rate of each spend cluster."""
     return campaign.history_profile(tables.campaign_recipients(spark, folder))
 
 
 def conversion_by_prior_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion rate by past discount use, past buy-one-get-one use and offer."""
     return campaign.conversion_by_prior_use(tables.campaign_recipients(spark, folder))
 
 
 def response_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Control or treatment group, and class 2 * treated + converted (0 CN, 1 CR, 2 TN, 3 TR)."""
     return campaign.response_classes(tables.campaign_recipients(spark, folder)).select(
         "row_id", "campaign_group", "target_class"
     )
 
 
 def uplift_by_score_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Band uplift with past spend standing in for a model's uplift score."""
     return campaign.uplift_by_score_band(tables.campaign_recipients(spark, folder))
 
 
 def campaign_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Reproducible test-set flag per recipient from a hash of row id and seed (about 30% test)."""
     return campaign.campaign_holdout_split(tables.campaign_recipients(spark, folder))
 
 
 def approx_history_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of spend per offer."""
     return campaign.approx_history_quantiles(tables.campaign_recipients(spark, folder))
 
 
@@ -299,10 +363,12 @@ def approx_history_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct known customers per month (all countries) and the exact line count."""
     return sketches.approx_monthly_active_customers(tables.invoice_lines(spark, folder))
 
 
 def approx_customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of customer revenue per country, with the exact customer count."""
     return sketches.approx_customer_revenue_deciles(tables.invoice_lines(spark, folder))
 
 
@@ -318,16 +384,19 @@ def write_tables(spark: SparkSession, job: str, **named: DataFrame) -> str:
 
 
 def ltv_tier_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicts the outcome-revenue tier from observed RFM features (never the id or future revenue)."""
     fit = predictions.ltv_tier_model(tables.invoice_lines(spark, folder))
     write_tables(spark, "ltv_tier_prediction", accuracy=fit.accuracy, classification_report=fit.report)
     return fit.predictions
 
 
 def next_purchase_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-fold cross-validated accuracy of next-purchase models over depth and child weight."""
     return predictions.next_purchase_grid_search(tables.invoice_lines(spark, folder))
 
 
 def next_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicts the next-purchase class."""
     fit = predictions.next_purchase_model(tables.invoice_lines(spark, folder))
     write_tables(
         spark, "next_purchase_prediction", grid_search=fit.grid, accuracy=fit.accuracy,
@@ -337,6 +406,7 @@ def next_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleans, encodes, fits boosted trees and gives every cleaned row a churn probability."""
     fit = predictions.churn_model(tables.subscribers(spark, folder))
     write_tables(
         spark, "churn_prediction", cleaning=fit.cleaning, accuracy=fit.accuracy,
@@ -346,26 +416,31 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleans, encodes, fits boosted trees and gives every cleaned row a churn probability."""
     return predictions.churn_model(tables.subscribers(spark, folder)).importance
 
 
 def campaign_response_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion probability of each held-out recipient; the offer is a feature."""
     return predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
 
 
 def campaign_response_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversion probability of each held-out recipient; the offer is a feature."""
     scores = predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
     out = write_tables(spark, "campaign_response_prediction", test_scores=scores)
     return predictions.uptake_comparison(spark.read.parquet(f"{out}/test_scores"))
 
 
 def uplift_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-class response probabilities and uplift score for every recipient."""
     return predictions.uplift_model(tables.campaign_recipients(spark, folder)).select(
         "row_id", "target_class", "p0", "p1", "p2", "p3", "uplift_score", "is_test"
     )
 
 
 def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-class response probabilities and uplift score for every recipient."""
     recipients = tables.campaign_recipients(spark, folder)
     scored = predictions.uplift_model(recipients)
     out = write_tables(spark, "uplift_targeting", before_modelling=campaign.uplift_report(recipients), scores=scored)
@@ -374,6 +449,7 @@ def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Adjusted R-squared of ``diff ~ lag_1`` with intercept, per series."""
     daily = tables.daily_sales(spark, folder)
     out = write_tables(
         spark, "monthly_sales_forecast",
@@ -387,17 +463,20 @@ def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads, validates and writes the line table; returns it read back from ``out_path``."""
     out = new_output_dir(spark, "ingest_invoice_lines")
     return ingest.ingest_invoice_lines(spark, tables.table_path(folder, "invoice_lines"), f"{out}/invoice_lines")
 
 
 def monthly_growth_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the monthly dashboard, New/Existing revenue and cohort retention under ``out_dir``."""
     out = new_output_dir(spark, "monthly_growth_report")
     paths = reports.write_growth_report(tables.invoice_lines(spark, folder), out)
     return spark.read.parquet(paths["monthly_metrics"])
 
 
 def rfm_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the RFM segment table (values, clusters, score, segment) of every customer."""
     out = new_output_dir(spark, "rfm_segmentation")
     path = reports.write_customer_segments(tables.invoice_lines(spark, folder), f"{out}/customer_segments")
     return spark.read.parquet(path)

@@ -41,6 +41,7 @@ def uplift_table(arms: DataFrame, group_keys: list[str], control: str = CONTROL,
 
 
 def arm_rates(df: DataFrame, group_keys: list[str]) -> DataFrame:
+    """Rows and mean conversion of each offer within each group."""
     return df.groupBy(*group_keys, "offer").agg(
         F.count(F.lit(1)).alias("arm_rows"), F.avg(F.col("conversion").cast("double")).alias("conversion_rate")
     )
@@ -122,6 +123,7 @@ def response_classes(df: DataFrame, control: str = CONTROL) -> DataFrame:
 
 
 def campaign_holdout_split(df: DataFrame, fraction: float = 0.3, seed: int = 356) -> DataFrame:
+    """Reproducible test-set flag per row from a hash of row id and seed."""
     return df.select("row_id", holdout_flag("row_id", seed, fraction).alias("is_test"))
 
 

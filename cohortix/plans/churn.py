@@ -73,6 +73,7 @@ def add_bands(clean: DataFrame, k: int = 3) -> DataFrame:
 
 
 def subscriber_bands(clean: DataFrame, k: int = 3) -> DataFrame:
+    """Band numbers of tenure and charges with the named tenure band."""
     return add_bands(clean, k).select(
         "customer_id", "tenure", "monthly_charges", "total_charges",
         "tenure_cluster", "monthly_charges_cluster", "total_charges_cluster", "tenure_band",

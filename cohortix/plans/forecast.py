@@ -34,6 +34,7 @@ def with_difference(monthly: DataFrame, keys=KEYS) -> DataFrame:
 
 
 def sales_difference(daily: DataFrame, keys=KEYS) -> DataFrame:
+    """Monthly sales and their change on the previous month with data."""
     return with_difference(monthly_sales(daily, keys), keys).where(F.col("diff").isNotNull()).select(
         *keys, "month", "sales", "diff"
     )
@@ -55,6 +56,7 @@ def with_lags(monthly: DataFrame, keys=KEYS, lags: int = LAGS) -> DataFrame:
 
 
 def sales_lag_features(daily: DataFrame, keys=KEYS, lags: int = LAGS) -> DataFrame:
+    """Lags 1 to n of the monthly difference; rows lacking any lag are dropped."""
     return with_lags(monthly_sales(daily, keys), keys, lags).select(
         *keys, "month", "diff", *[f"lag_{i}" for i in range(1, lags + 1)]
     )
@@ -84,6 +86,7 @@ def with_holdout(features: DataFrame, keys=KEYS, n: int = TEST_MONTHS) -> DataFr
 
 
 def time_holdout(daily: DataFrame, keys=KEYS, n: int = TEST_MONTHS) -> DataFrame:
+    """Test flag on each series' n latest lag-feature rows."""
     return with_holdout(sales_lag_features(daily, keys), keys, n).select(*keys, "month", "is_test")
 
 
@@ -112,6 +115,7 @@ def with_scaling(held_out: DataFrame, keys=KEYS, columns=SCALED) -> DataFrame:
 
 
 def minmax_scaled_lags(daily: DataFrame, keys=KEYS) -> DataFrame:
+    """Difference and lags scaled per series by training-month minima and maxima."""
     scaled = with_scaling(with_holdout(sales_lag_features(daily, keys), keys), keys)
     return scaled.select(*keys, "month", "is_test", *[f"{c}_s" for c in SCALED])
 

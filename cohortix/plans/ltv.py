@@ -90,6 +90,7 @@ def tiers(base: DataFrame, k: int = 3, trim: float = 0.99) -> DataFrame:
 
 def ltv_tiers(lines: DataFrame, observation=OBSERVATION, outcome=OUTCOME, k: int = 3, trim: float = 0.99,
               country: str = UK) -> DataFrame:
+    """Outcome revenue tiers of observed customers after trimming the top of the distribution."""
     base = observed_with_future(lines, observation, outcome, country).select("customer_id", "future_revenue")
     return tiers(base, k, trim).select("customer_id", "future_revenue", "ltv_tier")
 

@@ -47,6 +47,7 @@ def next_class(days: str = "days_to_next", cuts: tuple[int, int] = (20, 50)):
 
 def next_purchase_class(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
                         cuts=(20, 50), fill: int = NO_PURCHASE, country: str = UK) -> DataFrame:
+    """Days to the next purchase with its class from the two cuts."""
     if fill <= cuts[1]:
         raise ValueError("the no-purchase fill value must exceed the top cut")
     return days_to_next_purchase(lines, start, cutoff, end, fill, country).select(

@@ -101,6 +101,7 @@ def next_purchase_grid(data: DataFrame, grid=SEARCH_GRID, n_trees: int = 10, see
 
 
 def next_purchase_grid_search(lines: DataFrame, test_fraction: float = 0.2, seed: int = 44) -> DataFrame:
+    """Grid-search accuracies on the training share of the next-purchase table."""
     return next_purchase_grid(_next_purchase_data(lines, test_fraction, seed), seed=seed)
 
 

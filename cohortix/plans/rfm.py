@@ -99,6 +99,7 @@ def segment(score: str = "score", cuts: tuple[int, int] = (2, 4), labels: tuple[
 
 
 def rfm_scores(lines: DataFrame, k: int = 4, country: str = UK) -> DataFrame:
+    """RFM values, ordered clusters and summed score per customer."""
     rfm = customer_rfm(lines, country=country)
     return add_rfm_scores(rfm, k).select(
         "customer_id", "recency", "frequency", "revenue",
@@ -112,6 +113,7 @@ def rfm_segmentation(lines: DataFrame, k: int = 4, cuts=(2, 4), labels=SEGMENT_L
 
 
 def rfm_segments(lines: DataFrame, k: int = 4, cuts=(2, 4), labels=SEGMENT_LABELS, country: str = UK) -> DataFrame:
+    """Score and segment per customer."""
     return rfm_segmentation(lines, k, cuts, labels, country).select("customer_id", "score", "segment")
 
 
