@@ -137,3 +137,24 @@ def test_fixed_bin_histogram_and_first_n(spark):
     assert rows[-1]["count"] == 3 and rows[-1]["upper"] == 10.0
     top = R.first_n(df, "v", 3, ascending=False).collect()
     assert [r["v"] for r in top] == [10.0, 10.0, 9.0]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_kmeans_laws_on_skewed_values_both_paths(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    # Made-up skewed values: many small, a few very large, and repeats.
+    vals = [rng.choice([0, 1, 2, 3, 5, 8]) for _ in range(300)] + [rng.randint(10, 10_000) for _ in range(30)]
+    vals += [rng.randint(10**5, 10**6) for _ in range(3)]
+    df = spark.createDataFrame([(v,) for v in vals], "v long")
+    for limit in (kmeans.LOCAL_LIMIT, 0):
+        centres = kmeans.fit_centres(df, [kmeans.Measure("v", "v", 5)], local_limit=limit)["v"]
+        assert len(centres) == min(5, len(set(vals)))
+        groups = {}
+        for v in vals:
+            idx = min(range(len(centres)), key=lambda i: (abs(v - centres[i]), i))
+            groups.setdefault(idx, []).append(v)
+        assert len(groups) == len(centres)
+        for i, members in groups.items():
+            assert sum(members) / len(members) == pytest.approx(centres[i], rel=1e-9)
