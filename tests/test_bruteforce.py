@@ -81,3 +81,44 @@ def test_cadence_matches_brute_force(spark, rows):
     for c in want:
         assert got[c][:3] == want[c][:3]
         assert abs(got[c][3] - want[c][3]) < 1e-9 and abs(got[c][4] - want[c][4]) < 1e-9
+
+
+def brute_retention(rows):
+    active = {}
+    for c, (y, m), *_ in rows:
+        active.setdefault(100 * y + m, set()).add(c)
+    months = sorted(active)
+    out = {}
+    for i, ym in enumerate(months):
+        if i < 2:
+            continue
+        kept = active[ym] & active[months[i - 1]]
+        out[ym] = (len(active[ym]), len(kept))
+    return out
+
+
+def brute_new_ratio(rows):
+    first = {}
+    for c, (y, m), *_ in rows:
+        first[c] = min(first.get(c, 10**6), 100 * y + m)
+    per = {}
+    for c, (y, m), *_ in rows:
+        ym = 100 * y + m
+        per.setdefault(ym, set()).add((c, first[c] == ym))
+    out = {}
+    for ym, s in per.items():
+        new = sum(1 for _, is_new in s if is_new)
+        old = len(s) - new
+        if new and old:
+            out[ym] = (new, old)
+    return out
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line, min_size=1, max_size=40))
+def test_retention_and_new_ratio_match_brute_force(spark, rows):
+    lines = to_lines(spark, rows)
+    got = {r["year_month"]: (r["active_customers"], r["retained_customers"]) for r in growth.monthly_retention(lines).collect()}
+    assert got == brute_retention(rows)
+    ratio = {r["year_month"]: (r["new_customers"], r["existing_customers"]) for r in growth.new_customer_ratio(lines).collect()}
+    assert ratio == brute_new_ratio(rows)
