@@ -286,42 +286,52 @@ def cohort_retention(lines: DataFrame, first_cohort_index: int = 2, country: str
 
 
 def cohorts_from(months: DataFrame, first_cohort_index: int = 2) -> DataFrame:
+    """Cohort cells from a customer-month table, in one chain of steps.
+
+    Each step reads only the previous one: runs of consecutive months per
+    customer, then (month, run end) counts of at most months x months rows,
+    then one pass over those counts that expands each cohort month over the
+    later months and sums, per cell, every member and the members whose run
+    reaches that month.
+    """
     idx = _indexed_customer_months(months)
     by_customer = Window.partitionBy("customer_id").orderBy("month_index")
     runs = idx.withColumn("run", F.col("month_index") - F.row_number().over(by_customer))
     run_end = F.max("month_index").over(Window.partitionBy("customer_id", "run"))
     cells = (
         runs.withColumn("run_end", run_end)
-        .groupBy("month_index", "run_end")
+        .groupBy("month_index", "year_month", "run_end")
         .agg(F.count(F.lit(1)).alias("customers"))
     )
-    months = idx.select("year_month", "month_index").distinct()
-    last_index = F.max("month_index").over(Window.partitionBy())
-    grid = (
-        months.withColumn("last_index", last_index)
-        .where(F.col("month_index") >= first_cohort_index)
-        .select(
-            F.col("year_month").alias("cohort_month"),
-            F.col("month_index").alias("cohort_index"),
-            F.explode(F.sequence(F.col("month_index"), F.col("last_index"))).alias("month_index"),
-        )
-        .join(F.broadcast(months), "month_index")
+    # The cells table is calendar-bounded, so a window over all of it is cheap.
+    everything = Window.partitionBy()
+    cells = cells.withColumns(
+        {
+            "last_index": F.max("month_index").over(everything),
+            "month_of": F.map_from_entries(F.collect_set(F.struct("month_index", "year_month")).over(everything)),
+        }
     )
-    sizes = cells.groupBy("month_index").agg(F.sum("customers").alias("cohort_size"))
-    kept = (
-        grid.join(cells.withColumnRenamed("month_index", "cohort_index"), ["cohort_index"])
-        .where(F.col("run_end") >= F.col("month_index"))
-        .groupBy("cohort_index", "month_index")
-        .agg(F.sum("customers").alias("retained"))
+    expanded = cells.where(F.col("month_index") >= first_cohort_index).select(
+        F.col("year_month").alias("cohort_month"),
+        "run_end",
+        "customers",
+        "month_of",
+        F.explode(F.sequence(F.col("month_index"), F.col("last_index"))).alias("n_index"),
     )
     return (
-        grid.join(sizes.withColumnRenamed("month_index", "cohort_index"), "cohort_index")
-        .join(kept, ["cohort_index", "month_index"], "left")
+        expanded.groupBy("cohort_month", "n_index")
+        .agg(
+            F.sum("customers").cast("bigint").alias("cohort_size"),
+            F.sum(F.when(F.col("run_end") >= F.col("n_index"), F.col("customers")).otherwise(0))
+            .cast("bigint")
+            .alias("retained"),
+            F.first("month_of").alias("month_of"),
+        )
         .select(
             "cohort_month",
-            "year_month",
-            F.col("cohort_size").cast("bigint").alias("cohort_size"),
-            F.coalesce(F.col("retained"), F.lit(0)).cast("bigint").alias("retained"),
+            F.element_at(F.col("month_of"), F.col("n_index")).alias("year_month"),
+            "cohort_size",
+            "retained",
         )
         .withColumn("rate", round_half_even(safe_ratio("retained", "cohort_size"), 2))
     )
