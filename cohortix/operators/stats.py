@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import pearson
-from cohortix.operators.quantiles import exact_quantile_values, exact_quantiles
+from cohortix.operators.quantiles import exact_quantiles, whole_table_quantiles
 from cohortix.sources.storage import materialize
 
 
@@ -85,32 +87,32 @@ def freedman_diaconis_histogram(
     """
     v = _col(value).cast("double")
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
-    stats = vals.agg(
-        F.count("v").alias("n"),
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        exact_quantile_values(vals, "v", [0.25, 0.75]).alias("q"),
-    )
-    h = F.lit(2.0) * (F.col("q")[1] - F.col("q")[0]) / F.pow(F.col("n").cast("double"), F.lit(1.0 / 3.0))
-    raw = F.when(h > 0, F.ceil((F.col("hi") - F.col("lo")) / h)).otherwise(F.floor(F.sqrt(F.col("n"))))
-    if bins is not None:
-        raw = F.lit(int(bins))
-    stats = stats.where(F.col("n") > 0).withColumn("bins", F.least(F.greatest(raw, F.lit(1)), F.lit(max_bins)).cast("int"))
-    width = (F.col("hi") - F.col("lo")) / F.col("bins")
-    grid = stats.select(
-        "lo", "hi", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin")
-    ).select(
-        "bin",
-        (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
-        F.when(F.col("bin") == F.col("bins"), F.col("hi")).otherwise(F.col("lo") + F.col("bin") * width).alias("upper"),
+    spark = df.sparkSession
+    # One row of statistics (count, range, quartiles) comes to the driver; the
+    # bin count follows from it and the counting pass uses it as literals.
+    row = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n, lo, hi = row["n"], row["lo"], row["hi"]
+    if not n:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    if bins is None:
+        q1, q3 = whole_table_quantiles(vals, "v", [0.25, 0.75])[1]
+        h = 2.0 * (q3 - q1) / float(n) ** (1.0 / 3.0)
+        raw = math.ceil((hi - lo) / h) if h > 0 else math.floor(math.sqrt(n))
+    else:
+        raw = int(bins)
+    nbins = int(min(max(raw, 1), max_bins))
+    width = (hi - lo) / nbins
+    bin_of = (
+        F.least(F.floor((F.col("v") - F.lit(lo)) * F.lit(nbins) / F.lit(hi - lo)).cast("int") + 1, F.lit(nbins))
+        if hi > lo
+        else F.lit(nbins)
     )
-    # The one-row statistics enter the line-level pass as a scalar subquery.
-    st = stats.select(F.struct("lo", "hi", "bins").alias("s")).scalar()
-    lo, hi, bins = st.getField("lo"), st.getField("hi"), st.getField("bins")
-    bin_of = F.when(
-        hi > lo, F.least(F.floor((F.col("v") - lo) * bins / (hi - lo)).cast("int") + 1, bins)
-    ).otherwise(bins)
     counts = vals.select(bin_of.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.range(1, nbins + 1).select(
+        F.col("id").cast("int").alias("bin"),
+        (F.lit(lo) + (F.col("id") - 1) * F.lit(width)).alias("lower"),
+        F.when(F.col("id") == nbins, F.lit(hi)).otherwise(F.lit(lo) + F.col("id") * F.lit(width)).alias("upper"),
+    )
     return grid.join(counts, "bin", "left").select(
         F.col("bin").cast("int"),
         F.col("lower").cast("double"),

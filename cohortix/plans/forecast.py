@@ -136,14 +136,28 @@ def forecast_vs_actual(daily: DataFrame, keys=KEYS, n: int = TEST_MONTHS) -> Dat
     """One-step forecasts on test months from a stand-in that repeats last month's change.
 
     predicted sales = previous present month's actual sales + predicted
-    difference, truncated toward zero.
+    difference, truncated toward zero.  Feature rows are the months after a
+    series' first ``LAGS + 1``, so its ``n`` latest feature rows are its ``n``
+    latest months among them; one windowed pass over the monthly table marks
+    them, with no join back to the history.
     """
+    w = _series_window(keys)
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("month").desc())
     monthly = monthly_sales(daily, keys)
-    feats = with_holdout(with_lags(monthly, keys), keys, n)
-    preds = feats.where(F.col("is_test")).select(
-        *keys, "month", (F.col("prev_sales") + F.col("lag_1").cast("double")).cast("bigint").alias("predicted_sales")
+    diffed = with_difference(monthly, keys)
+    lagged = diffed.select(
+        *keys, "month", "sales", "diff",
+        F.lag("sales").over(w).alias("prev_sales"),
+        *[F.lag("diff", i).over(w).alias(f"lag_{i}") for i in range(1, LAGS + 1)],
+        F.row_number().over(latest_first).alias("from_last"),
+    )
+    is_feature = F.col("diff").isNotNull()
+    for i in range(1, LAGS + 1):
+        is_feature = is_feature & F.col(f"lag_{i}").isNotNull()
+    predicted = F.when(
+        is_feature & (F.col("from_last") <= n), (F.col("prev_sales") + F.col("lag_1").cast("double")).cast("bigint")
     )
-    return forecast_table(monthly, preds, keys)
+    return lagged.select(*keys, "month", "sales", predicted.alias("predicted_sales"))
 
 
 # ------------------------------------------------------------ DuckDB check SQL
