@@ -45,6 +45,7 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = 10000,
     max_broadcast_groups: int = 100_000,
+    in_memory_limit: int = 1_000_000,
 ) -> DataFrame:
     """``keys..., n, q``: the count and the exact quantiles (array, in ``probs`` order) per group.
 
@@ -52,16 +53,23 @@ def exact_quantiles(
     counted; up to ``max_broadcast_groups`` groups they are broadcast to the
     rows, so rows are never shuffled by a (possibly hot) group key.  With no
     keys the whole table is one group: see :func:`whole_table_quantiles`.
+    When a first count shows no group above ``in_memory_limit`` values, the
+    in-memory exact aggregate is used directly, since each group's map is
+    then bounded.
     """
     keys = list(keys)
     if not keys:
-        qs = whole_table_quantiles(df, value, probs, accuracy)
+        qs = whole_table_quantiles(df, value, probs, accuracy, in_memory_limit)
         schema = "n bigint, q array<double>"
         rows = [] if qs is None else [(qs[0], qs[1])]
         return df.sparkSession.createDataFrame(rows, schema)
     probs = [float(p) for p in probs]
     m = len(probs)
     data = df.select(*keys, _col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    largest = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= in_memory_limit:
+        # Every group is small by count, so the one-pass in-memory aggregate is safe.
+        return _in_memory(data.groupBy(*keys), probs)
     lo_p, hi_p = _brackets(probs, accuracy)
     stats = materialize(
         data.groupBy(*keys).agg(
@@ -144,8 +152,15 @@ def exact_quantiles(
     return ok.unionByName(fallback)
 
 
+def _in_memory(grouped, probs: list[float]) -> DataFrame:
+    return grouped.agg(
+        F.count(F.lit(1)).alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
+    )
+
+
 def whole_table_quantiles(
-    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000
+    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000,
+    in_memory_limit: int = 1_000_000,
 ) -> tuple[int, list[float]] | None:
     """``(n, [q...])`` over the whole table, or None when it has no values.
 
@@ -164,6 +179,8 @@ def whole_table_quantiles(
     n = first["n"]
     if not n:
         return None
+    if n <= in_memory_limit:
+        return n, list(_in_memory(data.groupBy(), probs).first()["q"])
     lo, hi = first["lo"], first["hi"]
     below = data.agg(*[F.count_if(F.col("_v") < F.lit(lo[j])).alias(f"b{j}") for j in range(len(probs))]).first()
     ranks = []

@@ -100,7 +100,7 @@ def test_exact_quantiles_match_in_memory_percentile(spark, accuracy, max_groups)
     rows += [(9, 5.0), (10, None), (11, 1.0), (11, 1.0), (11, 2.0)]
     df = spark.createDataFrame(rows, "g int, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy, max_groups).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, accuracy, max_groups, in_memory_limit=0).collect()}
     ref = df.where("v is not null").groupBy("g").agg(
         F.count("v").alias("n"), F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")
     )
@@ -109,8 +109,12 @@ def test_exact_quantiles_match_in_memory_percentile(spark, accuracy, max_groups)
     for g in ref:
         assert got[g]["n"] == ref[g]["n"]
         assert got[g]["q"] == pytest.approx(ref[g]["q"], rel=1e-9, abs=1e-9)
-    whole = exact_quantiles(df, [], "v", [0.5]).first()
+    whole = exact_quantiles(df, [], "v", [0.5], in_memory_limit=0).first()
     assert whole["n"] == len(rows) - 1
+    small = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(small) == set(got)
+    for g in got:
+        assert small[g] == pytest.approx(got[g]["q"], rel=1e-9, abs=1e-9)
 
 
 def test_exact_quantiles_fallback_when_brackets_miss(spark, monkeypatch):
@@ -120,11 +124,14 @@ def test_exact_quantiles_fallback_when_brackets_miss(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "_brackets", lambda probs, accuracy: (list(probs), list(probs)))
     df = spark.createDataFrame([(g, float((i * 7919) % 1000)) for g in range(2) for i in range(3000)], "g int, v double")
     probs = [0.1, 0.5, 0.9]
-    got = {r["g"]: r["q"] for r in quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=10).collect()}
+    got = {
+        r["g"]: r["q"]
+        for r in quantiles.exact_quantiles(df, ["g"], "v", probs, accuracy=10, in_memory_limit=0).collect()
+    }
     ref = df.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
     for r in ref:
         assert got[r["g"]] == pytest.approx(r["q"])
-    whole = quantiles.whole_table_quantiles(df, "v", probs, accuracy=10)
+    whole = quantiles.whole_table_quantiles(df, "v", probs, accuracy=10, in_memory_limit=0)
     assert whole[1] == pytest.approx(df.agg(F.percentile("v", F.array(*[F.lit(p) for p in probs]))).first()[0])
 
 
