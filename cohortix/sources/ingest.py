@@ -32,8 +32,9 @@ def read_raw_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     """Raw lines from Parquet (typed) or CSV with a header (text, parsed here).
 
     Parquet must carry every declared column with its declared type.  CSV
-    columns are parsed into the declared types; an invoice or load time that
-    does not parse fails the job instead of turning into NULL.
+    must carry every declared column by name; values are parsed into the
+    declared types, and a value that does not parse (a time, a number) fails
+    the job instead of turning into NULL.
     """
     if fmt == "parquet":
         df = spark.read.parquet(path)
@@ -50,7 +51,8 @@ def read_raw_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet",
             parsed = F.to_timestamp_ntz(c, F.lit(timestamp_format))
             c = F.when(c.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit(f"unreadable {f.name}: "), c))).otherwise(parsed)
         elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
+            typed = c.try_cast(f.dataType)
+            c = F.when(c.isNotNull() & typed.isNull(), F.raise_error(F.concat(F.lit(f"unreadable {f.name}: "), c))).otherwise(typed)
         cols.append(c.alias(f.name))
     return raw.select(*cols)
 

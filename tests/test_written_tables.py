@@ -150,3 +150,14 @@ def test_command_line_runs_a_job(spark, sf0001):
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["monthly_units", sf0001, os.path.join(out, "units"), "--shuffle-partitions", "8"]) == 0
     assert spark.read.parquet(os.path.join(out, "units")).count() > 0
+
+
+def test_ingest_csv_fails_on_unreadable_number(spark):
+    scratch = tempfile.mkdtemp(prefix="ingest-num-")
+    header = "invoice_no,stock_code,description,quantity,invoice_ts,unit_price,customer_id,country,loaded_at\n"
+    # Made-up line whose quantity is text.
+    bad = "1,A1,CUP,two,2011-01-10 10:00:00,1.5000,7,United Kingdom,2011-01-10 11:00:00\n"
+    with open(os.path.join(scratch, "bad.csv"), "w") as f:
+        f.write(header + bad)
+    with pytest.raises(Exception):
+        ingest.ingest_invoice_lines(spark, os.path.join(scratch, "bad.csv"), os.path.join(scratch, "out"), "csv")
