@@ -25,6 +25,7 @@ from cohortix.functions.expressions import (
     safe_ratio,
     year_month,
 )
+from cohortix.operators.skew import split_hot_join
 from cohortix.sources.storage import materialize
 
 REVENUE = "decimal(38,4)"
@@ -161,11 +162,18 @@ def type_customer_months(months: DataFrame) -> DataFrame:
 def customer_type_lines(lines: DataFrame, country: str = UK) -> DataFrame:
     """Every line of a known customer tagged New (first month) or Existing.
 
-    The per-customer first month joins back on ``customer_id``; adaptive query
-    execution splits the partition of a customer holding many lines.
+    The per-customer first month, with each customer's line count, is
+    checkpointed and joined back on ``customer_id``; customers holding more
+    than a thousandth of the lines are joined by broadcast where their lines
+    lie, so a wholesale customer never lands in a single task.
     """
-    firsts = first_purchase(lines, country).select("customer_id", "first_year_month")
-    tagged = uk_customer_lines(lines, country).join(firsts, "customer_id", "inner")
+    firsts = materialize(
+        lines.where(is_uk_customer_line(country))
+        .groupBy("customer_id")
+        .agg(F.min("invoice_ts").alias("first_ts"), F.count(F.lit(1)).alias("lines"))
+        .select("customer_id", year_month("first_ts").alias("first_year_month"), "lines")
+    )
+    tagged = split_hot_join(uk_customer_lines(lines, country), firsts, "customer_id", "lines")
     return tagged.select(
         "invoice_no",
         "stock_code",

@@ -165,3 +165,18 @@ def test_kmeans_laws_on_skewed_values_both_paths(spark, seed):
         assert len(groups) == len(centres)
         for i, members in groups.items():
             assert sum(members) / len(members) == pytest.approx(centres[i], rel=1e-9)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_split_hot_join_equals_plain_join(spark, how):
+    from cohortix.operators.skew import split_hot_join
+
+    # Made-up rows: key 1 holds most of the large table, key 9 has no per-key row, some keys are NULL.
+    big = spark.createDataFrame(
+        [(1, i) for i in range(500)] + [(k, k) for k in range(2, 9)] + [(9, 0), (None, 1), (None, 2)], "k int, v int"
+    )
+    counts = big.groupBy("k").count().where("k is not null and k < 9").withColumnRenamed("count", "n")
+    per_key = counts.withColumn("label", F.concat(F.lit("key"), F.col("k").cast("string")))
+    got = sorted(map(tuple, split_hot_join(big, per_key, "k", "n", hot_share=0.1, how=how).select("k", "v", "label").collect()), key=str)
+    want = sorted(map(tuple, big.join(per_key, "k", how).select("k", "v", "label").collect()), key=str)
+    assert got == want
