@@ -29,6 +29,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortix.operators.split import stratified_folds
+from cohortix.sources.storage import materialize
+
 FEATURES = "features"
 
 
@@ -188,12 +191,6 @@ def fit_one_vs_rest(
     return OneVsRestTrees(classes, run_parallel([task(c) for c in classes], threads))
 
 
-def two_folds(key: str | Column, seed: int) -> Column:
-    """Fold 0 or 1 from a hash of the key and seed: each class splits about evenly between folds."""
-    k = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(F.lit(seed), k), F.lit(2)).cast("int")
-
-
 def grid_search_accuracy(
     train: DataFrame,
     label: str,
@@ -203,13 +200,14 @@ def grid_search_accuracy(
     seed: int = 0,
     threads: int = 8,
 ) -> list[float]:
-    """Mean held-out-fold accuracy of each setting over two hash-assigned folds.
+    """Mean held-out-fold accuracy of each setting over two class-stratified folds.
 
     All (setting, fold, class) fits run concurrently; only the small
     per-fold accuracy rows come back to the driver.  The search compares
     settings by accuracy alone, so its fits skip probability calibration.
     """
-    folded = train.withColumn("_fold", two_folds(key, seed))
+    # Exactly stratified folds, written once since every fit reads them.
+    folded = materialize(stratified_folds(train, label, key, seed, 2))
     jobs = []
     for gi, params in enumerate(grid):
         for fold in (0, 1):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,37 @@ def holdout_flag(key: str | Column, seed: int, fraction: float) -> Column:
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
     return bucket < F.lit(float(fraction))
+
+
+def stratified_folds(df, label: str, key: str, seed: int, k: int = 2):
+    """Adds ``_fold`` (0..k-1): each class's rows are dealt round-robin in a seeded hash order.
+
+    Every class then splits across the folds as evenly as possible (counts
+    differ by at most one).  The rank of a row within its class is found
+    without gathering a class in one task: rows are range-partitioned by
+    (class, hash), ranked inside each partition, and offset by the counts of
+    the same class in earlier partitions (one small row per partition and
+    class comes back to the driver for that).
+    """
+    spark = df.sparkSession
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    ordered = df.withColumn("_h", h).repartitionByRange(F.col(label), F.col("_h"), F.col(key))
+    local = ordered.withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", label).orderBy("_h", key)
+    ranked = local.withColumn("_r", F.row_number().over(within) - 1)
+    counts = sorted(
+        (r["_pid"], r[label], r["_c"])
+        for r in ranked.groupBy("_pid", label).agg(F.count(F.lit(1)).alias("_c")).collect()
+    )
+    seen: dict = {}
+    offsets = []
+    for pid, cls, c in counts:
+        offsets.append((pid, cls, seen.get(cls, 0)))
+        seen[cls] = seen.get(cls, 0) + c
+    label_type = df.schema[label].dataType.simpleString()
+    table = spark.createDataFrame(offsets, f"_pid int, {label} {label_type}, _off bigint")
+    return (
+        ranked.join(F.broadcast(table), ["_pid", label])
+        .withColumn("_fold", F.pmod(F.col("_off") + F.col("_r"), F.lit(k)).cast("int"))
+        .drop("_h", "_pid", "_r", "_off")
+    )

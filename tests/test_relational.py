@@ -180,3 +180,18 @@ def test_split_hot_join_equals_plain_join(spark, how):
     got = sorted(map(tuple, split_hot_join(big, per_key, "k", "n", hot_share=0.1, how=how).select("k", "v", "label").collect()), key=str)
     want = sorted(map(tuple, big.join(per_key, "k", how).select("k", "v", "label").collect()), key=str)
     assert got == want
+
+
+def test_stratified_folds_split_each_class_evenly(spark):
+    from cohortix.operators.split import stratified_folds
+
+    rows = [(i, i % 3 if i % 10 else 0) for i in range(1, 2000)]
+    df = spark.createDataFrame(rows, "id long, y int").repartition(7)
+    out = stratified_folds(df, "y", "id", seed=44).collect()
+    assert len(out) == len(rows)
+    per = {}
+    for r in out:
+        per.setdefault(r["y"], [0, 0])[r["_fold"]] += 1
+    assert all(abs(a - b) <= 1 for a, b in per.values())
+    again = {r["id"]: r["_fold"] for r in stratified_folds(df.repartition(3), "y", "id", seed=44).collect()}
+    assert all(again[r["id"]] == r["_fold"] for r in out)
