@@ -206,8 +206,10 @@ def grid_search_accuracy(
     per-fold accuracy rows come back to the driver.  The search compares
     settings by accuracy alone, so its fits skip probability calibration.
     """
-    # Exactly stratified folds, written once since every fit reads them.
-    folded = materialize(stratified_folds(train, label, key, seed, 2))
+    # Exactly stratified folds, written once since every fit reads them, in as
+    # many partitions as the training rows had.
+    parts = train.rdd.getNumPartitions()
+    folded = materialize(stratified_folds(train, label, key, seed, 2).coalesce(parts))
     jobs = []
     for gi, params in enumerate(grid):
         for fold in (0, 1):
