@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--shuffle-partitions", type=int, default=2000)
     args = parser.parse_args(argv)
     if args.list:
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if not (args.job and args.input and args.output):
         parser.error("job, input and output are required")
