@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortix.llm import decontamination, language, packing, secrets, sharding
+from cohortix.llm import decontamination, jaccard_join, language, packing, secrets, sharding
 
 SHARDS = 40
 
@@ -53,3 +53,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     found = decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
