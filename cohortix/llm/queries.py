@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortix.llm import decontamination, jaccard_join, language, packing, secrets, sharding
+from cohortix.llm import decontamination, jaccard_join, language, neighbours, packing, quality, secrets, sharding
 
 SHARDS = 40
 
@@ -58,3 +58,14 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their 3-word shingles."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and toxicity of every document, from labellers that vote, four fifths of the known labels and a scorer."""
+    labels = _table(spark, folder, "labels").where(_text_hash("doc_id") % 5 != 0)
+    return quality.rate_documents(_table(spark, folder, "documents"), labels)
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", count=20)
