@@ -133,7 +133,7 @@ def _prefix_table(docs: DataFrame, id_column: str, text_column: str, size: int,
         scan, f"id {id_type}, n long, digest binary, matches int, prefix array<long>")
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``docs`` (``id``, ``text``) whose id is in ``ids``; a filter of fixed size spares most others the shuffle."""
     bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count bits from 1
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -194,7 +194,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     leaders = entries.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("leader"), F.count("*").alias("holders"))
     shared = materialize(entries.join(leaders.where("holders > 1").select("shingle", "leader"), "shingle"))
     close = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))  # sizes that allow the similarity
-    texts = materialize(_only(docs.toDF("id", "text"), shared.select(F.col("node").alias("id")).distinct()))
+    texts = materialize(only_ids(docs.toDF("id", "text"), shared.select(F.col("node").alias("id")).distinct()))
 
     to_leader = shared.where((F.col("node") != F.col("leader.node")) & close(F.col("n"), F.col("leader.n"))).select(
         F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()

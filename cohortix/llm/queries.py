@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortix.llm import decontamination, jaccard_join, language, neighbours, packing, quality, secrets, sharding
+from cohortix.llm import decontamination, jaccard_join, language, neighbours, packing, passages, quality, secrets, sharding
 
 SHARDS = 40
 
@@ -69,3 +69,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest_neighbours(_table(spark, folder, "embeddings"), "vec_id % 20 = 0", count=20)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of at least 50 words that another document has too."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
