@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortix.llm import decontamination, jaccard_join, language, neighbours, packing, passages, quality, secrets, sharding
+from cohortix.llm import decontamination, jaccard_join, language, language_model, neighbours, packing, passages, quality, secrets, sharding
 
 SHARDS = 40
 
@@ -74,3 +74,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that another document has too."""
     return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    return language_model.score_texts(_table(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 10 <> 0")
