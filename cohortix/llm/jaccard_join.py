@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortix.llm.components import connected_components
+from cohortix.llm.id_filters import only_ids
 from cohortix.llm.words import WHITESPACE, WordBlock, combine, mix, word_blocks
 from cohortix.sources.storage import materialize
 
@@ -33,7 +34,6 @@ CELLS_PER_ROW = 1 << 12
 MAX_MATCHES = 16
 #: Reading one shingle's list entry costs 1; comparing two documents costs this.
 COMPARE_COST = 20.0
-FILTER_BITS = 1 << 24
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -133,25 +133,6 @@ def _prefix_table(docs: DataFrame, id_column: str, text_column: str, size: int,
         scan, f"id {id_type}, n long, digest binary, matches int, prefix array<long>")
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` (``id``, ``text``) whose id is in ``ids``; a filter of fixed size spares most others the shuffle."""
-    bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count bits from 1
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    maps = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("map"))
-    for row in maps.toLocalIterator():
-        at = (row["bucket"] - 1) * 4096
-        bits[at : at + 4096] |= np.frombuffer(row["map"], np.uint8)
-    packed = bits.tobytes()
-
-    @F.pandas_udf("boolean")
-    def may_hold(bit: pd.Series) -> pd.Series:
-        at = bit.to_numpy() - 1
-        return pd.Series(np.frombuffer(packed, np.uint8)[at >> 3] >> (at & 7) & 1 == 1)
-
-    return docs.where(may_hold(bit)).join(ids, "id", "left_semi")
-
-
 @lru_cache(maxsize=64)
 def _shingle_set(text: str, size: int) -> frozenset:
     words = text.encode().lower().split()
