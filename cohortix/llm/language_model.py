@@ -30,12 +30,31 @@ WORD_PRIOR = 0.1
 #: Observations that the single-word probability counts for beside those after a context.
 CONTEXT_PRIOR = 1000.0
 CHUNK_TOKENS = 1_500_000
-TOKENS_PER_TRIE = 6_000_000
+TOKENS_PER_TRIE = 4_000_000
 STEPS_PER_DECADE = 2048
 BEGIN, END = np.uint64(0x0B5E55ED0B5E55ED), np.uint64(0xE4D0F7EC7E4D0F7E)
 WORDS, PAIRS, CHUNK = 0, 1, 2
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compresses numbers byte by byte: all lowest bytes first, then the next ones, down to the mostly empty highest."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def pack_ascending(values: np.ndarray) -> bytes:
+    return pack(np.diff(values, prepend=np.uint64(0)))
+
+
+def unpack_ascending(packed: bytes) -> np.ndarray:
+    return np.cumsum(unpack(packed, np.uint64), dtype=np.uint64)
+
+
 class EliasFano:
     """Ascending numbers as low bits in whole bytes and high bits in unary: about two bits and the low part each."""
 
@@ -205,15 +224,14 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
             for kind, keys, at in ((WORDS, words, place), (PAIRS, pairs, pair_place)):
                 counts = np.bincount(at, learned, len(keys)).astype(np.uint32)
                 cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-                rows += [(2 * i + kind, chunk, kind, keys[a:b].tobytes(), counts[a:b].tobytes())
+                rows += [(2 * i + kind, chunk, kind, pack_ascending(keys[a:b]), pack(counts[a:b]))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            by_byte = place.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()  # high bytes are mostly 0 and compress well
             sink = pa.BufferOutputStream()
             table = pa.record_batch([ids, pa.array(~learns), pa.array(np.diff(bounds))], names=["id", "held_out", "n"])
             with pa.ipc.new_stream(sink, table.schema) as writer:
                 writer.write_batch(table)
-            rows.append((-1 - chunk, chunk, CHUNK, by_byte, sink.getvalue().to_pybytes()))
-            rows.append((-1 - chunk, chunk, CHUNK + 1, words.tobytes(), b""))
+            rows.append((-1 - chunk, chunk, CHUNK, pack(place.astype(np.uint32)), sink.getvalue().to_pybytes()))
+            rows.append((-1 - chunk, chunk, CHUNK + 1, pack_ascending(words), b""))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()))],
                                              names=["target", "chunk", "kind", "a", "b"])
             chunk += 1
@@ -222,8 +240,8 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
         kind = asked["kind"].iloc[0]
         if kind >= CHUNK:
             return asked
-        keys = [np.frombuffer(k, np.uint64) for k in asked["a"]]
-        known, counts = _counted(np.concatenate(keys), np.concatenate([np.frombuffer(c, np.uint32) for c in asked["b"]]).astype(np.int64))
+        keys = [unpack_ascending(k) for k in asked["a"]]
+        known, counts = _counted(np.concatenate(keys), np.concatenate([unpack(c, np.uint32) for c in asked["b"]]).astype(np.int64))
         if kind == PAIRS:
             trie = PairTrie(known, counts, max(trained, 1))
             found = [trie.look_up(k) for k in keys]
@@ -231,15 +249,15 @@ def score_texts(docs: DataFrame, learn: str, id_column: str = "doc_id", text_col
             place = [np.searchsorted(known, k) for k in keys]
             known, counts = np.append(known, np.uint64(0)), np.append(counts, 0)
             found = [np.where(known[p] == k, counts[p], 0) for p, k in zip(place, keys)]
-        return asked.assign(a=[f.tobytes() for f in found], b=b"")
+        return asked.assign(a=[pack(f) for f in found], b=b"")
 
     def score(answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("target")
         of = {kind: part for kind, part in answers.groupby("kind")}
-        counts = np.frombuffer(b"".join(of[WORDS]["a"]), np.int64)
-        codes = np.frombuffer(b"".join(of[PAIRS]["a"]), np.uint16)
-        words = np.frombuffer(of[CHUNK + 1]["a"].iloc[0], np.uint64)
-        place = np.frombuffer(of[CHUNK]["a"].iloc[0], np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        counts = np.concatenate([unpack(a, np.int64) for a in of[WORDS]["a"]])
+        codes = np.concatenate([unpack(a, np.uint16) for a in of[PAIRS]["a"]])
+        words = unpack_ascending(of[CHUNK + 1]["a"].iloc[0])
+        place = unpack(of[CHUNK]["a"].iloc[0], np.uint32)
         rows = pa.ipc.open_stream(of[CHUNK]["b"].iloc[0]).read_pandas()
         bounds = np.concatenate([[0], np.cumsum(rows["n"].to_numpy())])
         tokens, count = words[place], counts[place]
