@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FILTER_BITS = 1 << 24
+FILTER_BITS = 1 << 25
 BYTES_PER_MAP = 4096  # of Spark's bitmap functions
 
 
