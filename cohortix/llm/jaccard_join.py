@@ -168,21 +168,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     scanned = materialize(_prefix_table(docs, id_column, text_column, size, percent, shingle_levels(docs, text_column, size)))
     filled = scanned.where("n > 0")
     nodes = filled.groupBy("digest").agg(F.min("id").alias("node"))
-    sets = filled.select("digest", "n", "matches", "prefix", "id").join(
-        nodes.withColumnRenamed("node", "id"), ["digest", "id"], "left_semi").dropDuplicates(["id"])
+    sets = filled.select("id", "n", "matches", "prefix").join(nodes.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
     entries = sets.select(F.col("id").alias("node"), "n", "matches", F.posexplode("prefix").alias("place", "shingle"))
+    repeated = materialize(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
+    held = materialize(only_ids(entries, repeated, "shingle"))
 
-    leaders = entries.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("leader"), F.count("*").alias("holders"))
-    shared = materialize(entries.join(leaders.where("holders > 1").select("shingle", "leader"), "shingle"))
+    leaders = held.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("leader"))
+    shared = held.join(leaders, "shingle")
     close = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))  # sizes that allow the similarity
-    texts = materialize(only_ids(docs.toDF("id", "text"), shared.select(F.col("node").alias("id")).distinct()))
+    texts = materialize(only_ids(docs.toDF("id", "text"), held.select(F.col("node").alias("id")).distinct()))
 
     to_leader = shared.where((F.col("node") != F.col("leader.node")) & close(F.col("n"), F.col("leader.n"))).select(
         F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
     links = materialize(_similar(to_leader, texts, size, percent))
     joined = connected_components(links)
 
-    placed = shared.drop("leader").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = held.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_entries = materialize(placed.join(split.select("shingle"), "shingle"))
     x, y = open_entries.alias("x"), open_entries.alias("y")
