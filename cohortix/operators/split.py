@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from cohortix.sources.storage import materialize
+
 
 def holdout_flag(key: str | Column, seed: int, fraction: float) -> Column:
     """True for rows in the test set.
@@ -34,10 +36,11 @@ def stratified_folds(df, label: str, key: str, seed: int, k: int = 2):
     ordered = df.withColumn("_h", h).repartitionByRange(F.col(label), F.col("_h"), F.col(key))
     local = ordered.withColumn("_pid", F.spark_partition_id())
     within = Window.partitionBy("_pid", label).orderBy("_h", key)
-    ranked = local.withColumn("_r", F.row_number().over(within) - 1)
+    # Written once: a second run could draw other range bounds, and the counts below would not fit its partitions.
+    ranked = materialize(local.withColumn("_r", F.row_number().over(within) - 1))
     counts = sorted(
-        (r["_pid"], r[label], r["_c"])
-        for r in ranked.groupBy("_pid", label).agg(F.count(F.lit(1)).alias("_c")).collect()
+        ((r["_pid"], r[label], r["_c"]) for r in ranked.groupBy("_pid", label).agg(F.count(F.lit(1)).alias("_c")).collect()),
+        key=lambda r: r[0],
     )
     seen: dict = {}
     offsets = []
@@ -46,8 +49,10 @@ def stratified_folds(df, label: str, key: str, seed: int, k: int = 2):
         seen[cls] = seen.get(cls, 0) + c
     label_type = df.schema[label].dataType.simpleString()
     table = spark.createDataFrame(offsets, f"_pid int, {label} {label_type}, _off bigint")
+    table = table.withColumnsRenamed({"_pid": "_of_pid", label: "_of_label"})
+    same = (F.col("_pid") == F.col("_of_pid")) & F.col(label).eqNullSafe(F.col("_of_label"))
     return (
-        ranked.join(F.broadcast(table), ["_pid", label])
+        ranked.join(F.broadcast(table), same)
         .withColumn("_fold", F.pmod(F.col("_off") + F.col("_r"), F.lit(k)).cast("int"))
-        .drop("_h", "_pid", "_r", "_off")
+        .drop("_h", "_pid", "_r", "_off", "_of_pid", "_of_label")
     )
