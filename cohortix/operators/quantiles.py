@@ -22,6 +22,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,13 @@ def _brackets(probs: list[float], accuracy: int) -> tuple[list[float], list[floa
     return [max(0.0, p - margin) for p in probs], [min(1.0, p + margin) for p in probs]
 
 
+def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Joins on ``keys`` with NULL equal to NULL, keeping the keys once."""
+    other = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_right_{k}")) for k in keys])
+    return left.join(other, same, how).drop(*[f"_right_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -45,7 +54,6 @@ def exact_quantiles(
     probs: Sequence[float],
     accuracy: int = 10000,
     max_broadcast_groups: int = 100_000,
-    in_memory_limit: int = 1_000_000,
 ) -> DataFrame:
     """``keys..., n, q``: the count and the exact quantiles (array, in ``probs`` order) per group.
 
@@ -53,23 +61,17 @@ def exact_quantiles(
     counted; up to ``max_broadcast_groups`` groups they are broadcast to the
     rows, so rows are never shuffled by a (possibly hot) group key.  With no
     keys the whole table is one group: see :func:`whole_table_quantiles`.
-    When a first count shows no group above ``in_memory_limit`` values, the
-    in-memory exact aggregate is used directly, since each group's map is
-    then bounded.
+    A NULL key is a group like any other.
     """
     keys = list(keys)
     if not keys:
-        qs = whole_table_quantiles(df, value, probs, accuracy, in_memory_limit)
+        qs = whole_table_quantiles(df, value, probs, accuracy)
         schema = "n bigint, q array<double>"
         rows = [] if qs is None else [(qs[0], qs[1])]
         return df.sparkSession.createDataFrame(rows, schema)
     probs = [float(p) for p in probs]
     m = len(probs)
     data = df.select(*keys, _col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= in_memory_limit:
-        # Every group is small by count, so the one-pass in-memory aggregate is safe.
-        return _in_memory(data.groupBy(*keys), probs)
     lo_p, hi_p = _brackets(probs, accuracy)
     stats = materialize(
         data.groupBy(*keys).agg(
@@ -83,7 +85,7 @@ def exact_quantiles(
     def small(d: DataFrame) -> DataFrame:
         return F.broadcast(d) if few else d
 
-    joined = data.join(small(stats), keys, "inner")
+    joined = join_groups(data, small(stats), keys)
     below = joined.groupBy(*keys).agg(*[F.count_if(F.col("_v") < F.col("_lo")[j]).alias(f"_b{j}") for j in range(m)])
     brackets = F.array(
         *[F.struct(F.lit(j).alias("j"), F.col("_lo")[j].alias("lo"), F.col("_hi")[j].alias("hi")) for j in range(m)]
@@ -98,7 +100,7 @@ def exact_quantiles(
     cum = inside.withColumn("_upto", F.sum("_c").over(running)).withColumn("_from", F.col("_upto") - F.col("_c"))
 
     pos = [(F.col("_n") - 1).cast("double") * F.lit(p) for p in probs]
-    targets = stats.join(below, keys, "inner").select(
+    targets = join_groups(stats, below, keys).select(
         *keys,
         "_n",
         F.explode(
@@ -119,7 +121,7 @@ def exact_quantiles(
     covers0 = (F.col("_from") <= F.col("_r0")) & (F.col("_r0") < F.col("_upto"))
     covers1 = (F.col("_from") <= F.col("_r1")) & (F.col("_r1") < F.col("_upto"))
     picked = (
-        cum.join(targets, keys + ["_j"], "inner")
+        join_groups(cum, targets, [*keys, "_j"])
         .groupBy(*keys, "_j", "_n", "_r0", "_r1", "_frac")
         .agg(F.min(F.when(covers0, F.col("_v"))).alias("_v0"), F.min(F.when(covers1, F.col("_v"))).alias("_v1"))
         .withColumn(
@@ -141,26 +143,19 @@ def exact_quantiles(
     )
     # Safety net: a group whose brackets missed (never expected) uses the in-memory exact aggregate.
     # Both sides are one row per group, so the check is cheap, and the rows are only rescanned if needed.
-    missed = stats.select(*keys).join(ok.select(*keys), keys, "left_anti")
+    missed = join_groups(stats.select(*keys), ok.select(*keys), keys, "left_anti")
     if missed.limit(1).count() == 0:
         return ok
     fallback = (
-        data.join(small(missed), keys, "left_semi")
+        join_groups(data, small(missed), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q"))
     )
     return ok.unionByName(fallback)
 
 
-def _in_memory(grouped, probs: list[float]) -> DataFrame:
-    return grouped.agg(
-        F.count(F.lit(1)).alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in probs])).alias("q")
-    )
-
-
 def whole_table_quantiles(
-    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000,
-    in_memory_limit: int = 1_000_000,
+    df: DataFrame, value: str | Column, probs: Sequence[float], accuracy: int = 10000
 ) -> tuple[int, list[float]] | None:
     """``(n, [q...])`` over the whole table, or None when it has no values.
 
@@ -179,8 +174,6 @@ def whole_table_quantiles(
     n = first["n"]
     if not n:
         return None
-    if n <= in_memory_limit:
-        return n, list(_in_memory(data.groupBy(), probs).first()["q"])
     lo, hi = first["lo"], first["hi"]
     below = data.agg(*[F.count_if(F.col("_v") < F.lit(lo[j])).alias(f"b{j}") for j in range(len(probs))]).first()
     ranks = []

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import pearson
-from cohortix.operators.quantiles import exact_quantiles, whole_table_quantiles
+from cohortix.operators.quantiles import exact_quantiles, join_groups, whole_table_quantiles
 from cohortix.sources.storage import materialize
 
 
@@ -39,7 +39,7 @@ def describe_by(df: DataFrame, key: str | list[str], value: str | Column, exact:
     )
     if exact:
         qs = exact_quantiles(df, keys, value, [0.25, 0.5, 0.75]).select(*keys, "q")
-        moments = moments.join(qs, keys, "left")
+        moments = join_groups(moments, qs, keys, "left")
     return moments.select(
         *keys,
         "count",
