@@ -9,8 +9,9 @@ long table, so each round is a single Spark job for all of them.
 
 The result is deterministic:
 
-* seeds are chosen farthest-first, starting at the smallest value, ties to the
-  smaller value;
+* seeds are the best possible centres of a summary of at most 1,024 buckets per
+  measure, found by dynamic programming, so an outlier does not take a group of
+  its own unless that lowers the squared error;
 * values are assigned by the midpoints between sorted centres;
 * centres are exact decimal means, so repeated runs give identical centres;
 * an emptied cluster is re-seeded with the value farthest from its centre, so
@@ -40,10 +41,6 @@ class Measure:
     k: int
 
 
-class NoFixedPoint(RuntimeError):
-    """Raised when Lloyd iterations do not settle within the allowed rounds."""
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -70,11 +67,6 @@ def _per_measure(measure_names: list[str], exprs: dict[str, Column]) -> Column:
     return out
 
 
-def _nearest_distance(value: Column, seeds: list[float]) -> Column:
-    dists = [F.abs(value - F.lit(s)) for s in seeds]
-    return dists[0] if len(dists) == 1 else F.least(*dists)
-
-
 def assign(value: str | Column, centres: list[float]) -> Column:
     """Zero-based index of the nearest of the sorted ``centres``, by midpoints (ties go lower)."""
     v = _col(value).cast("double")
@@ -84,27 +76,62 @@ def assign(value: str | Column, centres: list[float]) -> Column:
     return sum((v > F.lit(m)).cast("int") for m in mids)
 
 
-def _seed(values: DataFrame, names: list[str], ks: dict[str, int]) -> dict[str, list[float]]:
+BUCKETS = 1024
+
+
+def _summaries(values: DataFrame, names: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Ascending mean and total weight of each filled bucket, at most BUCKETS + 1 per measure.
+
+    Bucket borders are even on an inverse hyperbolic sine scale around the
+    median: fine where values are dense, wider towards the tails.
+    """
     v = F.col("value").cast("double")
-    first = values.groupBy("measure").agg(F.min(v).alias("lo")).collect()
-    seeds = {r["measure"]: [r["lo"]] for r in first}
-    while True:
-        growing = [n for n in names if n in seeds and len(seeds[n]) < ks[n]]
-        if not growing:
-            return seeds
-        dist = _per_measure(growing, {n: _nearest_distance(v, seeds[n]) for n in growing})
-        far = (
-            values.where(F.col("measure").isin(growing))
-            .withColumn("dist", dist)
-            .groupBy("measure")
-            .agg(F.max_by(v, F.struct(F.col("dist"), -v)).alias("far"), F.max("dist").alias("gap"))
-            .collect()
-        )
-        for r in far:
-            if r["gap"] is None or r["gap"] <= 0:
-                ks[r["measure"]] = len(seeds[r["measure"]])
-            else:
-                seeds[r["measure"]].append(r["far"])
+    shape = {
+        r["measure"]: r
+        for r in values.groupBy("measure").agg(
+            F.min(v).alias("lo"), F.max(v).alias("hi"), F.percentile_approx(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias("q")
+        ).collect()
+    }
+    present = [n for n in names if n in shape]
+    if not present:
+        return {}
+    bucket = {}
+    for n in present:
+        lo, hi, (q1, middle, q3) = shape[n]["lo"], shape[n]["hi"], shape[n]["q"]
+        unit = (q3 - q1) or (hi - lo) or 1.0
+        first, last = np.arcsinh((lo - middle) / unit), np.arcsinh((hi - middle) / unit)
+        place = (F.asinh((v - F.lit(middle)) / F.lit(unit)) - F.lit(float(first))) / F.lit(float(last - first) or 1.0)
+        bucket[n] = F.floor(place * BUCKETS).cast("int")
+    rows = (
+        values.groupBy("measure", _per_measure(present, bucket).alias("bucket"))
+        .agg(F.sum(v * F.col("weight")).alias("s"), F.sum("weight").alias("w"))
+        .collect()
+    )
+    out = {}
+    for n in present:
+        pairs = sorted((r["s"] / r["w"], r["w"]) for r in rows if r["measure"] == n)
+        out[n] = np.array([p[0] for p in pairs]), np.array([p[1] for p in pairs], dtype=float)
+    return out
+
+
+def best_centres(values: np.ndarray, weights: np.ndarray, k: int) -> list[float]:
+    """Means of the at most ``k`` runs of the ascending ``values`` with the least squared error."""
+    n, k = len(values), min(k, len(values))
+    shifted = values - np.average(values, weights=weights)
+    w, s, q = (np.concatenate([[0.0], np.cumsum(x)]) for x in (weights, weights * shifted, weights * shifted**2))
+    start, end = np.arange(n)[:, None], np.arange(1, n + 1)[None, :]
+    mass = np.where(end > start, w[end] - w[start], 1.0)
+    error = np.where(end > start, q[end] - q[start] - (s[end] - s[start]) ** 2 / mass, np.inf)  # of the run start..end-1
+    least, cuts = error[0], []
+    for _ in range(k - 1):
+        total = np.concatenate([[np.inf], least[:-1]])[:, None] + error
+        cuts.append(total.argmin(axis=0))
+        least = total.min(axis=0)
+    bounds = [n]
+    for cut in reversed(cuts):
+        bounds.append(int(cut[bounds[-1] - 1]))
+    bounds = [*bounds, 0][::-1]
+    return [float(np.average(values[a:b], weights=weights[a:b])) for a, b in zip(bounds, bounds[1:])]
 
 
 def _lloyd_step(values: DataFrame, centres: dict[str, list[float]], names: list[str]):
@@ -133,116 +160,41 @@ def _farthest_from_centre(values: DataFrame, name: str, centres: list[float], ta
     return None if row is None else row["far"]
 
 
-LOCAL_LIMIT = 200_000
-
-
-def _local_fixed_point(values: np.ndarray, weights: np.ndarray, k: int, max_rounds: int) -> list[float]:
-    """The same seeding, assignment and update rules on an in-memory (value, weight) summary.
-
-    ``values`` are the distinct values in ascending order.
-    """
-    seeds = [float(values[0])]
-    while len(seeds) < k:
-        dist = np.min(np.abs(values[:, None] - np.array(seeds)[None, :]), axis=1)
-        gap = dist.max()
-        if gap <= 0:
-            break
-        seeds.append(float(values[int(np.argmax(dist))]))
-    centres = sorted(seeds)
-    for _ in range(max_rounds):
-        c = np.array(centres)
-        idx = np.searchsorted((c[:-1] + c[1:]) / 2.0, values, side="left")
-        w = np.bincount(idx, weights=weights, minlength=len(c))
-        s = np.bincount(idx, weights=values * weights, minlength=len(c))
-        new = [float(s[i] / w[i]) for i in range(len(c)) if w[i] > 0]
-        for _empty in range(len(c) - len(new)):
-            cur = np.array(sorted(new))
-            own = cur[np.searchsorted((cur[:-1] + cur[1:]) / 2.0, values, side="left")]
-            dist = np.where(np.isin(values, cur), -1.0, np.abs(values - own))
-            if dist.max() < 0:
-                break
-            new.append(float(values[int(np.argmax(dist))]))
-        new = sorted(new)
-        if new == centres:
-            return centres
-        centres = new
-    raise NoFixedPoint(f"k-means did not settle within {max_rounds} rounds")
-
-
-def fit_centres(
-    df: DataFrame, measures: list[Measure], max_rounds: int = 500, local_limit: int = LOCAL_LIMIT
-) -> dict[str, list[float]]:
+def fit_centres(df: DataFrame, measures: list[Measure]) -> dict[str, list[float]]:
     """Sorted cluster centres of each measure at a k-means fixed point.
 
     At most ``k`` centres are returned, fewer only when the measure has fewer
-    distinct values.  A measure without values gets an empty list.
-
-    The distinct-value summary of a measure is counted first.  A summary of
-    at most ``local_limit`` rows (a day count, a line count, a price list)
-    is small by proof and is iterated in memory on the driver; a larger one
-    (revenue over many customers, say) runs each Lloyd round as a Spark
-    aggregation over the cached summary.  Both follow the same rules.
+    distinct values.  A measure without values gets an empty list.  Each round is
+    one aggregation over the distinct values, until no centre moves; it starts
+    from the best centres of a summary of fixed size, so few rounds are needed.
     """
     values = weighted_values(df, measures).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ks = {m.name: m.k for m in measures}
-        names = [m.name for m in measures]
-        sizes = {r["measure"]: r["n"] for r in values.groupBy("measure").agg(F.count(F.lit(1)).alias("n")).collect()}
-        centres: dict[str, list[float]] = {n: [] for n in names}
-        small = [n for n in names if 0 < sizes.get(n, 0) <= local_limit]
-        large = [n for n in names if sizes.get(n, 0) > local_limit]
-        if small:
-            rows = values.where(F.col("measure").isin(small)).select(
-                "measure", F.col("value").cast("double").alias("v"), "weight"
-            ).collect()
-            for n in small:
-                pairs = sorted((r["v"], r["weight"]) for r in rows if r["measure"] == n)
-                v = np.array([p[0] for p in pairs], dtype=float)
-                w = np.array([p[1] for p in pairs], dtype=float)
-                centres[n] = _local_fixed_point(v, w, ks[n], max_rounds)
-        if large:
-            centres.update(_distributed_fixed_point(values, large, ks, max_rounds))
+        summaries = _summaries(values, [m.name for m in measures])
+        centres: dict[str, list[float]] = {m.name: [] for m in measures}
+        for m in measures:
+            if m.name in summaries:
+                found = best_centres(*summaries[m.name], m.k)
+                while len(found) < m.k and (far := _farthest_from_centre(values, m.name, found, found)) is not None:
+                    found = sorted([*found, far])
+                centres[m.name] = found
+        active = [n for n in centres if centres[n]]
+        while active:
+            stats = _lloyd_step(values, centres, active)
+            moved = []
+            for n in active:
+                new = sorted(float(s / w) for s, w in stats[n].values())
+                while len(new) < len(centres[n]) and (far := _farthest_from_centre(values, n, new, new)) is not None:
+                    new = sorted([*new, far])
+                if new != centres[n]:
+                    moved.append(n)
+                centres[n] = new
+            active = moved
         return centres
     finally:
         values.unpersist()
 
 
-def _distributed_fixed_point(
-    values: DataFrame, names: list[str], ks: dict[str, int], max_rounds: int
-) -> dict[str, list[float]]:
-    centres = {n: sorted(s) for n, s in _seed(values, names, dict(ks)).items()}
-    for n in names:
-        centres.setdefault(n, [])
-    active = [n for n in names if centres[n]]
-    for _ in range(max_rounds):
-        if not active:
-            break
-        stats = _lloyd_step(values, centres, active)
-        still = []
-        for n in active:
-            old = centres[n]
-            new = []
-            empty = []
-            for i in range(len(old)):
-                if i in stats[n]:
-                    s, w = stats[n][i]
-                    new.append(float(s / w))
-                else:
-                    empty.append(i)
-            for _i in empty:
-                far = _farthest_from_centre(values, n, sorted(new) if new else old, new)
-                if far is not None:
-                    new.append(far)
-            new = sorted(new)
-            if new != old:
-                still.append(n)
-            centres[n] = new
-        active = still
-    if active:
-        raise NoFixedPoint(f"k-means did not settle for {active} within {max_rounds} rounds")
-    return {n: centres[n] for n in names}
-
-
 def cluster_index(value: str | Column, centres: list[float], descending: bool = False) -> Column:
     """Cluster number of ``value``: 0 for the lowest centre, or for the highest when ``descending``."""
     if not centres:
@@ -261,19 +213,18 @@ def cluster_centre(value: str | Column, centres: list[float]) -> Column:
 
 
 def add_clusters(
-    df: DataFrame, specs: list[tuple[str, int, bool]], suffix: str = "_cluster", max_rounds: int = 500,
-    local_limit: int = LOCAL_LIMIT,
+    df: DataFrame, specs: list[tuple[str, int, bool]], suffix: str = "_cluster"
 ) -> DataFrame:
     """Adds ``<column><suffix>`` for each ``(column, k, descending)``: ordered 1-D k-means groups."""
-    centres = fit_centres(df, [Measure(c, c, k) for c, k, _ in specs], max_rounds, local_limit)
+    centres = fit_centres(df, [Measure(c, c, k) for c, k, _ in specs])
     return df.withColumns(
         {f"{c}{suffix}": cluster_index(c, centres[c], desc) for c, _, desc in specs}
     )
 
 
-def within_cluster_sse(df: DataFrame, column: str, ks: list[int], max_rounds: int = 500) -> DataFrame:
+def within_cluster_sse(df: DataFrame, column: str, ks: list[int]) -> DataFrame:
     """``(k, groups, sse)``: squared error around group means for each k, all k fitted together."""
-    centres = fit_centres(df, [Measure(f"k{k}", column, k) for k in ks], max_rounds)
+    centres = fit_centres(df, [Measure(f"k{k}", column, k) for k in ks])
     fitted = [k for k in ks if centres[f"k{k}"]]
     if not fitted:
         return df.sparkSession.createDataFrame([], "k int, groups int, sse double")
