@@ -28,8 +28,8 @@ def line_revenue(quantity: str | Column = "quantity", price: str | Column = "uni
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end`` (23 hours gives 0, 25 hours gives 1)."""
-    return F.timestamp_diff("DAY", col_(start), col_(end)).cast("int")
+    """Whole 24-hour periods from ``start`` to ``end`` (23 hours gives 0, 25 hours gives 1), in any session zone."""
+    return F.extract(F.lit("DAY"), col_(end) - col_(start)).cast("int")
 
 
 def calendar_days(start: str | Column, end: str | Column) -> Column:
@@ -69,7 +69,8 @@ def wilson_bounds(successes: str | Column, n: str | Column, z: float = 1.959964)
     denom = F.lit(1.0) + z2 / nn
     centre = (p + z2 / (F.lit(2.0) * nn)) / denom
     half = F.lit(z) * F.sqrt(p * (F.lit(1.0) - p) / nn + z2 / (F.lit(4.0) * nn * nn)) / denom
-    return centre - half, centre + half
+    # Rounding must not push a bound past the rate or out of [0, 1].
+    return F.greatest(F.lit(0.0), F.least(centre - half, p)), F.least(F.lit(1.0), F.greatest(centre + half, p))
 
 
 def pearson(x: str | Column, y: str | Column) -> Column:
