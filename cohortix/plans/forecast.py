@@ -100,18 +100,15 @@ def with_scaling(held_out: DataFrame, keys=KEYS, columns=SCALED) -> DataFrame:
     A series without training rows gets NULL scaling.
     """
     series = Window.partitionBy(*keys)
-    out = held_out
+    bounds = {}
     for c in columns:
         train_v = F.when(~F.col("is_test"), F.col(c).cast("double"))
-        lo = F.min(train_v).over(series)
-        hi = F.max(train_v).over(series)
-        out = out.withColumn(f"min_{c}", lo).withColumn(f"max_{c}", hi)
-        rng = F.col(f"max_{c}") - F.col(f"min_{c}")
-        out = out.withColumn(f"range_{c}", F.when(rng == 0, F.lit(1.0)).otherwise(rng)).drop(f"max_{c}")
-        out = out.withColumn(
-            f"{c}_s", F.lit(2.0) * (F.col(c).cast("double") - F.col(f"min_{c}")) / F.col(f"range_{c}") - F.lit(1.0)
-        )
-    return out
+        bounds |= {f"min_{c}": F.min(train_v).over(series), f"range_{c}": F.max(train_v).over(series) - F.min(train_v).over(series)}
+    found = held_out.withColumns(bounds)
+    found = found.withColumns({f"range_{c}": F.when(F.col(f"range_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"range_{c}")) for c in columns})
+    return found.withColumns({
+        f"{c}_s": F.lit(2.0) * (F.col(c).cast("double") - F.col(f"min_{c}")) / F.col(f"range_{c}") - F.lit(1.0) for c in columns
+    })
 
 
 def minmax_scaled_lags(daily: DataFrame, keys=KEYS) -> DataFrame:
