@@ -8,6 +8,8 @@ session's shared checkpoint directory and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, reports, rfm, sketches
@@ -16,6 +18,8 @@ from cohortix.streaming import upsert
 from cohortix.sources import tables
 from cohortix.sources.storage import new_output_dir
 
+logger = logging.getLogger(__name__)
+
 # ------------------------------------------------------------------ growth
 
 
@@ -102,6 +106,11 @@ def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------- RFM
 
 
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten UK customers with the highest net revenue of each month."""
+    return growth.top_customers(tables.invoice_lines(spark, folder))
+
+
 def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """Recency (days), frequency (lines) and net revenue per customer."""
     return rfm.customer_rfm(tables.invoice_lines(spark, folder))
@@ -217,8 +226,13 @@ def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed subscriber rows with no NULL in any column."""
-    return churn.clean_subscribers(tables.subscribers(spark, folder))
+    """Typed subscriber rows with no NULL in any column; logs and stores how many rows were dropped."""
+    raw = tables.subscribers(spark, folder)
+    report = churn.cleaning_report(raw)
+    row = report.first()
+    logger.info("subscribers: %d rows read, %d kept, %d dropped", row["rows_read"], row["rows_kept"], row["rows_dropped"])
+    report.write.parquet(f"{new_output_dir(spark, 'clean_subscribers')}/report")
+    return churn.clean_subscribers(raw)
 
 
 def profile_subscribers(spark: SparkSession, folder: str) -> DataFrame:

@@ -251,6 +251,31 @@ def _indexed_customer_months(months: DataFrame) -> DataFrame:
     return active.join(F.broadcast(months), "year_month")
 
 
+def top_customers(lines: DataFrame, n: int = 10, country: str = UK) -> DataFrame:
+    """The ``n`` customers with the highest net revenue in each month, and their share of it; ties to the smaller id.
+
+    Lines are summed per customer and month before ranking, so a month's window
+    holds one row per customer, and Spark keeps only each task's best ``n``.
+    """
+    spent = lines.where(is_uk_customer_line(country)).groupBy(year_month().alias("year_month"), "customer_id").agg(
+        F.sum(line_revenue()).cast("decimal(38,4)").alias("revenue"))
+    total = spent.groupBy("year_month").agg(F.sum("revenue").alias("total"))
+    best = Window.partitionBy("year_month").orderBy(F.desc("revenue"), "customer_id")
+    ranked = spent.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+    return ranked.join(total, "year_month").select(
+        "year_month", "position", "customer_id", "revenue", safe_ratio("revenue", "total").alias("revenue_share"))
+
+
+TOP_CUSTOMERS_SQL = """
+WITH spent AS (
+  SELECT CAST(100 * year(invoice_ts) + month(invoice_ts) AS INT) AS year_month, customer_id, SUM(quantity * unit_price) AS revenue
+  FROM invoice_lines WHERE country = 'United Kingdom' AND customer_id IS NOT NULL GROUP BY ALL)
+SELECT year_month, CAST(row_number() OVER (PARTITION BY year_month ORDER BY revenue DESC, customer_id) AS INT) AS position,
+       customer_id, revenue, CAST(revenue AS DOUBLE) / NULLIF(CAST(SUM(revenue) OVER (PARTITION BY year_month) AS DOUBLE), 0) AS revenue_share
+FROM spent QUALIFY position <= 10
+"""
+
+
 def monthly_retention(lines: DataFrame, skip_months: int = 2, country: str = UK) -> DataFrame:
     """Share of each month's active customers also active in the previous month with data.
 
@@ -407,7 +432,7 @@ def report_from(totals: DataFrame, months: DataFrame) -> DataFrame:
             "active_customers",
             "new_customers",
             safe_ratio("new_customers", F.col("active_customers") - F.col("new_customers")).alias("new_ratio"),
-            F.when(F.col("month_index") > 1, F.col("retained_customers")).alias("retained_customers"),
+            "retained_customers",
             F.when(F.col("month_index") > 2, safe_ratio("retained_customers", "active_customers")).alias(
                 "retention_rate"
             ),
@@ -631,7 +656,7 @@ SELECT t.year_month, t.revenue,
        c.active_customers, c.new_customers,
        CASE WHEN c.new_customers > 0 AND c.active_customers > c.new_customers
             THEN CAST(c.new_customers AS DOUBLE) / (c.active_customers - c.new_customers) END AS new_ratio,
-       CASE WHEN c.idx > 1 THEN c.retained_customers END AS retained_customers,
+       c.retained_customers,
        CASE WHEN c.idx > 2 THEN CAST(c.retained_customers AS DOUBLE) / c.active_customers END AS retention_rate
 FROM t LEFT JOIN c USING (year_month)
 """

@@ -13,6 +13,7 @@ from cohortix.plans import growth
 from cohortix.sources.tables import INVOICE_LINES_SCHEMA
 
 CASES = [
+    (jobs.top_customers, growth.TOP_CUSTOMERS_SQL),
     (jobs.monthly_revenue, growth.MONTHLY_REVENUE_SQL),
     (jobs.revenue_growth, growth.REVENUE_GROWTH_SQL),
     (jobs.monthly_units, growth.MONTHLY_UNITS_SQL),
