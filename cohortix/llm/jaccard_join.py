@@ -9,7 +9,8 @@ picks its own ``m``: the frequencies in its prefix bound how many others can sha
 Only components are wanted, so most pairs inside a large group of near copies
 need no look.  First every node is compared with one leader per prefix shingle,
 the node that has it earliest and so has fewest oddities of its own.  After that
-only pairs that no chain of links joins yet are counted and verified.
+every pair that no chain of links joins yet is counted, and verified if it shares
+enough.
 """
 
 from __future__ import annotations
@@ -139,8 +140,8 @@ def _shingle_set(text: str, size: int) -> frozenset:
     return frozenset(zip(*[words[i:] for i in range(size)])) if len(words) >= size else frozenset([tuple(words)])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose texts are as similar as asked."""
+def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts in ``docs`` are as similar as asked."""
 
     @F.pandas_udf("boolean")
     def verify(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -150,8 +151,26 @@ def _similar(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
             return 100 * shared >= percent * (len(x) + len(y) - shared)
         return pd.Series([linked(a, b) for a, b in zip(left, right)], dtype=bool)
 
+    pairs = materialize(pairs)
+    texts = only_ids(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
     with_a = pairs.join(texts.toDF("a", "text_a"), "a")
-    return with_a.join(texts.toDF("b", "text_b"), "b").where(verify("text_a", "text_b")).select("a", "b")
+    return materialize(with_a.join(texts.toDF("b", "text_b"), "b").where(verify("text_a", "text_b")).select("a", "b"))
+
+
+def _candidates(joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share enough of their prefixes, from rows with the entries ``x`` and ``y`` of a shared shingle.
+
+    The place of the first shared shingle bounds how many the two can share at all.
+    """
+    overlap = F.ceil(F.lit(percent) * (F.col("nx") + F.col("ny")) / (100 + percent))  # fewest shared shingles
+    return (
+        joined.where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        .agg(F.count("*").alias("hits"), F.min("x.place").alias("px"), F.min("y.place").alias("py"), F.first("x.n").alias("nx"),
+             F.first("y.n").alias("ny"), F.first(F.least("x.matches", "y.matches")).alias("asked"))
+        .where((F.col("hits") >= F.col("asked")) & (F.col("nx") - F.col("px") >= overlap) & (F.col("ny") - F.col("py") >= overlap))
+        .select("a", "b")
+    )
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -173,31 +192,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     repeated = materialize(entries.groupBy("shingle").count().where("count > 1").select("shingle"))
     held = materialize(only_ids(entries, repeated, "shingle"))
 
-    leaders = held.groupBy("shingle").agg(F.min(F.struct("place", "node", "n")).alias("leader"))
-    shared = held.join(leaders, "shingle")
-    close = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))  # sizes that allow the similarity
-    texts = materialize(only_ids(docs.toDF("id", "text"), held.select(F.col("node").alias("id")).distinct()))
+    docs = docs.toDF("id", "text")
 
-    to_leader = shared.where((F.col("node") != F.col("leader.node")) & close(F.col("n"), F.col("leader.n"))).select(
-        F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-    links = materialize(_similar(to_leader, texts, size, percent))
+    entry = F.struct("place", "node", "n", "matches")
+    leaders = held.groupBy("shingle").agg(F.min(entry).alias("y"))
+    to_leader = held.select("shingle", entry.alias("x")).join(leaders, "shingle").where(F.col("x.node") != F.col("y.node"))
+    links = _similar(_candidates(to_leader, percent), docs, size, percent)
     joined = connected_components(links)
 
     placed = held.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_entries = materialize(placed.join(split.select("shingle"), "shingle"))
     x, y = open_entries.alias("x"), open_entries.alias("y")
-    overlap = F.ceil(F.lit(percent) * (F.col("nx") + F.col("ny")) / (100 + percent))  # fewest shared shingles
-    rest = (
-        x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-               & (F.col("x.component") != F.col("y.component")) & close(F.col("x.n"), F.col("y.n")))
-        .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .agg(F.count("*").alias("hits"), F.min("x.place").alias("px"), F.min("y.place").alias("py"), F.first("x.n").alias("nx"),
-             F.first("y.n").alias("ny"), F.first(F.least("x.matches", "y.matches")).alias("asked"))
-        .where((F.col("hits") >= F.col("asked")) & (F.col("nx") - F.col("px") >= overlap) & (F.col("ny") - F.col("py") >= overlap))
-        .select("a", "b")
-    )
-    component = connected_components(links.union(_similar(rest, texts, size, percent)))
+    apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
+                   & (F.col("x.component") != F.col("y.component"))
+                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+    component = connected_components(links.union(_similar(_candidates(apart, percent), docs, size, percent)))
     named = nodes.join(component, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     result = scanned.select("id", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(named, "digest", "left")
     return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
