@@ -21,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortix.llm.components import connected_components
@@ -157,6 +157,18 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
     return materialize(with_a.join(texts.toDF("b", "text_b"), "b").where(verify("text_a", "text_b")).select("a", "b"))
 
 
+def _may_count(x: str, y: str, percent: int) -> Column:
+    """Whether an entry can be one of the first shared shingles of two documents that are similar enough.
+
+    The sizes must allow the similarity, and the places must leave room for the
+    shingles that the two would still have to share after this one.
+    """
+    nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
+    spare = F.least(f"{x}.matches", f"{y}.matches") - 1 - F.ceil(F.lit(percent) * (nx + ny) / (100 + percent))
+    return ((100 * F.least(nx, ny) >= percent * F.greatest(nx, ny))
+            & (F.col(f"{x}.place") <= nx + spare) & (F.col(f"{y}.place") <= ny + spare))
+
+
 def _candidates(joined: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough of their prefixes, from rows with the entries ``x`` and ``y`` of a shared shingle.
 
@@ -164,7 +176,7 @@ def _candidates(joined: DataFrame, percent: int) -> DataFrame:
     """
     overlap = F.ceil(F.lit(percent) * (F.col("nx") + F.col("ny")) / (100 + percent))  # fewest shared shingles
     return (
-        joined.where(100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+        joined.where(_may_count("x", "y", percent))
         .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .agg(F.count("*").alias("hits"), F.min("x.place").alias("px"), F.min("y.place").alias("py"), F.first("x.n").alias("nx"),
              F.first("y.n").alias("ny"), F.first(F.least("x.matches", "y.matches")).alias("asked"))
@@ -205,8 +217,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     open_entries = materialize(placed.join(split.select("shingle"), "shingle"))
     x, y = open_entries.alias("x"), open_entries.alias("y")
     apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
-                   & (F.col("x.component") != F.col("y.component"))
-                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+                   & (F.col("x.component") != F.col("y.component")) & _may_count("x", "y", percent))
     component = connected_components(links.union(_similar(_candidates(apart, percent), docs, size, percent)))
     named = nodes.join(component, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     result = scanned.select("id", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(named, "digest", "left")
