@@ -93,17 +93,32 @@ def fit(sample: np.ndarray, rows: int, count: int) -> tuple[np.ndarray, int]:
     return weights, int(np.searchsorted(found, TARGET_RECALL)) + 1
 
 
-def top_matches(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> pd.DataFrame:
-    """Each query's best ``count`` of ``vectors`` but itself, by exact score and then smaller id."""
+def reachable_scores(queries: np.ndarray, sample: np.ndarray, weights: np.ndarray, probes: int, count: int) -> np.ndarray:
+    """A score that at least ``count`` vectors reach in the parts each query is sent to, going by the sample there."""
+    if len(sample) <= count:
+        return np.full(len(queries), -np.inf)
+    home, found = route(sample, weights, 1)[:, 0], []
+    for at in range(0, len(queries), 256):
+        some = queries[at : at + 256]
+        searched = np.zeros((len(some), weights.shape[1]), bool)
+        np.put_along_axis(searched, route(some, weights, probes), True, axis=1)
+        scores = np.where(searched[:, home], some @ sample.T, -np.inf)
+        found.append(-np.partition(-scores, count, axis=1)[:, count])  # one more than asked: the query may be in the sample
+    return np.concatenate(found)
+
+
+def top_matches(queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
+                count: int) -> pd.DataFrame:
+    """Each query's best ``count`` of ``vectors`` but itself, by exact score and then smaller id; none below ``least``."""
     found = []
     for at in range(0, len(queries), 256):
         scores = queries[at : at + 256] @ vectors.T
         scores[query_ids[at : at + 256, None] == ids] = -np.inf
         keep = min(count, len(ids))
-        limit = -np.partition(-scores, keep - 1, axis=1)[:, keep - 1]
+        limit = np.maximum(-np.partition(-scores, keep - 1, axis=1)[:, keep - 1], least[at : at + 256])
         for i, row in enumerate(scores):
             # rounding depends on a vector's place in the product, so near ties are scored again one by one
-            near = np.flatnonzero((row >= limit[i] - 1e-9 * (1 + abs(limit[i]))) & np.isfinite(row))
+            near = np.flatnonzero((row >= (limit[i] - 1e-9 * (1 + abs(limit[i])) if np.isfinite(limit[i]) else -np.inf)) & np.isfinite(row))
             exact = (vectors[near] * queries[at + i]).sum(axis=1)
             best = np.lexsort((ids[near], -exact))[:count]
             found.append(pd.DataFrame({"query_id": query_ids[at + i], "vec_id": ids[near][best], "score": exact[best]}))
@@ -139,9 +154,14 @@ def nearest_neighbours(table: DataFrame, is_query: str, count: int = 20, id_colu
     def parts_of(vectors: pd.Series) -> pd.Series:
         return pd.Series(list(route(np.stack(vectors.to_list()), weights, probes).astype("int32")))
 
+    @F.pandas_udf("double")
+    def least_of(vectors: pd.Series) -> pd.Series:
+        return pd.Series(reachable_scores(np.stack(vectors.to_list()), sample, weights, probes, count))
+
     routed = materialize(clean.withColumn("parts", parts_of("v")))
     held = routed.select("id", "v", F.col("parts")[0].alias("part"))
-    asked = routed.where("asks").select("id", "v", F.explode("parts").alias("part")).toDF("id", "v", "part")
+    asked = routed.where("asks").select("id", "v", least_of("v").alias("least"), "parts").select(
+        "id", "v", "least", F.explode("parts").alias("part")).toDF("id", "v", "least", "part")
     spark = table.sparkSession
     sizes = [(r["part"], math.ceil(r["held"] / BLOCK_VECTORS), math.ceil(r["asked"] / BLOCK_QUERIES)) for r in
              held.groupBy("part").agg(F.count("*").alias("held")).join(
@@ -156,12 +176,12 @@ def nearest_neighbours(table: DataFrame, is_query: str, count: int = 20, id_colu
 
     keys = ["part", "h", "q"]
     left = held.join(blocks, "part").select("id", "v", "part", block("held_blocks").alias("h"), every("asked_blocks").alias("q"))
-    right = asked.join(blocks, "part").select("id", "v", "part", every("held_blocks").alias("h"), block("asked_blocks").alias("q")).toDF("asked_id", "asked_v", *keys)
+    right = asked.join(blocks, "part").select("id", "v", "least", "part", every("held_blocks").alias("h"), block("asked_blocks").alias("q")).toDF("asked_id", "asked_v", "least", *keys)
 
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if vectors.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return top_matches(np.stack(queries["asked_v"].to_list()), queries["asked_id"].to_numpy(),
+        return top_matches(np.stack(queries["asked_v"].to_list()), queries["asked_id"].to_numpy(), queries["least"].to_numpy(),
                            np.stack(vectors["v"].to_list()), vectors["id"].to_numpy(), count)
 
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
