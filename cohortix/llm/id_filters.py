@@ -15,7 +15,7 @@ FILTER_BITS = 1 << 25
 BYTES_PER_MAP = 4096  # of Spark's bitmap functions
 
 
-def _may_hold(ids: DataFrame, column: str) -> Column:
+def may_hold(ids: DataFrame, column: str) -> Column:
     """True for every id in ``ids``, and for few others."""
     bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)) + 1  # Spark's bitmaps count bits from 1
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
@@ -36,10 +36,10 @@ def _may_hold(ids: DataFrame, column: str) -> Column:
 
 def only_ids(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """The rows whose id is in ``ids``, a table of that one column."""
-    return rows.where(_may_hold(ids, column)).join(ids, column, "left_semi")
+    return rows.where(may_hold(ids, column)).join(ids, column, "left_semi")
 
 
 def without_ids(rows: DataFrame, ids: DataFrame, column: str = "id") -> DataFrame:
     """The rows whose id is not in ``ids``; a null id is in no list."""
-    held = _may_hold(ids, column)
+    held = may_hold(ids, column)
     return rows.where(~held).union(rows.where(held).join(ids, column, "left_anti").select(rows.columns))
