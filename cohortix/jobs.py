@@ -103,6 +103,16 @@ def cohort_revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
     return growth.cohort_revenue_retention(tables.invoice_lines(spark, folder))
 
 
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's first-time UK customers who buy again within 90 days."""
+    return growth.repeat_purchase_rate(tables.invoice_lines(spark, folder))
+
+
+def product_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Units sold and returned per product, and the days until customers return it."""
+    return growth.product_returns(tables.invoice_lines(spark, folder))
+
+
 # --------------------------------------------------------------------- RFM
 
 
@@ -222,6 +232,11 @@ def next_purchase_table(spark: SparkSession, folder: str) -> DataFrame:
     return next_purchase.next_purchase_table(tables.invoice_lines(spark, folder))
 
 
+def next_purchase_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Which customer measures go with buying again soon: correlation with the class and mean in each class."""
+    return next_purchase.next_purchase_drivers(tables.invoice_lines(spark, folder))
+
+
 # -------------------------------------------------------------------- churn
 
 
@@ -275,6 +290,11 @@ def churn_by_tenure_band(spark: SparkSession, folder: str) -> DataFrame:
     return churn.churn_by_tenure_band(churn.clean_subscribers(tables.subscribers(spark, folder)))
 
 
+def subscriber_survival_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each contract type's subscribers expected to stay beyond every month of tenure."""
+    return churn.subscriber_survival_curve(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
 def churn_rule_classification_report(spark: SparkSession, folder: str) -> DataFrame:
     """Report of a stand-in rule that predicts churn for one contract type."""
     return churn.churn_rule_classification_report(churn.clean_subscribers(tables.subscribers(spark, folder)))
@@ -341,6 +361,11 @@ def conversion_rate_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return campaign.conversion_rate_intervals(tables.campaign_recipients(spark, folder))
 
 
+def offer_significance(spark: SparkSession, folder: str) -> DataFrame:
+    """Uplift of each offer over no offer with intervals and p-values, overall and by referral."""
+    return campaign.offer_significance(tables.campaign_recipients(spark, folder))
+
+
 def history_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Spend range, size and conversion rate of each spend cluster."""
     return campaign.history_profile(tables.campaign_recipients(spark, folder))

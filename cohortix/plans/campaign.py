@@ -8,7 +8,9 @@ uplift by the value of one order.  Nothing is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import wilson_bounds
@@ -84,6 +86,38 @@ def conversion_rate_intervals(df: DataFrame, by: str = "channel", z: float = 1.9
     )
 
 
+def offer_significance(df: DataFrame, control: str = CONTROL, z: float = 1.959964) -> DataFrame:
+    """Whether each offer beats no offer, among all recipients and by referral.
+
+    Gives every conversion rate with its Wilson interval, and for offers the
+    uplift over the control with its interval and two-sided p-value.
+    """
+    arms = df.groupBy("is_referral", "offer").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("conversion") > 0).alias("conversions"))
+    segments = F.array(F.lit("all"), F.concat(F.lit("referral="), F.col("is_referral").cast("string")))
+    arms = arms.select(F.explode(segments).alias("segment"), "offer", "n", "conversions").groupBy("segment", "offer").agg(
+        F.sum("n").alias("n"), F.sum("conversions").alias("conversions"))
+
+    def of_control(column: str) -> Column:
+        return F.max(F.when(F.col("offer") == control, F.col(column))).over(Window.partitionBy("segment"))
+
+    is_offer = ~F.col("offer").eqNullSafe(F.lit(control))
+    arms = arms.withColumns({
+        "control_n": F.when(is_offer, of_control("n")), "control_conversions": F.when(is_offer, of_control("conversions"))})
+    rate, control_rate = F.col("conversions") / F.col("n"), F.col("control_conversions") / F.col("control_n")
+    pooled = (F.col("conversions") + F.col("control_conversions")) / (F.col("n") + F.col("control_n"))
+    uplift = rate - control_rate
+    half = z * F.sqrt(rate * (1 - rate) / F.col("n") + control_rate * (1 - control_rate) / F.col("control_n"))
+    score = F.try_divide(uplift, F.sqrt(pooled * (1 - pooled) * (F.lit(1.0) / F.col("n") + F.lit(1.0) / F.col("control_n"))))
+    # Spark has no error function; this runs on one row per segment and offer.
+    two_sided = F.udf(lambda s: None if s is None else math.erfc(abs(s) / math.sqrt(2)), "double")
+    lower, upper = wilson_bounds("conversions", "n", z)
+    return arms.select(
+        "segment", "offer", "n", rate.alias("rate"), lower.alias("rate_lower"), upper.alias("rate_upper"),
+        uplift.alias("uplift"), (uplift - half).alias("uplift_lower"), (uplift + half).alias("uplift_upper"),
+        two_sided(score).alias("p_value"))
+
+
 def conversion_by_prior_use(df: DataFrame) -> DataFrame:
     """Conversion rate by past discount use, past buy-one-get-one use and offer."""
     return df.groupBy("used_discount", "used_bogo", "offer").agg(

@@ -8,7 +8,7 @@ NULL anywhere.  Repeated identical rows stay: each is a scored subscriber row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import pearson, to_decimal, wilson_bounds
@@ -135,6 +135,21 @@ def churn_by_tenure_band(clean: DataFrame, k: int = 3, z: float = 1.959964) -> D
     )
 
 
+def subscriber_survival_curve(clean: DataFrame) -> DataFrame:
+    """Share of each contract type's subscribers expected to stay beyond every month of tenure.
+
+    The Kaplan-Meier estimate: subscribers who have not churned count as staying
+    until their tenure.  The windows run over one row per contract and month.
+    """
+    months = clean.groupBy("contract", "tenure").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.sum("churn").cast("bigint").alias("churned"))
+    contract = Window.partitionBy("contract")
+    at_risk = months.withColumn("at_risk", F.sum("subscribers").over(contract.orderBy(F.desc("tenure"))))
+    stayed = F.lit(1.0) - F.col("churned") / F.col("at_risk")
+    return at_risk.select(
+        "contract", "tenure", "at_risk", "churned", F.product(stayed).over(contract.orderBy("tenure")).alias("survival"))
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
@@ -192,6 +207,15 @@ SELECT churn, COUNT(*) AS count, AVG(CAST(tenure AS DOUBLE)) AS mean, stddev_sam
 FROM clean GROUP BY churn
 """
 
+SUBSCRIBER_SURVIVAL_CURVE_SQL = f"""
+WITH {_CLEAN},
+m AS (SELECT contract, tenure, COUNT(*) AS n, CAST(SUM(churn) AS BIGINT) AS churned FROM clean GROUP BY 1, 2),
+r AS (SELECT a.contract, a.tenure, CAST(SUM(b.n) AS BIGINT) AS at_risk, a.churned
+      FROM m a JOIN m b ON b.contract = a.contract AND b.tenure >= a.tenure GROUP BY ALL)
+SELECT a.contract, a.tenure, a.at_risk, a.churned, product(1 - CAST(b.churned AS DOUBLE) / b.at_risk) AS survival
+FROM r a JOIN r b ON b.contract = a.contract AND b.tenure <= a.tenure GROUP BY ALL
+"""
+
 CHURN_RULE_CLASSIFICATION_REPORT_SQL = f"""
 WITH {_CLEAN},
 s AS (SELECT churn AS y, CASE WHEN contract = 'Month-to-month' THEN 1 ELSE 0 END AS p FROM clean),

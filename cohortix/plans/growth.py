@@ -276,6 +276,67 @@ FROM spent QUALIFY position <= 10
 """
 
 
+def repeat_purchase_rate(lines: DataFrame, days: int = 90, country: str = UK) -> DataFrame:
+    """Share of each month's first-time customers who buy again within ``days`` whole days of their first purchase.
+
+    Lines at the very time of the first purchase belong to it.  ``is_complete``
+    tells whether the lines reach far enough for every customer of the month.
+    Lines are reduced to one row per customer and day before any window.
+    """
+    by_day = lines.where(is_uk_customer_line(country)).groupBy("customer_id", F.to_date("invoice_ts").alias("day")).agg(
+        F.min("invoice_ts").alias("first_ts"), F.max("invoice_ts").alias("last_ts"))
+    customer = Window.partitionBy("customer_id")
+    in_order = customer.orderBy("day")
+    period = F.make_dt_interval(F.lit(days + 1))
+    firsts = by_day.select(
+        "first_ts",
+        F.row_number().over(in_order).alias("position"),
+        ((F.col("last_ts") > F.col("first_ts")) | (F.lead("first_ts").over(in_order) < F.col("first_ts") + period)).alias("again"),
+        F.max("last_ts").over(customer).alias("last_ts"),
+    ).where("position = 1")
+    monthly = firsts.groupBy(year_month("first_ts").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("new_customers"), F.count_if("again").alias("repeat_customers"),
+        F.max("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+    return monthly.select(
+        "year_month", "new_customers", "repeat_customers",
+        safe_ratio("repeat_customers", "new_customers").alias("repeat_rate"),
+        (F.max("last_ts").over(Window.partitionBy()) >= F.col("first_ts") + period).alias("is_complete"))
+
+
+def product_returns(lines: DataFrame) -> DataFrame:
+    """Units sold and returned per product, and how long after buying it customers return it.
+
+    A return is matched with the customer's latest earlier sale of the product.
+    Lines are first summed per product, customer and time; anonymous lines, which
+    match nothing, become one row per product.
+    """
+    cancelled, units = F.col("invoice_no").startswith("C"), F.col("quantity").cast("bigint")
+    sold = F.when(~cancelled & (units > 0), units)
+    returned = F.when(cancelled & (units < 0), -units)
+    known_ts = F.when(F.col("customer_id").isNotNull(), F.col("invoice_ts"))
+    moves = lines.groupBy("stock_code", "customer_id", known_ts.alias("ts")).agg(
+        F.sum(sold).alias("sold"), F.sum(returned).alias("returned"), F.count(returned).alias("returns"))
+    earlier = Window.partitionBy("stock_code", "customer_id").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    bought = F.last(F.when(F.col("sold").isNotNull(), F.col("ts")), ignorenulls=True).over(earlier)
+    seconds = (F.col("ts") - F.col("bought_ts")).cast("interval second").cast("decimal(20,6)").cast("double")
+    per_product = (
+        moves.where("sold IS NOT NULL OR returned IS NOT NULL")
+        .withColumn("bought_ts", bought)
+        .groupBy("stock_code")
+        .agg(
+            F.coalesce(F.sum("sold"), F.lit(0)).alias("sold_units"),
+            F.coalesce(F.sum("returned"), F.lit(0)).alias("returned_units"),
+            F.sum(F.when(F.col("bought_ts").isNotNull(), F.col("returns")).otherwise(0)).alias("matched_returns"),
+            F.sum("returns").alias("returns"),
+            F.sum(F.col("returns") * seconds / 86400).alias("days"),
+        )
+    )
+    return per_product.select(
+        "stock_code", "sold_units", "returned_units", safe_ratio("returned_units", "sold_units").alias("return_rate"),
+        "matched_returns", (F.col("returns") - F.col("matched_returns")).alias("unmatched_returns"),
+        safe_ratio("days", "matched_returns").alias("mean_days_to_return"))
+
+
 def monthly_retention(lines: DataFrame, skip_months: int = 2, country: str = UK) -> DataFrame:
     """Share of each month's active customers also active in the previous month with data.
 
@@ -661,6 +722,38 @@ SELECT t.year_month, t.revenue,
 FROM t LEFT JOIN c USING (year_month)
 """
 
+REPEAT_PURCHASE_RATE_SQL = f"""
+WITH {_UK_LINES},
+f AS (SELECT customer_id, MIN(invoice_ts) AS first_ts FROM uk GROUP BY 1),
+r AS (SELECT customer_id, first_ts,
+             bool_or(invoice_ts > first_ts AND invoice_ts < first_ts + INTERVAL 91 DAY) AS again
+      FROM uk JOIN f USING (customer_id) GROUP BY 1, 2)
+SELECT CAST(year(first_ts) * 100 + month(first_ts) AS INTEGER) AS year_month, COUNT(*) AS new_customers,
+       COUNT(*) FILTER (WHERE again) AS repeat_customers,
+       CAST(COUNT(*) FILTER (WHERE again) AS DOUBLE) / COUNT(*) AS repeat_rate,
+       (SELECT MAX(invoice_ts) FROM uk) >= MAX(first_ts) + INTERVAL 91 DAY AS is_complete
+FROM r GROUP BY 1
+"""
+
+PRODUCT_RETURNS_SQL = """
+WITH l AS (SELECT *, row_number() OVER () AS line FROM invoice_lines),
+s AS (SELECT * FROM l WHERE NOT starts_with(invoice_no, 'C') AND quantity > 0),
+r AS (SELECT * FROM l WHERE starts_with(invoice_no, 'C') AND quantity < 0),
+m AS (SELECT r.line, r.stock_code, r.quantity, r.invoice_ts, MAX(s.invoice_ts) AS bought_ts
+      FROM r LEFT JOIN s ON s.stock_code = r.stock_code AND s.customer_id = r.customer_id AND s.invoice_ts < r.invoice_ts
+      GROUP BY ALL),
+sold AS (SELECT stock_code, SUM(quantity) AS units FROM s GROUP BY 1),
+back AS (SELECT stock_code, -SUM(quantity) AS units, COUNT(bought_ts) AS matched, COUNT(*) AS lines,
+                AVG(epoch_us(invoice_ts) - epoch_us(bought_ts)) / 86400e6 AS days
+         FROM m GROUP BY 1)
+SELECT stock_code, CAST(COALESCE(sold.units, 0) AS BIGINT) AS sold_units,
+       CAST(COALESCE(back.units, 0) AS BIGINT) AS returned_units,
+       CAST(COALESCE(back.units, 0) AS DOUBLE) / CAST(sold.units AS DOUBLE) AS return_rate,
+       COALESCE(matched, 0) AS matched_returns, COALESCE(lines - matched, 0) AS unmatched_returns,
+       days AS mean_days_to_return
+FROM sold FULL JOIN back USING (stock_code)
+"""
+
 COHORT_REVENUE_RETENTION_SQL = f"""
 WITH {_UK_LINES},
 f AS (SELECT customer_id, MIN(year_month) AS cohort_month FROM uk GROUP BY 1),

@@ -10,15 +10,16 @@ with very many lines costs no more than one with a line every day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortix.functions.expressions import UK, calendar_days, elapsed_days, line_revenue
+from cohortix.functions.expressions import UK, calendar_days, elapsed_days, line_revenue, pearson
 from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, period_lines, segment, with_recency
 from cohortix.sources.storage import materialize
 
 START, CUTOFF, END = "2011-03-01", "2011-09-01", "2011-12-01"
 NO_PURCHASE = 999
+MEASURES = ["recency", "frequency", "revenue", "gap_1", "gap_2", "gap_3", "gap_mean", "gap_std"]
 
 
 def days_to_next_purchase(
@@ -138,14 +139,8 @@ def customer_days(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, en
     )
 
 
-def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
-                        cuts=(20, 50), k: int = 4, labels=SEGMENT_LABELS, country: str = UK) -> DataFrame:
-    """Observed RFM with clusters, score and segment, cadence, and the next-purchase label.
-
-    Clusters are fitted over every observed customer; the cadence join then
-    keeps customers with at least four purchase days.
-    """
-    days = customer_days(lines, start, cutoff, end, country)
+def rfm_and_timing(days: DataFrame, cuts: tuple[int, int] = (20, 50)) -> tuple[DataFrame, DataFrame]:
+    """From customer days: RFM values of every observed customer, and cadence with the label of those with four days."""
     observed = days.where(F.col("observed"))
     per = observed.groupBy("customer_id").agg(
         F.max("last_ts").alias("last_ts"),
@@ -153,7 +148,6 @@ def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTO
         F.sum("revenue").cast(REVENUE).alias("revenue"),
     )
     rfm = with_recency(per).select("customer_id", "recency", "frequency", "revenue")
-    scored = add_rfm_scores(rfm, k).withColumn("segment", segment("score", (2, 4), labels))
     cadence = cadence_of(observed.select("customer_id", "purchase_day"), 4)
     edges = days.groupBy("customer_id").agg(
         F.max(F.when(F.col("observed"), F.col("last_ts"))).alias("last_ts"),
@@ -163,13 +157,39 @@ def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTO
         "customer_id",
         F.coalesce(elapsed_days("last_ts", "next_ts"), F.lit(NO_PURCHASE)).cast("int").alias("days_to_next"),
     ).withColumn("next_class", next_class("days_to_next", cuts))
-    return scored.join(cadence, "customer_id").join(label, "customer_id").select(
+    return rfm, cadence.join(label, "customer_id")
+
+
+def next_purchase_table(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
+                        cuts=(20, 50), k: int = 4, labels=SEGMENT_LABELS, country: str = UK) -> DataFrame:
+    """Observed RFM with clusters, score and segment, cadence, and the next-purchase label.
+
+    Clusters are fitted over every observed customer; the cadence join then
+    keeps customers with at least four purchase days.
+    """
+    rfm, timing = rfm_and_timing(customer_days(lines, start, cutoff, end, country), cuts)
+    scored = add_rfm_scores(rfm, k).withColumn("segment", segment("score", (2, 4), labels))
+    return scored.join(timing, "customer_id").select(
         "customer_id", "recency", "frequency", "revenue",
         "recency_cluster", "frequency_cluster", "revenue_cluster", "score", "segment",
         "gap_1", "gap_2", "gap_3", "gap_mean", "gap_std", "days_to_next", "next_class",
     )
 
 
+def next_purchase_drivers(lines: DataFrame, start: str = START, cutoff: str = CUTOFF, end: str = END,
+                          cuts=(20, 50), country: str = UK) -> DataFrame:
+    """Correlation of each customer measure with the next-purchase class, and its mean in each class."""
+    rfm, timing = rfm_and_timing(customer_days(lines, start, cutoff, end, country), cuts)
+    label = F.col("next_class").cast("double")
+
+    def driver(measure: str) -> Column:
+        value = F.col(measure).cast("double")
+        means = [F.avg(F.when(label == c, value)).alias(f"mean_class{c}") for c in (0, 1, 2)]
+        return F.struct(F.lit(measure).alias("measure"), pearson(value, label).alias("r"), *means)
+
+    return rfm.join(timing, "customer_id").agg(F.array(*[driver(m) for m in MEASURES]).alias("drivers")).select(F.inline("drivers"))
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 
@@ -246,3 +266,12 @@ lab AS ({NEXT_PURCHASE_CLASS_SQL})
 SELECT customer_id, recency, frequency, revenue, gap_1, gap_2, gap_3, gap_mean, gap_std, days_to_next, next_class
 FROM r JOIN cad USING (customer_id) JOIN lab USING (customer_id)
 """
+
+NEXT_PURCHASE_DRIVERS_SQL = f"""
+WITH f AS ({NEXT_PURCHASE_FEATURES_SQL}),
+l AS (UNPIVOT (SELECT next_class, CAST(COLUMNS(['{"', '".join(MEASURES)}']) AS DOUBLE) FROM f)
+      ON {", ".join(MEASURES)} INTO NAME measure VALUE value)
+SELECT measure, corr(value, next_class) AS r, AVG(value) FILTER (WHERE next_class = 0) AS mean_class0,
+       AVG(value) FILTER (WHERE next_class = 1) AS mean_class1, AVG(value) FILTER (WHERE next_class = 2) AS mean_class2
+FROM l GROUP BY 1
+"""

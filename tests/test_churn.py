@@ -14,6 +14,7 @@ CASES = [
     (jobs.profile_subscribers, churn.PROFILE_SUBSCRIBERS_SQL),
     (jobs.churn_by_category, churn.CHURN_BY_CATEGORY_SQL),
     (jobs.churn_by_value, churn.CHURN_BY_VALUE_SQL),
+    (jobs.subscriber_survival_curve, churn.SUBSCRIBER_SURVIVAL_CURVE_SQL),
     (jobs.tenure_by_churn_summary, churn.TENURE_BY_CHURN_SUMMARY_SQL),
     (jobs.churn_rule_classification_report, churn.CHURN_RULE_CLASSIFICATION_REPORT_SQL),
 ]

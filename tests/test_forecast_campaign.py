@@ -57,6 +57,26 @@ def test_uplift_hand_worked(spark):
     assert all(r["control_rate"] is None and r["order_uplift"] is None for r in no_control)
 
 
+def test_offer_significance_brute_force(spark, sf001):
+    rows = duck(sf001).execute("SELECT offer, is_referral, conversion > 0 FROM campaign_recipients").fetchall()
+    found = jobs.offer_significance(spark, sf001).collect()
+    assert {r["segment"] for r in found} == {"all", "referral=0", "referral=1"} and len(found) == 9
+    for r in found:
+        group = [x for x in rows if r["segment"] in ("all", f"referral={x[1]}")]
+        own = [won for offer, _, won in group if offer == r["offer"]]
+        base = [won for offer, _, won in group if offer == "No Offer"]
+        n, m, rate, control = len(own), len(base), sum(own) / len(own), sum(base) / len(base)
+        assert r["n"] == n and r["rate"] == pytest.approx(rate) and 0 <= r["rate_lower"] <= rate <= r["rate_upper"] <= 1
+        if r["offer"] == "No Offer":
+            assert r["uplift"] is r["uplift_lower"] is r["uplift_upper"] is r["p_value"] is None
+            continue
+        half = 1.959964 * math.sqrt(rate * (1 - rate) / n + control * (1 - control) / m)
+        pooled = (sum(own) + sum(base)) / (n + m)
+        score = (rate - control) / math.sqrt(pooled * (1 - pooled) * (1 / n + 1 / m))
+        assert (r["uplift_lower"], r["uplift_upper"]) == pytest.approx((rate - control - half, rate - control + half))
+        assert r["p_value"] == pytest.approx(math.erfc(abs(score) / math.sqrt(2)))
+
+
 def test_forecast_truncates_toward_zero(spark):
     from pyspark.sql import functions as F
 

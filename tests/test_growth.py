@@ -9,11 +9,14 @@ import pytest
 from conftest import assert_same_rows
 
 from cohortix import jobs
-from cohortix.plans import growth
+from cohortix.plans import growth, next_purchase
 from cohortix.sources.tables import INVOICE_LINES_SCHEMA
 
 CASES = [
     (jobs.top_customers, growth.TOP_CUSTOMERS_SQL),
+    (jobs.repeat_purchase_rate, growth.REPEAT_PURCHASE_RATE_SQL),
+    (jobs.product_returns, growth.PRODUCT_RETURNS_SQL),
+    (jobs.next_purchase_drivers, next_purchase.NEXT_PURCHASE_DRIVERS_SQL),
     (jobs.monthly_revenue, growth.MONTHLY_REVENUE_SQL),
     (jobs.revenue_growth, growth.REVENUE_GROWTH_SQL),
     (jobs.monthly_units, growth.MONTHLY_UNITS_SQL),
