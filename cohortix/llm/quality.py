@@ -3,8 +3,9 @@
 Several rough labellers vote on every document.  Expectation-maximisation over
 the counts of their vote patterns estimates how often each is right, and so how
 likely a document of each pattern is bad.  These likelihoods are the labels on
-which a linear scorer over hashed character triples learns, and the scorer rates
-all documents.  One such model finds worthless text, another one abuse.
+which a linear scorer over hashed parts of the text learns, and the scorer rates
+all documents.  One such model finds worthless text by its letter triples, another
+one abuse by how its words begin.
 """
 
 from __future__ import annotations
@@ -74,32 +75,59 @@ def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int =
     return bad
 
 
-def features(text: str, votes: list[bool]) -> np.ndarray:
-    """Shares of the hashed byte triples of a whole text; the last buckets hold the votes on its statistics."""
+def letter_triples(text: str) -> np.ndarray:
+    """Buckets of all byte triples of a text."""
     raw = np.frombuffer(f"  {text} ".encode(), np.uint8).astype(np.uint32)
-    hashed = ((raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(20)
-    out = np.sqrt(np.bincount(hashed, minlength=BUCKETS) / len(hashed))
+    return ((raw[:-2] << 16 | raw[1:-1] << 8 | raw[2:]) * np.uint32(0x9E3779B1)) >> np.uint32(20)
+
+
+def word_starts(text: str) -> np.ndarray:
+    """Buckets of the first five bytes of all longer words, so that forms of one word count together."""
+    raw = np.frombuffer(f" {text.lower()}     ".encode(), np.uint8)
+    inside = (raw >= 128) | (raw >= 97) & (raw <= 122)
+    first = np.flatnonzero(inside[1:-5] & ~inside[:-6]) + 1
+    letters = first[:, None] + np.arange(5)
+    start = raw[letters[inside[letters].all(axis=1)]].astype(np.uint64) @ (np.uint64(1) << np.arange(0, 40, 8, dtype=np.uint64))
+    return (start * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(52)
+
+
+def features(hashed: np.ndarray, votes: list[bool]) -> np.ndarray:
+    """Shares of the buckets in a whole text; the last buckets hold the votes on it."""
+    out = np.sqrt(np.bincount(hashed.astype(np.int64), minlength=BUCKETS) / max(len(hashed), 1))
     out[-len(votes) :] = votes
     return out
 
 
-def train_scorer(x: np.ndarray, wanted: np.ndarray, steps: int = 200) -> np.ndarray:
-    """Logistic regression on soft labels; the last weight is the constant."""
+def train_scorer(x: np.ndarray, wanted: np.ndarray, steps: int = 500) -> np.ndarray:
+    """Logistic regression on soft labels; the last weight is the constant.
+
+    Columns are centred, in place, so that steps can be as large as their widest
+    direction allows; otherwise rare word parts would hardly be learned.
+    """
+    mean = x.mean(axis=0)
+    x -= mean
+    widest = np.ones(x.shape[1], x.dtype)
+    for _ in range(15):
+        widest = (x @ widest) @ x
+        widest /= np.linalg.norm(widest) + x.dtype.type(1e-9)
+    step = x.dtype.type(4 / (np.mean((x @ widest) ** 2) + 1e-3))
     weights, constant, speed, drift = np.zeros(x.shape[1], x.dtype), 0.0, 0.0, 0.0
     wanted = wanted.astype(x.dtype)
     for _ in range(steps):
         miss = wanted - 1 / (1 + np.exp(-(x @ weights + x.dtype.type(constant))))
-        speed = 0.9 * speed + miss @ x / len(x) - 1e-5 * weights
-        drift = 0.9 * drift + miss.mean()
-        weights += 2.0 * speed
+        speed = 0.97 * speed + miss @ x / len(x) - 1e-6 * weights
+        drift = 0.97 * drift + miss.mean()
+        weights += step * speed
         constant += 2.0 * drift
-    return np.append(weights, constant)
+    return np.append(weights, constant - mean @ weights)
 
 
-def fit(docs: DataFrame, vote: Callable[[str], list[bool]], known: DataFrame | None, id_column: str, text_column: str) -> np.ndarray:
+def fit(docs: DataFrame, vote: Callable[[str], list[bool]], parts: Callable[[str], np.ndarray], known: DataFrame | None, id_column: str, text_column: str) -> np.ndarray:
     """Scorer weights: votes are counted over all documents, the scorer sees SAMPLE_DOCUMENTS of them.
 
     As many again come from ``known`` (``id``, ``bad``), with the labels that are given there.
+    These then show what good documents look like, and a sampled document on which no
+    labeller votes is left out: silence, as in a language they do not know, is no judgement.
     """
 
     @F.pandas_udf("string")
@@ -111,13 +139,15 @@ def fit(docs: DataFrame, vote: Callable[[str], list[bool]], known: DataFrame | N
     patterns = np.array([[c == "1" for c in r["votes"]] for r in counted], dtype=float)
     posterior = dict(zip([r["votes"] for r in counted], estimate_posteriors(patterns, np.array([r["count"] for r in counted], float))))
 
+    labelled = known is not None
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            texts = [t or "" for t in part.column(0).to_pylist()]
-            votes = [vote(t) for t in texts]
-            bad = [posterior["".join("01"[x] for x in v)] if b is None else b for v, b in zip(votes, part.column(1).to_pylist())]
+            rows = [(t or "", vote(t or ""), b) for t, b in zip(part.column(0).to_pylist(), part.column(1).to_pylist())]
+            rows = [(t, v, b) for t, v, b in rows if b is not None or any(v) or not labelled]
+            bad = [posterior["".join("01"[x] for x in v)] if b is None else b for _, v, b in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([features(t, v).astype(np.float32).tobytes() for t, v in zip(texts, votes)], pa.binary()),
+                [pa.array([features(parts(t), v).astype(np.float32).tobytes() for t, v, _ in rows], pa.binary()),
                  pa.array(bad, pa.float64())], names=["x", "bad"])
 
     def drawn(ids: DataFrame) -> DataFrame:
@@ -144,18 +174,18 @@ def rate_documents(docs: DataFrame, labels: DataFrame | None = None, id_column:
     def known(bad: str) -> DataFrame | None:
         return labels and labels.select(F.col(id_column).alias("id"), F.expr(bad).cast("double").alias("bad")).dropna()
 
-    worthless = fit(docs, worthless_votes, known("1 - quality"), id_column, text_column)
-    abusive = fit(docs, abuse_votes, known("toxic"), id_column, text_column)
+    worthless = fit(docs, worthless_votes, letter_triples, known("1 - quality"), id_column, text_column)
+    abusive = fit(docs, abuse_votes, word_starts, known("toxic"), id_column, text_column)
 
     @F.pandas_udf("quality double, toxicity double")
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        def chance(text: str, weights: np.ndarray, vote: Callable[[str], list[bool]]) -> float:
-            return 1 / (1 + np.exp(-(features(text, vote(text)) @ weights[:-1] + weights[-1])))
+        def chance(hashed: np.ndarray, votes: list[bool], weights: np.ndarray) -> float:
+            return 1 / (1 + np.exp(-(features(hashed, votes) @ weights[:-1] + weights[-1])))
 
         for part in texts:
             part = part.fillna("")
-            yield pd.DataFrame({"quality": [1 - chance(t, worthless, worthless_votes) for t in part],
-                                "toxicity": [chance(t, abusive, abuse_votes) for t in part]})
+            yield pd.DataFrame({"quality": [1 - chance(letter_triples(t), worthless_votes(t), worthless) for t in part],
+                                "toxicity": [chance(word_starts(t), abuse_votes(t), abusive) for t in part]})
 
     rated = docs.select(F.col(id_column), rate(F.col(text_column)).alias("rated")).select(id_column, "rated.*")
     return rated.withColumn("keep", (F.col("quality") >= 0.5) & (F.col("toxicity") < 0.5))
