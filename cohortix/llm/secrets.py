@@ -3,8 +3,8 @@
 Three patterns catch assignments such as ``api_key = ...``, cloud access keys
 and long hexadecimal strings.  Everything else is found by token efficiency: a
 byte-pair vocabulary built on ordinary text needs many tokens for random
-strings, so few characters per token give them away.  Digests, UUIDs, plain
-words and numbers are excluded first, since they are long but not secret.
+strings, so few characters per token give them away.  Digests, UUIDs and
+numbers are excluded first, since they are long but not secret.
 """
 
 from __future__ import annotations
@@ -30,11 +30,11 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED, MIN_ACCESS_KEY = 12, 18
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Long strings that identify rather than protect: digests by their usual lengths, UUIDs, words, paths and numbers.
+#: Long strings that identify rather than protect: digests by their usual lengths, UUIDs and numbers.
 IDENTIFIER = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|[A-Za-z]+(?:[/_=-]+[A-Za-z]*)*|[0-9/_=+-]+")
+    r"|[0-9/_=+-]+")
 KINDS = ("assign", "access", "hex", "random")
 #: The split pattern that belongs to the byte-pair rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
