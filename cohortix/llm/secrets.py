@@ -13,10 +13,8 @@ import base64
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import pandas as pd
 import tiktoken
@@ -55,23 +53,24 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs})
 
 
-def sorted_ends(spans: list[tuple[int, int, str]]) -> list[int]:
-    """Ends of the spans, in the order of their starts."""
-    return [end for _, end, _ in sorted(spans)]
+def blank_out(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with blanks in place of the spans, so that all positions stay."""
+    out, done = [], 0
+    for start, end, _ in sorted(spans):
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join([*out, text[done:]])
 
 
 def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
-    """(start, end, kind) of every secret, by start and then kind; a random string inside another span is not repeated."""
+    """(start, end, kind) of every secret, by start and then kind; random strings are sought in what the patterns leave."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= MIN_ACCESS_KEY]
     found += [(m.start(), m.end(), "hex") for m in HEXADECIMAL.finditer(text)]
-    starts = sorted(s for s, _, _ in found)
-    reach = list(accumulate(sorted_ends(found), max))
-    for m in CANDIDATE.finditer(text):
-        before = bisect_left(starts, m.end())
-        if IDENTIFIER.fullmatch(m[0]) or before and reach[before - 1] > m.start():
-            continue
-        if len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0])):
+    for m in CANDIDATE.finditer(blank_out(text, found)):
+        if not IDENTIFIER.fullmatch(m[0]) and len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0])):
             found.append((m.start(), m.end(), "random"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
