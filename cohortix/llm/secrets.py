@@ -33,6 +33,9 @@ IDENTIFIER = re.compile(
     r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})"
     r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
     r"|[0-9/_=+-]+")
+#: What may be a word or is a UUID, between separators.
+PART = re.compile(
+    r"(?<![A-Za-z0-9])(?:([0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12})|[A-Za-z]{4,})(?![A-Za-z0-9])")
 KINDS = ("assign", "access", "hex", "random")
 #: The split pattern that belongs to the byte-pair rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -64,14 +67,28 @@ def blank_out(text: str, spans: list[tuple[int, int, str]]) -> str:
     return "".join([*out, text[done:]])
 
 
+def random_spans(run: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int]]:
+    """(start, end) of what is random in a run: all of it, or else the long stretches between its words and UUIDs."""
+
+    def is_hard(part: str) -> bool:
+        return len(part) < max_chars_per_token * len(encoding.encode_ordinary(part))
+
+    if IDENTIFIER.fullmatch(run):
+        return []
+    if is_hard(run):
+        return [(0, len(run))]
+    words = [(m.start(), m.end(), "") for m in PART.finditer(run) if m[1] or not is_hard(m[0])]
+    return [m.span() for m in CANDIDATE.finditer(blank_out(run, words))
+            if not IDENTIFIER.fullmatch(m[0].strip("/_=+-")) and is_hard(m[0])]
+
+
 def find_spans(text: str, encoding: tiktoken.Encoding, max_chars_per_token: float) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then kind; random strings are sought in what the patterns leave."""
     found = [(m.start(), m.end(), "assign") for m in ASSIGNMENT.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     found += [(m.start(), m.end(), "access") for m in ACCESS_KEY.finditer(text) if m.end() - m.start() >= MIN_ACCESS_KEY]
     found += [(m.start(), m.end(), "hex") for m in HEXADECIMAL.finditer(text)]
     for m in CANDIDATE.finditer(blank_out(text, found)):
-        if not IDENTIFIER.fullmatch(m[0]) and len(m[0]) < max_chars_per_token * len(encoding.encode_ordinary(m[0])):
-            found.append((m.start(), m.end(), "random"))
+        found += [(m.start() + a, m.start() + b, "random") for a, b in random_spans(m[0], encoding, max_chars_per_token)]
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
