@@ -176,34 +176,39 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
-             penalty: float = SWITCH_PENALTY, keep: dict[str, Column] | None = None) -> DataFrame:
+             penalty: float = SWITCH_PENALTY, keep: dict[str, Column] | None = None, with_fit: bool = False) -> DataFrame:
     """One row per document with its main language and its spans.
 
     Columns: the id, those of ``keep``, ``lang_pred`` (the language with most
     letters; ``und`` for a text that is null or has no letter, or without any
     learned language), ``score`` (its share of the letters, 0 to 1) and
     ``spans`` (language, start and end of each run of words, in characters).
+    ``with_fit`` adds ``fit``: the share of the letters in words that some learned
+    language makes likelier than letters drawn at random.
     """
     keep = keep or {}
     picked = docs.select(F.col(id_column), *[c.alias(n) for n, c in keep.items()], F.col(text_column).alias("text to read"))
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema[:-1]]
     names = [f.name for f in picked.schema[:-1]]
     languages = [*model.languages, UNDETERMINED]
+    added = ["lang_pred", "score", "spans", *["fit"] * with_fit]
 
     def label(texts: list[str | None]) -> tuple[pa.Array, ...]:
         words = Letters.of(texts)
         rows, n, size = np.repeat(np.arange(len(texts)), np.diff(words.bounds)), len(words.starts), len(model.languages)
-        best, share = np.full(len(texts), size), np.zeros(len(texts))
+        best, share, fit = np.full(len(texts), size), np.zeros(len(texts)), np.zeros(len(texts))
         labels = np.full(n, size)
         if n and size:
             scores = np.stack([np.add.reduceat(shares[words.triples], words.starts) for shares in model.log_shares], axis=1)
             possible = model.written_in[words.scripts]
             scores[~possible & possible.any(axis=1, keepdims=True)] -= 1e6
+            fitting = scores.max(axis=1) > -np.log(TRIPLES) * words.sizes
             labels = best_path(scores, words.bounds, penalty)
             letters = np.bincount(rows * size + labels, words.sizes, len(texts) * size).reshape(-1, size)
             total = letters.sum(axis=1)
             best = np.where(total > 0, letters.argmax(axis=1), size)
             share = letters.max(axis=1) / np.maximum(total, 1)
+            fit = np.bincount(rows, words.sizes * fitting, len(texts)) / np.maximum(total, 1)
         change = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(labels, prepend=-1))
         last = np.append(change[1:], n)[: len(change)] - 1
         name = pa.array(languages)
@@ -211,13 +216,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             [name.take(pa.array(labels[change])), pa.array(words.positions[change], pa.int32()),
              pa.array(words.positions[last] + words.sizes[last], pa.int32())], names=["lang", "start", "end"])
         ends = np.searchsorted(rows[change], np.arange(len(texts) + 1))
-        return name.take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
+        found = name.take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
+        return (*found, pa.array(fit)) if with_fit else found
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             for first, texts in _blocks(part.column(len(names))):
                 kept = [part.column(i).slice(first, len(texts)) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*kept, *label(texts)], names=[*names, "lang_pred", "score", "spans"])
+                yield pa.RecordBatch.from_arrays([*kept, *label(texts)], names=[*names, *added])
 
-    ddl = ", ".join([*fields, "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>"])
+    ddl = ", ".join([*fields, "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>",
+                     *["fit double"] * with_fit])
     return picked.mapInArrow(predict, ddl)
