@@ -94,9 +94,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, A-Z
     read as a-z.  Columns: the id, ``n_words``, ``n_hit`` (words inside any
-    benchmark window), ``items`` (ids of the items found, as sorted strings) and
-    ``contaminated``.  Null and empty texts have no words; other columns are
-    ignored; repeated rows and items count each for themselves; an item without
+    benchmark window), ``longest`` (words of the longest such window), ``items``
+    (ids of the items found, as sorted strings) and ``contaminated``.  Null and
+    empty texts have no words; other columns are ignored; repeated rows and items count each for themselves; an item without
     an id still marks words.
     """
     windows, known, short = _read_benchmark(benchmark, item_column, "text", window_words, gram_words)
@@ -145,7 +145,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_set(F.struct("start", "size"))).alias("spans"),
              F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-        .select("row_id", "items", F.expr("""
+        .select("row_id", "items", F.array_max("spans.size").alias("longest"), F.expr("""
             aggregate(spans, struct(0 AS reached, 0L AS n), (a, s) -> struct(
                 greatest(a.reached, s.start + s.size) AS reached,
                 a.n + greatest(0, s.start + s.size - greatest(a.reached, s.start)) AS n)).n""").alias("n_hit"))
@@ -153,5 +153,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     none = F.array().cast("array<string>")
     return scanned.drop("spots").join(hits, "row_id", "left").select(
         F.col("id").alias(id_column), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("longest", F.lit(0)).alias("longest"),
         F.coalesce(F.sort_array(F.col("items").cast("array<string>")), none).alias("items"),
         F.col("n_hit").isNotNull().alias("contaminated"))
