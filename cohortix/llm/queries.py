@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortix.llm import decontamination, jaccard_join, language, language_model, neighbours, packing, passages, quality, secrets, sharding
+from cohortix.llm import (decontamination, exact_dedup, jaccard_join, language, language_model, lexical_search, neighbours, packing, passages,
+                          phrases, quality, secrets, sharding)
 
 SHARDS = 40
 
@@ -79,3 +80,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of every document under a model of nine tenths of them."""
     return language_model.score_texts(_table(spark, folder, "documents"), "crc32(cast(cast(doc_id AS string) AS binary)) % 10 <> 0")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the copy of its text that stays."""
+    return exact_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
