@@ -221,6 +221,7 @@ def count_phrases(texts: DataFrame, least: int, group_suffixes: int = GROUP_SUFF
 
     phrases = (
         texts.mapInArrow(deal, "grp string, part int, suffixes binary")
+        .repartition(groups, "grp", "part")  # so that a task's share does not grow with the corpus
         .groupBy("grp", "part").applyInArrow(sort, "grp string, words array<long>, n long")
         .groupBy("grp", "words").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     )
