@@ -12,7 +12,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import campaign, churn, forecast, growth, ltv, next_purchase, predictions, reports, rfm, sketches
+from cohortix.plans import (baskets, bridge, campaign, churn, forecast, growth, ltv, margin, next_purchase, predictions, reports, rfm,
+                            sketches)
 from cohortix.sources import ingest, profile
 from cohortix.streaming import upsert
 from cohortix.sources import tables
@@ -411,6 +412,50 @@ def approx_customer_revenue_deciles(spark: SparkSession, folder: str) -> DataFra
     return sketches.approx_customer_revenue_deciles(tables.invoice_lines(spark, folder))
 
 
+def approx_customers_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers over every span of months; the monthly sketches are written and then read alone."""
+    out = write_tables(spark, "approx_customers_by_span", monthly=sketches.monthly_customer_sketches(tables.invoice_lines(spark, folder)))
+    return sketches.approx_customers_by_span(spark.read.parquet(f"{out}/monthly"))
+
+
+# -------------------------------------------- margin, baskets and profiles
+
+
+def gross_margin_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """June to November revenue less cost of goods per customer, each line costed by the latest delivery."""
+    return margin.gross_margin_lifetime_value(tables.invoice_lines(spark, folder), tables.stock_receipts(spark, folder))
+
+
+def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs in at least one percent of baskets, with support, confidence and lift."""
+    return baskets.frequently_bought_together(tables.invoice_lines(spark, folder))
+
+
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in revenue by new, returned, growing, shrinking and lost customers."""
+    return bridge.revenue_bridge(tables.invoice_lines(spark, folder))
+
+
+def value_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of frequency and revenue within each of their clusters."""
+    return rfm.value_cluster_profile(tables.invoice_lines(spark, folder))
+
+
+def recency_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by days since their last purchase, in ten bins."""
+    return rfm.recency_histogram(tables.invoice_lines(spark, folder))
+
+
+def subscriber_band_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Statistics of tenure and charges within each of their bands."""
+    return churn.subscriber_band_profile(churn.clean_subscribers(tables.subscribers(spark, folder)))
+
+
+def next_purchase_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlations between all features of the next-purchase model and its outcome."""
+    return next_purchase.next_purchase_correlations(tables.invoice_lines(spark, folder))
+
+
 # ------------------------------------------------------------------- models
 
 
@@ -455,17 +500,23 @@ def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleans, encodes, fits boosted trees and gives every cleaned row a churn probability."""
+    """Features of the churn model by how much their splits improve its trees."""
     return predictions.churn_model(tables.subscribers(spark, folder)).importance
 
 
+def churn_split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many splits of the churn model use each feature; writes the trees as a table of nodes."""
+    out = write_tables(spark, "churn_split_counts", nodes=predictions.churn_model(tables.subscribers(spark, folder)).nodes)
+    return predictions.split_counts(spark.read.parquet(f"{out}/nodes"))
+
+
 def campaign_response_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Conversion probability of each held-out recipient; the offer is a feature."""
     return predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
 
 
 def campaign_response_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Conversion probability of each held-out recipient; the offer is a feature."""
+    """Real and predicted extra orders of each offer among held-out recipients."""
     scores = predictions.campaign_response_model(tables.campaign_recipients(spark, folder))
     out = write_tables(spark, "campaign_response_prediction", test_scores=scores)
     return predictions.uptake_comparison(spark.read.parquet(f"{out}/test_scores"))
@@ -478,8 +529,14 @@ def uplift_class_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def uplift_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Extra orders of each offer when only the best-scored recipients are targeted; writes every recipient's score."""
+    out = write_tables(spark, "uplift_curve", scores=predictions.cross_fitted_uplift(tables.campaign_recipients(spark, folder)))
+    return campaign.uplift_curve(spark.read.parquet(f"{out}/scores"))
+
+
 def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
-    """Four-class response probabilities and uplift score for every recipient."""
+    """Uplift of each offer among the recipients with the highest and the lowest scores."""
     recipients = tables.campaign_recipients(spark, folder)
     scored = predictions.uplift_model(recipients)
     out = write_tables(spark, "uplift_targeting", before_modelling=campaign.uplift_report(recipients), scores=scored)
@@ -487,8 +544,16 @@ def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
     return campaign.uplift_by_band(banded)
 
 
+def chain_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales of the whole chain with one-step forecasts; writes them and how well the first lag fits."""
+    daily = tables.daily_sales(spark, folder)
+    out = write_tables(spark, "chain_sales_forecast", lag_fit_quality=forecast.lag_fit_quality(daily, ()),
+                       forecast_vs_actual=predictions.chain_forecast(daily))
+    return spark.read.parquet(f"{out}/forecast_vs_actual")
+
+
 def monthly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Adjusted R-squared of ``diff ~ lag_1`` with intercept, per series."""
+    """Monthly sales of every store and item with one-step forecasts; writes them and how well the first lag fits."""
     daily = tables.daily_sales(spark, folder)
     out = write_tables(
         spark, "monthly_sales_forecast",

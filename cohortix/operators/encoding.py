@@ -2,13 +2,16 @@
 
 Vocabularies are fitted with one aggregation and are the only thing that
 reaches the driver; the encoding itself is one ``select`` of ``when``
-expressions, so it stays inside whole-stage code generation.
+expressions, so it stays inside whole-stage code generation.  A column for
+every value suits tables that people read and is limited to a thousand
+values; models take sparse vectors (:func:`feature_vector`), which have no limit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -87,3 +90,28 @@ def auto_encode(df: DataFrame, exclude: tuple[str, ...] = (), max_levels: int =
         else:
             out.extend(indicators(f.name, vocab.levels[f.name]))
     return df.select(*out), vocab
+
+
+def feature_vector(df: DataFrame, numeric: list[str], texts: list[str], out: str = "features") -> tuple[DataFrame, list[str]]:
+    """Adds one sparse vector of numbers and encoded texts, and names its entries.
+
+    A text column with two values becomes the index of the value among the sorted
+    ones, any other an indicator for each value, however many there are.  A missing
+    value has no indicator, and the index 2 in a two-valued column.
+    """
+    encoded, names = df.withColumns({f"_num_{c}": F.col(f"`{c}`").cast("double") for c in numeric}), list(numeric)
+    inputs = [f"_num_{c}" for c in numeric]
+    if texts:
+        indexer = StringIndexer(inputCols=texts, outputCols=[f"_index_{c}" for c in texts], stringOrderType="alphabetAsc",
+                                handleInvalid="keep").fit(df)
+        encoded = indexer.transform(encoded)
+        many = [c for c, values in zip(texts, indexer.labelsArray) if len(values) != 2]
+        if many:
+            # Missing values have the last index, which gets no indicator.
+            encoder = OneHotEncoder(inputCols=[f"_index_{c}" for c in many], outputCols=[f"_values_{c}" for c in many], dropLast=True)
+            encoded = encoder.fit(encoded).transform(encoded)
+        for c, values in zip(texts, indexer.labelsArray):
+            inputs.append(f"_values_{c}" if c in many else f"_index_{c}")
+            names += [f"{c}_{v}" for v in values] if c in many else [c]
+    vector = VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(encoded)
+    return vector.select(*[F.col(f"`{c}`") for c in df.columns], out), names

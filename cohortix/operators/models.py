@@ -26,11 +26,11 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortix.operators.split import stratified_folds
-from cohortix.sources.storage import materialize
+from cohortix.sources.storage import materialize, new_output_dir
 
 FEATURES = "features"
 
@@ -156,6 +156,28 @@ class OneVsRestTrees:
         )
 
 
+def tree_nodes(model: GBTClassificationModel, features: list[str]) -> DataFrame:
+    """The trees of a boosted model as a table with one row per node.
+
+    Rows whose feature value is at most ``threshold`` go to node ``left``, the others to
+    ``right``; leaves have neither.  The model's margin is the sum over trees of
+    ``weight`` times the ``prediction`` of the leaf reached.
+    """
+    spark = SparkSession.active()
+    path = new_output_dir(spark, "tree_model")
+    model.write().save(path)
+    names = spark.createDataFrame(list(enumerate(features)), "index int, feature string")
+    weights = spark.createDataFrame(list(enumerate(map(float, model.treeWeights))), "tree int, weight double")
+    inner = F.col("nodeData.leftChild") >= 0
+    nodes = spark.read.parquet(f"{path}/data").select(
+        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"), F.col("nodeData.split.featureIndex").alias("index"),
+        F.when(inner, F.col("nodeData.split.leftCategoriesOrThreshold")[0]).alias("threshold"),
+        F.when(inner, F.col("nodeData.leftChild")).alias("left"), F.when(inner, F.col("nodeData.rightChild")).alias("right"),
+        F.col("nodeData.prediction").alias("prediction"), F.col("nodeData.rawCount").alias("rows"))
+    return nodes.join(F.broadcast(names), "index", "left").join(F.broadcast(weights), "tree").select(
+        "tree", "weight", "node", "feature", "threshold", "left", "right", "prediction", "rows")
+
+
 def with_validation(train: DataFrame, params: TreeParams, key: str | None) -> DataFrame:
     """Marks a hashed share of training rows for early stopping when ``validation_fraction`` is set."""
     if params.validation_fraction <= 0:

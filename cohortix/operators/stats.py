@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,3 +122,45 @@ def freedman_diaconis_histogram(
         F.col("upper").cast("double"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
+
+
+def equal_width_histogram(df: DataFrame, value: str, bins: int = 10) -> DataFrame:
+    """``bins`` equal bins from the smallest to the largest value; a value on an edge belongs to the upper bin.
+
+    When all values are equal, the range is one unit around them.
+    """
+    v = F.col(value).cast("double")
+    low, high = df.agg(F.min(v), F.max(v)).first()
+    if low is None:
+        return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    place = F.least(F.floor((v - low) * bins / (high - low)) + 1, F.lit(bins)).cast("int")
+    counts = df.where(v.isNotNull()).groupBy(place.alias("bin")).count()
+    edges = [low + i * (high - low) / bins for i in range(bins)] + [high]
+    grid = df.sparkSession.createDataFrame([(i + 1, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double")
+    return grid.join(counts, "bin", "left").select("bin", "lower", "upper", F.coalesce("count", F.lit(0).cast("bigint")).alias("count"))
+
+
+def describe_clusters(df: DataFrame, clusters: dict[str, str], group: str) -> DataFrame:
+    """Statistics of several measures within their own clusters; ``clusters`` maps each measure to its cluster column."""
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(c).alias(group), F.col(m).cast("double").alias("value")) for m, c in clusters.items()])))
+    return describe_by(long, ["measure", group], "value")
+
+
+def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(x, y, r)`` for every ordered pair of many ``columns`` without NULLs, from one pass over their vectors.
+
+    ``r`` is NULL when either column is constant or there are fewer than two rows.
+    """
+    values = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
+    ranges = values.agg(F.count(F.lit(1)), *[F.min(f"`{c}`") < F.max(f"`{c}`") for c in columns]).first()
+    varies = [bool(v) for v in ranges[1:]]
+    if ranges[0] < 2:
+        matrix = np.full((len(columns), len(columns)), np.nan)
+    else:
+        matrix = Correlation.corr(VectorAssembler(inputCols=columns, outputCol="v").transform(values), "v").first()[0].toArray()
+    rows = [(x, y, float(np.clip(matrix[i, j], -1, 1)) if varies[i] and varies[j] else None)
+            for i, x in enumerate(columns) for j, y in enumerate(columns)]
+    return df.sparkSession.createDataFrame(rows, "x string, y string, r double")

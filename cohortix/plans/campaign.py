@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cohortix.functions.expressions import wilson_bounds
 from cohortix.operators import kmeans
 from cohortix.operators.quantiles import exact_quantile_values
+from cohortix.operators.ranking import with_rank
 from cohortix.operators.split import holdout_flag
+from cohortix.sources.storage import materialize
 
 CONTROL = "No Offer"
 ORDER_VALUE = 25.0
@@ -181,6 +183,34 @@ def uplift_by_band(banded: DataFrame, control: str = CONTROL, order_value: float
     )
 
 
+def uplift_curve(scored: DataFrame, control: str = CONTROL) -> DataFrame:
+    """Extra orders of each offer when only the best-scored one to a hundred percent of recipients are targeted.
+
+    ``scored`` has ``row_id``, ``offer``, ``conversion`` and ``uplift_score``; equal scores go by
+    smaller id.  ``random_orders`` is what the same number of recipients would bring if
+    they were drawn at random.
+    """
+    ranked = with_rank(scored, [F.desc("uplift_score"), F.asc("row_id")])
+    total = ranked.count()
+    percent = (F.expr(f"(100 * (rank - 1)) div {max(total, 1)}") + 1).cast("int")
+    counted = ranked.groupBy(percent.alias("percentile"), "offer").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("conversion").alias("bought"))
+    # From here on there are at most a hundred rows per offer.
+    grid = scored.sparkSession.range(1, 101).select(F.col("id").cast("int").alias("percentile"))
+    arms = materialize(counted).select("offer").distinct()
+    best_first = Window.partitionBy("offer").orderBy("percentile")
+    reached = grid.crossJoin(F.broadcast(arms)).join(counted, ["percentile", "offer"], "left").select(
+        "percentile", "offer", F.coalesce(F.sum("n").over(best_first), F.lit(0)).alias("arm_rows"), F.sum("bought").over(best_first).alias("bought"))
+    rate = F.try_divide(F.col("bought").cast("double"), F.col("arm_rows"))
+    is_control, everyone = F.col("offer") == control, Window.partitionBy("percentile")
+    compared = reached.select(
+        "percentile", "offer", "arm_rows", F.coalesce(F.max(F.when(is_control, F.col("arm_rows"))).over(everyone), F.lit(0)).alias("control_rows"),
+        (rate - F.max(F.when(is_control, rate)).over(everyone)).alias("conversion_uplift"))
+    overall = F.max(F.when(F.col("percentile") == 100, F.col("conversion_uplift"))).over(Window.partitionBy("offer"))
+    return compared.where(~is_control).select(
+        "*", (F.col("conversion_uplift") * F.col("arm_rows")).alias("extra_orders"), (F.col("arm_rows") * overall).alias("random_orders"))
+
+
 def uplift_by_score_band(df: DataFrame, upper: float = 0.75, lower: float = 0.5, control: str = CONTROL,
                          order_value: float = ORDER_VALUE) -> DataFrame:
     """Band uplift with past spend standing in for a model's uplift score."""

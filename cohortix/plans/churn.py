@@ -15,7 +15,7 @@ from cohortix.functions.expressions import pearson, to_decimal, wilson_bounds
 from cohortix.operators import kmeans
 from cohortix.operators.encoding import auto_encode, fit_vocabulary, string_columns
 from cohortix.operators.evaluation import classification_report
-from cohortix.operators.stats import describe_by
+from cohortix.operators.stats import describe_by, describe_clusters
 
 CATEGORY_DIMENSIONS = ["gender", "internet_service", "contract", "tech_support", "payment_method"]
 VALUE_DIMENSIONS = ["tenure", "monthly_charges", "total_charges"]
@@ -80,6 +80,11 @@ def subscriber_bands(clean: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
+def subscriber_band_profile(clean: DataFrame, k: int = 3) -> DataFrame:
+    """Statistics of tenure and of both charges within each of their bands, numbered from the lowest."""
+    return describe_clusters(add_bands(clean, k), {c: f"{c}_cluster" for c in VALUE_DIMENSIONS}, "band")
+
+
 def subscriber_encoding(clean: DataFrame) -> DataFrame:
     """Model-ready subscriber rows: binary text as sorted indexes, other text as indicator columns."""
     encoded, _ = auto_encode(clean, exclude=("customer_id",))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import UK, calendar_days, elapsed_days, line_revenue, pearson
+from cohortix.operators.encoding import indicators
+from cohortix.operators.stats import correlation_matrix
 from cohortix.plans.rfm import REVENUE, SEGMENT_LABELS, add_rfm_scores, period_lines, segment, with_recency
 from cohortix.sources.storage import materialize
 
@@ -190,6 +192,12 @@ def next_purchase_drivers(lines: DataFrame, start: str = START, cutoff: str = CU
     return rfm.join(timing, "customer_id").agg(F.array(*[driver(m) for m in MEASURES]).alias("drivers")).select(F.inline("drivers"))
 
 
+def next_purchase_correlations(lines: DataFrame) -> DataFrame:
+    """Correlations between all features of the next-purchase model and its outcome."""
+    table = materialize(next_purchase_table(lines).select("*", *indicators("segment", list(SEGMENT_LABELS))))
+    return correlation_matrix(table, [c for c in table.columns if c not in ("customer_id", "segment")])
+
+
 # ------------------------------------------------------------ DuckDB check SQL
 # Independent DuckDB formulations over the raw table, used by the tests.
 

@@ -13,11 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.linalg import Vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortix.operators import models
-from cohortix.operators.encoding import fit_vocabulary, indicators, sorted_index, string_columns
+from cohortix.operators.encoding import feature_vector, indicators, string_columns
 from cohortix.operators.evaluation import accuracy, classification_report
 from cohortix.operators.models import TreeParams
 from cohortix.operators.split import holdout_flag
@@ -140,24 +140,16 @@ def next_purchase_model(lines: DataFrame, test_fraction: float = 0.2, seed: int
 class ChurnModel(Scored):
     importance: DataFrame
     cleaning: DataFrame
+    nodes: DataFrame
 
 
 def _churn_features(clean: DataFrame) -> tuple[DataFrame, list[str]]:
     """Numbers as they are, 3-group bands of tenure and charges, text columns encoded by value."""
     banded = churn.add_bands(clean, 3).drop("tenure_band")
     texts = string_columns(banded, exclude=("customer_id",))
-    vocab = fit_vocabulary(banded, texts)
-    cols, names = [], []
-    for c in texts:
-        if len(vocab.levels[c]) == 2:
-            cols.append(sorted_index(c, vocab.levels[c]))
-            names.append(c)
-        else:
-            cols.extend(indicators(c, vocab.levels[c]))
-            names.extend(vocab.indicator_names(c))
     numeric = [f.name for f in banded.schema.fields if f.name not in texts and f.name not in ("customer_id", "churn")]
-    encoded = banded.select("customer_id", "churn", *numeric, *cols)
-    return encoded, numeric + names
+    encoded, names = feature_vector(banded, numeric, texts)
+    return encoded.select("customer_id", "churn", models.FEATURES), names
 
 
 def churn_model(raw: DataFrame, test_fraction: float = 0.1, seed: int = 56,
@@ -165,9 +157,7 @@ def churn_model(raw: DataFrame, test_fraction: float = 0.1, seed: int = 56,
     """Cleans, encodes, fits boosted trees and gives every cleaned row a churn probability."""
     clean = churn.clean_subscribers(raw)
     encoded, features = _churn_features(clean)
-    data = materialize(
-        models.assemble(encoded.withColumn("is_test", holdout_flag("customer_id", seed, test_fraction)), features)
-    )
+    data = materialize(encoded.withColumn("is_test", holdout_flag("customer_id", seed, test_fraction)))
     model = models.fit_binary(data.where(~F.col("is_test")), "churn", params, key="customer_id")
     scored = models.binary_probability(model, data, "churn_probability").select(
         "customer_id", "churn", "churn_probability",
@@ -179,7 +169,14 @@ def churn_model(raw: DataFrame, test_fraction: float = 0.1, seed: int = 56,
     importance = raw.sparkSession.createDataFrame(
         [(f, float(v), i + 1) for i, (f, v) in enumerate(ranked)], "feature string, importance double, rank int"
     )
-    return ChurnModel(scored, acc, rep, importance, churn.cleaning_report(raw))
+    return ChurnModel(scored, acc, rep, importance, churn.cleaning_report(raw), models.tree_nodes(model.model, features))
+
+
+def split_counts(nodes: DataFrame) -> DataFrame:
+    """How many nodes of a model's trees split on each feature, most used first."""
+    splits = nodes.where(F.col("left").isNotNull()).groupBy("feature").agg(F.count(F.lit(1)).alias("splits"))
+    # One row per feature of the model.
+    return splits.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("splits"), "feature")))
 
 
 # ------------------------------------------------------------------ campaign
@@ -187,21 +184,15 @@ def churn_model(raw: DataFrame, test_fraction: float = 0.1, seed: int = 56,
 CAMPAIGN_NUMERIC = ["recency", "history", "history_cluster", "used_discount", "used_bogo", "is_referral"]
 
 
-def _campaign_features(df: DataFrame, texts: list[str]) -> tuple[DataFrame, list[str]]:
-    clustered = campaign.with_history_cluster(df, 5)
-    vocab = fit_vocabulary(clustered, texts)
-    inds = [ind for c in texts for ind in indicators(c, vocab.levels[c])]
-    names = [n for c in texts for n in vocab.indicator_names(c)]
-    return clustered.select("*", *inds), CAMPAIGN_NUMERIC + names
+def _campaign_features(df: DataFrame, texts: list[str]) -> DataFrame:
+    return feature_vector(campaign.with_history_cluster(df, 5), CAMPAIGN_NUMERIC, texts)[0]
 
 
 def campaign_response_model(df: DataFrame, test_fraction: float = 0.3, seed: int = 356,
                             params: TreeParams = models.MLLIB_DEFAULTS) -> DataFrame:
     """Conversion probability of each held-out recipient; the offer is a feature."""
-    feats, names = _campaign_features(df, ["zip_code", "channel", "offer"])
-    data = materialize(
-        models.assemble(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)), names)
-    )
+    feats = _campaign_features(df, ["zip_code", "channel", "offer"])
+    data = materialize(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)))
     model = models.fit_binary(data.where(~F.col("is_test")), "conversion", params, key="row_id")
     return models.binary_probability(model, data.where(F.col("is_test")), "probability").select(
         "row_id", "offer", "conversion", "probability"
@@ -255,10 +246,8 @@ def uplift_model(df: DataFrame, test_fraction: float = 0.2, seed: int = 56,
     effect size.
     """
     classed = campaign.response_classes(df)
-    feats, names = _campaign_features(classed, ["zip_code", "channel"])
-    data = materialize(
-        models.assemble(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)), names)
-    )
+    feats = _campaign_features(classed, ["zip_code", "channel"])
+    data = materialize(feats.withColumn("is_test", holdout_flag("row_id", seed, test_fraction)))
     ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "target_class", [0, 1, 2, 3], params, key="row_id")
     scored = ovr.probabilities(data, "p")
     return scored.select(
@@ -267,10 +256,17 @@ def uplift_model(df: DataFrame, test_fraction: float = 0.2, seed: int = 56,
     )
 
 
-def uplift_targeting(df: DataFrame, upper: float = 0.75, lower: float = 0.5) -> DataFrame:
-    """Offer uplift among the highest and lowest uplift-score bands."""
-    scored = uplift_model(df)
-    return campaign.uplift_by_band(campaign.score_bands(scored, "uplift_score", upper, lower))
+def cross_fitted_uplift(df: DataFrame, seed: int = 56, params: TreeParams = models.MLLIB_DEFAULTS) -> DataFrame:
+    """Uplift score of every recipient from a model that was trained on the other half of them."""
+    feats = _campaign_features(campaign.response_classes(df), ["zip_code", "channel"])
+    data = materialize(feats.withColumn("half", holdout_flag("row_id", seed, 0.5)))
+
+    def scores(half: Column) -> DataFrame:
+        model = models.fit_one_vs_rest(data.where(~half), "target_class", [0, 1, 2, 3], params, key="row_id")
+        return model.probabilities(data.where(half), "p").select(
+            "row_id", "offer", "conversion", (F.col("p0") + F.col("p3") - F.col("p2") - F.col("p1")).alias("uplift_score"))
+
+    return scores(F.col("half")).unionByName(scores(~F.col("half")))
 
 
 # ------------------------------------------------------------------ forecast
@@ -300,6 +296,22 @@ def sales_forecast(daily: DataFrame, keys=forecast.KEYS, n_test: int = forecast.
     return forecast.forecast_table(monthly, preds.unionByName(unscaled), keys)
 
 
+def chain_forecast(daily: DataFrame, n_test: int = forecast.TEST_MONTHS) -> DataFrame:
+    """One-step forecasts of the last months' total sales, from a linear model of the monthly differences before them.
+
+    There is one row per month, so this is a small table whatever the number of stores.
+    """
+    monthly = materialize(forecast.monthly_sales(daily, ()))
+    feats = forecast.with_holdout(forecast.with_lags(monthly, ()), (), n_test)
+    data = materialize(models.assemble(feats, [f"lag_{i}" for i in range(1, forecast.LAGS + 1)]))
+    train = data.where(~F.col("is_test"))
+    if train.isEmpty():
+        return monthly.withColumn("predicted_sales", F.lit(None).cast("bigint"))
+    change = models.fit_linear(train, "diff").transform(data.where("is_test"))
+    predicted = change.select("month", (F.col("prev_sales") + F.col("_pred")).cast("bigint").alias("predicted_sales"))
+    return forecast.forecast_table(monthly, predicted, ())
+
+
 def forecast_error(forecasts: DataFrame) -> DataFrame:
     """Mean absolute error of the forecasts and of repeating the previous month's sales, on test months."""
     w = Window.partitionBy(*forecast.KEYS).orderBy("month")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortix.functions.expressions import UK, elapsed_days, is_uk_customer_line, line_revenue, year_month
 from cohortix.operators import kmeans
-from cohortix.operators.stats import describe_by
+from cohortix.operators.stats import describe_by, describe_clusters, equal_width_histogram
 from cohortix.sources.storage import materialize
 
 REVENUE = "decimal(38,4)"
@@ -148,6 +148,17 @@ def rfm_cluster_profile(lines: DataFrame, k: int = 4, country: str = UK) -> Data
     return describe_by(recency_clusters(lines, k, country), "recency_cluster", "recency")
 
 
+def value_cluster_profile(lines: DataFrame, k: int = 4, country: str = UK) -> DataFrame:
+    """Statistics of frequency and of revenue within each of their clusters, numbered from the lowest."""
+    clustered = kmeans.add_clusters(customer_rfm(lines, country=country), [("frequency", k, False), ("revenue", k, False)])
+    return describe_clusters(clustered, {"frequency": "frequency_cluster", "revenue": "revenue_cluster"}, "cluster")
+
+
+def recency_histogram(lines: DataFrame, bins: int = 10, country: str = UK) -> DataFrame:
+    """Customers by days since their last purchase, in bins of equal width."""
+    return equal_width_histogram(customer_rfm(lines, country=country), "recency", bins)
+
+
 def elbow_curve(lines: DataFrame, ks: tuple[int, ...] = tuple(range(1, 10)), country: str = UK) -> DataFrame:
     """Within-cluster squared error of recency for each number of clusters."""
     rfm = customer_rfm(lines, country=country)

@@ -43,3 +43,24 @@ def approx_customer_revenue_deciles(lines: DataFrame, accuracy: int = 10000) ->
         F.count(F.lit(1)).alias("customers"),
         F.percentile_approx(F.col("revenue").cast("double"), probs, accuracy).alias("deciles"),
     )
+
+
+def monthly_customer_sketches(lines: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the known customers of each month (all countries), a few kilobytes each."""
+    return lines.groupBy(year_month("invoice_ts").alias("year_month")).agg(
+        F.hll_sketch_agg("customer_id", log2_buckets).alias("customers"))
+
+
+def approx_customers_by_span(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct customers over every span of months, from the monthly sketches alone.
+
+    Merged sketches count a customer of several months once.  With 2^14 buckets the relative
+    standard deviation is below 1%, so a 5% error is more than five of them away.
+    """
+    first, last = sketches.select(F.col("year_month").alias("from_month")), sketches.select(F.col("year_month").alias("to_month"))
+    # The calendar bounds all three tables.
+    spans = first.join(F.broadcast(last), F.col("from_month") <= F.col("to_month"))
+    return (
+        spans.join(F.broadcast(sketches), F.col("year_month").between(F.col("from_month"), F.col("to_month")))
+        .groupBy("from_month", "to_month").agg(F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"))
+    )

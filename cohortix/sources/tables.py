@@ -1,4 +1,4 @@
-"""Declared schemas of the four input tables and a reader that enforces them.
+"""Declared schemas of the five input tables and a reader that enforces them.
 
 Every job reads its input through :func:`read_table`, so a renamed or retyped
 column fails at load time instead of producing silently wrong totals later.
@@ -75,11 +75,22 @@ CAMPAIGN_RECIPIENTS_SCHEMA = T.StructType(
     ]
 )
 
+STOCK_RECEIPTS_SCHEMA = T.StructType(
+    [
+        T.StructField("receipt_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("stock_code", T.StringType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("unit_cost", T.DecimalType(18, 4)),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES_SCHEMA,
     "subscribers": SUBSCRIBERS_SCHEMA,
     "daily_sales": DAILY_SALES_SCHEMA,
     "campaign_recipients": CAMPAIGN_RECIPIENTS_SCHEMA,
+    "stock_receipts": STOCK_RECEIPTS_SCHEMA,
 }
 
 
@@ -133,3 +144,7 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def campaign_recipients(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "campaign_recipients")
+
+
+def stock_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stock_receipts")

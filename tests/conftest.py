@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["invoice_lines", "subscribers", "daily_sales", "campaign_recipients"]
+TABLES = ["invoice_lines", "subscribers", "daily_sales", "campaign_recipients", "stock_receipts"]
 
 
 def data_root() -> str:
