@@ -12,8 +12,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import (baskets, bridge, campaign, churn, forecast, growth, ltv, margin, next_purchase, predictions, reports, rfm,
-                            sketches)
+from cohortix.plans import (baskets, bridge, campaign, churn, forecast, growth, ltv, margin, next_purchase, predictions, reports,
+                            repurchase, rfm, sketches)
 from cohortix.sources import ingest, profile
 from cohortix.streaming import upsert
 from cohortix.sources import tables
@@ -436,6 +436,11 @@ def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return bridge.revenue_bridge(tables.invoice_lines(spark, folder))
 
 
+def expected_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each customer is still active, and how often they will buy in September to November 2011."""
+    return repurchase.expected_purchases(tables.invoice_lines(spark, folder))
+
+
 def value_cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of frequency and revenue within each of their clusters."""
     return rfm.value_cluster_profile(tables.invoice_lines(spark, folder))

@@ -8,9 +8,8 @@ one row per month, bounded by the calendar, so nothing needs evicting.
 Every trigger emits the complete monthly table, which ``foreachBatch``
 writes to a folder named after the batch id.  Progress and the running
 totals live in the checkpoint location, so a stopped query restarts where it
-stopped; a batch replayed after a failure rewrites its own folder with the
-same rows, so no line is lost or counted twice.  Readers take the newest
-completed batch folder.
+stopped, and no line is lost or counted twice.  Readers take the newest batch
+that was written completely (:mod:`cohortix.streaming.batches`).
 """
 
 from __future__ import annotations
@@ -21,6 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortix.functions.expressions import line_revenue, year_month
 from cohortix.sources.tables import INVOICE_LINES_SCHEMA
+from cohortix.streaming.batches import batch_folder, finished_batches, write_batch
+
+REVENUE_SCHEMA = "year_month int, revenue decimal(38,4), line_count bigint"
 
 
 def monthly_revenue_updates(stream: DataFrame) -> DataFrame:
@@ -49,12 +51,9 @@ def start_monthly_revenue_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     updates = monthly_revenue_updates(reader.parquet(source_dir))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id:012d}")
-
     writer = (
         updates.writeStream.outputMode("complete")
-        .foreachBatch(write_batch)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, sink_dir))
         .option("checkpointLocation", checkpoint_location)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -62,9 +61,8 @@ def start_monthly_revenue_stream(
 
 
 def read_monthly_revenue(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The monthly table of the newest completed batch."""
-    versions = spark.read.parquet(sink_dir)
-    latest = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == latest).select(
-        F.col("year_month").cast("int"), "revenue", "line_count"
-    )
+    """The monthly table of the newest completed batch, empty before the first."""
+    finished = finished_batches(spark, sink_dir)
+    if not finished:
+        return spark.createDataFrame([], REVENUE_SCHEMA)
+    return spark.read.schema(REVENUE_SCHEMA).parquet(batch_folder(sink_dir, finished[-1]))
