@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +34,8 @@ from cohortix.operators.split import stratified_folds
 from cohortix.sources.storage import materialize, new_output_dir
 
 FEATURES = "features"
+#: Training rows that one task of a grid search takes on.
+ROWS_PER_PARTITION = 50_000
 
 
 @dataclass(frozen=True)
@@ -43,6 +46,7 @@ class TreeParams:
     min_child_weight: int = 1
     seed: int = 42
     validation_fraction: float = 0.2
+    calibration_folds: int = 0
 
 
 # MLlib's own defaults for boosted trees: 20 trees of depth 5, step 0.1, one row per leaf at least.
@@ -87,8 +91,9 @@ class CalibratedTrees:
     after a few rounds their probabilities are pulled toward 1/2 and rare
     classes look far likelier than they are.  A one-feature logistic
     regression of the label on the margin, fitted on rows the trees did not
-    learn from (the early-stopping share when there is one), restores
-    calibrated probabilities; only its two coefficients reach the driver.
+    learn from (the early-stopping share, or each fold by the trees of the
+    others when ``calibration_folds`` is set), restores calibrated
+    probabilities; only its two coefficients reach the driver.
     """
 
     model: GBTClassificationModel
@@ -117,13 +122,20 @@ def fit_calibrated(
     trees = _classifier(label, params, suffix).fit(data)
     if not calibrate:
         return CalibratedTrees(trees, 2.0, 0.0, suffix)
-    held = data.where(F.col("_validation")) if "_validation" in data.columns else data
-    margins = trees.transform(held).select(
-        F.col(label).cast("double").alias("_y"), vector_to_array(F.col(f"_raw{suffix}"))[1].alias("_m")
-    )
+
+    def margins_of(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+        return model.transform(rows).select(F.col(label).cast("double").alias("_y"), vector_to_array(F.col(f"_raw{suffix}"))[1].alias("_m"))
+
+    if params.calibration_folds:
+        fold = F.pmod(F.xxhash64(F.lit(params.seed), vector_to_array(FEATURES)), F.lit(params.calibration_folds))
+        folds = range(params.calibration_folds)
+        fitted = run_parallel([lambda i=i: _classifier(label, params, suffix).fit(data.where(fold != i)) for i in folds])
+        margins = reduce(DataFrame.unionByName, [margins_of(model, data.where(fold == i)) for i, model in zip(folds, fitted)])
+    else:
+        margins = margins_of(trees, data.where(F.col("_validation")) if "_validation" in data.columns else data)
     lr = LogisticRegression(featuresCol="_mv", labelCol="_y", regParam=0.0, standardization=False, maxIter=50)
-    fitted = lr.fit(VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(margins))
-    return CalibratedTrees(trees, float(fitted.coefficients[0]), float(fitted.intercept), suffix)
+    scaling = lr.fit(VectorAssembler(inputCols=["_m"], outputCol="_mv").transform(margins))
+    return CalibratedTrees(trees, float(scaling.coefficients[0]), float(scaling.intercept), suffix)
 
 
 @dataclass
@@ -228,9 +240,9 @@ def grid_search_accuracy(
     per-fold accuracy rows come back to the driver.  The search compares
     settings by accuracy alone, so its fits skip probability calibration.
     """
-    # Exactly stratified folds, written once since every fit reads them, in as
-    # many partitions as the training rows had.
-    parts = train.rdd.getNumPartitions()
+    # Exactly stratified folds, written once since every fit reads them.  Small
+    # training tables get few partitions, as many short fits run side by side.
+    parts = 1 + train.count() // ROWS_PER_PARTITION
     folded = materialize(stratified_folds(train, label, key, seed, 2).coalesce(parts))
     jobs = []
     for gi, params in enumerate(grid):

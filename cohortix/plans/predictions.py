@@ -10,7 +10,7 @@ are DataFrames of their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame, Window
@@ -75,6 +75,9 @@ def ltv_tier_model(lines: DataFrame, test_fraction: float = 0.05, seed: int = 42
 
 NEXT_FEATURES = RFM_FEATURES + SEGMENT_FEATURES + ["gap_1", "gap_2", "gap_3", "gap_mean", "gap_std"]
 SEARCH_GRID = [(d, w) for d in (3, 5, 7, 9) for w in (1, 3, 5)]
+#: Trees of every fit, in the search and in the final model alike.  Cross-validated accuracy on the
+#: training rows is flat from 5 to 40 trees, so no rows are held back to find the best number.
+NEXT_PURCHASE_TREES = TreeParams(max_depth=3, min_child_weight=5, n_trees=10, seed=44, validation_fraction=0.0, calibration_folds=5)
 
 
 def _next_purchase_data(lines: DataFrame, test_fraction: float, seed: int) -> DataFrame:
@@ -84,12 +87,9 @@ def _next_purchase_data(lines: DataFrame, test_fraction: float, seed: int) -> Da
     )
 
 
-def next_purchase_grid(data: DataFrame, grid=SEARCH_GRID, n_trees: int = 10, seed: int = 44) -> DataFrame:
+def next_purchase_grid(data: DataFrame, grid=SEARCH_GRID, params: TreeParams = NEXT_PURCHASE_TREES, seed: int = 44) -> DataFrame:
     """Two-fold cross-validated accuracy of each (max_depth, min_child_weight) on the training rows."""
-    settings = [
-        TreeParams(max_depth=d, min_child_weight=w, n_trees=n_trees, seed=seed, validation_fraction=0.0)
-        for d, w in grid
-    ]
+    settings = [replace(params, max_depth=d, min_child_weight=w) for d, w in grid]
     scores = models.grid_search_accuracy(
         data.where(~F.col("is_test")), "next_class", [0, 1, 2], "customer_id", settings, seed
     )
@@ -112,7 +112,7 @@ class NextPurchaseModel(Scored):
 
 def next_purchase_model(lines: DataFrame, test_fraction: float = 0.2, seed: int = 44, search: bool = True,
                         tune: bool = False,
-                        params: TreeParams = TreeParams(max_depth=3, min_child_weight=5, seed=44)) -> NextPurchaseModel:
+                        params: TreeParams = NEXT_PURCHASE_TREES) -> NextPurchaseModel:
     """Predicts the next-purchase class.
 
     With ``search`` the depth by child-weight grid is cross-validated on the
@@ -120,10 +120,10 @@ def next_purchase_model(lines: DataFrame, test_fraction: float = 0.2, seed: int
     unless ``tune`` asks for the grid winner.
     """
     data = _next_purchase_data(lines, test_fraction, seed)
-    grid = next_purchase_grid(data, seed=seed) if (search or tune) else None
+    grid = next_purchase_grid(data, params=params, seed=seed) if (search or tune) else None
     if tune and grid is not None:
         best = grid.where("is_best").first()
-        params = TreeParams(max_depth=best["max_depth"], min_child_weight=best["min_child_weight"], seed=seed)
+        params = replace(params, max_depth=best["max_depth"], min_child_weight=best["min_child_weight"])
     ovr = models.fit_one_vs_rest(data.where(~F.col("is_test")), "next_class", [0, 1, 2], params, key="customer_id")
     scored = ovr.probabilities(data, "p_class").select(
         "customer_id", "days_to_next", "next_class", F.col("predicted").alias("predicted_class"),

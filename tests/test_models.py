@@ -79,6 +79,14 @@ def test_next_purchase_prediction(spark, sf001):
     assert acc >= majority - 0.02
 
 
+def test_next_purchase_accuracy_on_more_customers(spark):
+    fit = predictions.next_purchase_model(tables.invoice_lines(spark, sf_dir("sf0.1")), search=False)
+    test = fit.predictions.where("is_test").collect()
+    majority = max(sum(r["next_class"] == c for r in test) for c in (0, 1, 2)) / len(test)
+    assert len(test) > 200 and sum(r["next_class"] == r["predicted_class"] for r in test) / len(test) >= majority - 0.02
+    assert all(abs(r["p_class0"] + r["p_class1"] + r["p_class2"] - 1) < 1e-6 for r in test)
+
+
 def test_sales_forecast_beats_naive(spark, sf001):
     daily = tables.daily_sales(spark, sf001)
     fc = predictions.sales_forecast(daily)
