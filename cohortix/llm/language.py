@@ -21,7 +21,7 @@ TRIPLES = 1 << 16
 SWITCH_PENALTY = 12.0
 #: A language is written in the scripts that hold at least this share of its letters.
 SCRIPT_SHARE = 0.01
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 UNDETERMINED = "und"
 
 #: First code point of each script's ranges, by Unicode block.
@@ -175,25 +175,18 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
-def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
-             penalty: float = SWITCH_PENALTY, keep: dict[str, Column] | None = None, with_fit: bool = False) -> DataFrame:
-    """One row per document with its main language and its spans.
-
-    Columns: the id, those of ``keep``, ``lang_pred`` (the language with most
-    letters; ``und`` for a text that is null or has no letter, or without any
-    learned language), ``score`` (its share of the letters, 0 to 1) and
-    ``spans`` (language, start and end of each run of words, in characters).
-    ``with_fit`` adds ``fit``: the share of the letters in words that some learned
-    language makes likelier than letters drawn at random.
+def labelled(text: Column, model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Column:
+    """The language of a text as a struct.
+
+    Fields: ``lang_pred`` (the language with most letters; ``und`` for a text that is
+    null or has no letter, or without any learned language), ``score`` (its share of
+    the letters, 0 to 1), ``spans`` (language, start and end of each run of words, in
+    characters) and ``fit`` (the share of the letters in words that some learned
+    language makes likelier than letters drawn at random).
     """
-    keep = keep or {}
-    picked = docs.select(F.col(id_column), *[c.alias(n) for n, c in keep.items()], F.col(text_column).alias("text to read"))
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in picked.schema[:-1]]
-    names = [f.name for f in picked.schema[:-1]]
-    languages = [*model.languages, UNDETERMINED]
-    added = ["lang_pred", "score", "spans", *["fit"] * with_fit]
-
-    def label(texts: list[str | None]) -> tuple[pa.Array, ...]:
+    languages = pa.array([*model.languages, UNDETERMINED])
+
+    def label(texts: list[str | None]) -> pa.Array:
         words = Letters.of(texts)
         rows, n, size = np.repeat(np.arange(len(texts)), np.diff(words.bounds)), len(words.starts), len(model.languages)
         best, share, fit = np.full(len(texts), size), np.zeros(len(texts)), np.zeros(len(texts))
@@ -211,20 +204,24 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             fit = np.bincount(rows, words.sizes * fitting, len(texts)) / np.maximum(total, 1)
         change = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(labels, prepend=-1))
         last = np.append(change[1:], n)[: len(change)] - 1
-        name = pa.array(languages)
         spans = pa.StructArray.from_arrays(
-            [name.take(pa.array(labels[change])), pa.array(words.positions[change], pa.int32()),
+            [languages.take(pa.array(labels[change])), pa.array(words.positions[change], pa.int32()),
              pa.array(words.positions[last] + words.sizes[last], pa.int32())], names=["lang", "start", "end"])
         ends = np.searchsorted(rows[change], np.arange(len(texts) + 1))
-        found = name.take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans)
-        return (*found, pa.array(fit)) if with_fit else found
+        return pa.StructArray.from_arrays(
+            [languages.take(pa.array(best)), pa.array(share), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), spans), pa.array(fit)],
+            names=["lang_pred", "score", "spans", "fit"])
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            for first, texts in _blocks(part.column(len(names))):
-                kept = [part.column(i).slice(first, len(texts)) for i in range(len(names))]
-                yield pa.RecordBatch.from_arrays([*kept, *label(texts)], names=[*names, *added])
+    @F.arrow_udf("lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>, fit double")
+    def found(column: pa.Array) -> pa.Array:
+        return pa.concat_arrays([label(texts) for _, texts in _blocks(column)] or [label([])])
 
-    ddl = ", ".join([*fields, "lang_pred string, score double, spans array<struct<lang: string, start: int, end: int>>",
-                     *["fit double"] * with_fit])
-    return picked.mapInArrow(predict, ddl)
+    return found(text)
+
+
+def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text",
+             penalty: float = SWITCH_PENALTY, keep: dict[str, Column] | None = None) -> DataFrame:
+    """One row per document: the id, the columns of ``keep``, and ``lang_pred``, ``score`` and ``spans`` of :func:`labelled`."""
+    kept = [c.alias(name) for name, c in (keep or {}).items()]
+    return docs.select(F.col(id_column), *kept, labelled(F.col(text_column), model, penalty).alias("found")).select(
+        id_column, *(keep or {}), "found.lang_pred", "found.score", "found.spans")

@@ -17,7 +17,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words that a worker remembers, about 200 bytes each; others are encoded again when they return.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 250_000
 #: Western letters and then ASCII signs but no apostrophe: always two separate pieces for the vocabulary.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
