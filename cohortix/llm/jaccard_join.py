@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,13 +142,16 @@ def _shingle_set(text: str, size: int) -> frozenset:
 def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts in ``docs`` are as similar as asked."""
 
-    @F.pandas_udf("boolean")
-    def verify(left: pd.Series, right: pd.Series) -> pd.Series:
+    @F.arrow_udf("boolean")
+    def verify(left: pa.Array, right: pa.Array) -> pa.Array:
         def linked(a: str, b: str) -> bool:
             x, y = _shingle_set(a, size), _shingle_set(b, size)
             shared = len(x & y)
             return 100 * shared >= percent * (len(x) + len(y) - shared)
-        return pd.Series([linked(a, b) for a, b in zip(left, right)], dtype=bool)
+
+        found = pa.array([linked(a.as_py(), b.as_py()) for a, b in zip(left, right)], pa.bool_())
+        _shingle_set.cache_clear()  # the worker lives on
+        return found
 
     pairs = materialize(pairs)
     texts = only_ids(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
