@@ -23,7 +23,7 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 1
 #: Share of a bin that a class may leave empty before a length is cut instead.
 MAX_LOSS = 0.02
-ROWS_PER_BATCH = 20_000
+ROWS_PER_BATCH = 4_000
 
 
 def cut(length: int, capacity: int = CAPACITY, max_loss: float = MAX_LOSS) -> list[tuple[int, int]]:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,10 +140,15 @@ def redact_secrets(docs: DataFrame, text_column: str = "text", tokenizer_dir: st
     """``docs`` with every secret in the text replaced by ``mask``; clean texts and nulls stay as they are."""
     ranks = read_vocabulary(tokenizer_dir)
 
-    @F.pandas_udf("string")
-    def clean(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def clean(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = _encoding(ranks)
-        for texts in parts:
-            yield texts.map(lambda t: redact(t, find_spans(t, encoding, max_chars_per_token), mask), na_action="ignore")
+
+        def masked(text: str | None) -> str | None:
+            return text and redact(text, find_spans(text, encoding, max_chars_per_token), mask)
+
+        for texts in parts:  # a few hundred Python strings at a time
+            blocks = [pa.array([masked(t.as_py()) for t in texts[i : i + 500]], pa.string()) for i in range(0, len(texts), 500)]
+            yield pa.concat_arrays(blocks or [pa.array([], pa.string())])
 
     return docs.withColumn(text_column, clean(F.col(text_column)))
