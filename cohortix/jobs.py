@@ -12,8 +12,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortix.plans import (baskets, bridge, campaign, churn, forecast, growth, ltv, margin, next_purchase, predictions, reports,
-                            repurchase, rfm, sketches)
+from cohortix.plans import (baskets, bridge, campaign, churn, forecast, growth, ltv, margin, next_purchase, offers, predictions,
+                            recommendations, reports, repurchase, rfm, seasons, sketches)
 from cohortix.sources import ingest, profile
 from cohortix.streaming import upsert
 from cohortix.sources import tables
@@ -431,6 +431,11 @@ def frequently_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return baskets.frequently_bought_together(tables.invoice_lines(spark, folder))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products each customer has not bought yet, and whether they were bought later."""
+    return recommendations.recommend_products(tables.invoice_lines(spark, folder))
+
+
 def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's change in revenue by new, returned, growing, shrinking and lost customers."""
     return bridge.revenue_bridge(tables.invoice_lines(spark, folder))
@@ -549,6 +554,16 @@ def uplift_targeting(spark: SparkSession, folder: str) -> DataFrame:
     return campaign.uplift_by_band(banded)
 
 
+def best_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """The offer, if any, that raises each campaign recipient's chance of buying most."""
+    return offers.best_offer(tables.campaign_recipients(spark, folder))
+
+
+def seasonal_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales of every store and item, forecast for the last four weeks and the next four."""
+    return seasons.seasonal_forecast(tables.daily_sales(spark, folder))
+
+
 def chain_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales of the whole chain with one-step forecasts; writes them and how well the first lag fits."""
     daily = tables.daily_sales(spark, folder)
