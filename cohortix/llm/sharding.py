@@ -3,7 +3,8 @@
 Sampled splitters: a sample in which a row's chance grows with its size gives
 quantiles of the bytes by key, and these cut the key space into ranges.  A range
 that turns out overfull, as when one text holds a third of all rows, is divided
-again by document.  Running totals inside the ranges then place every row.
+again: texts too common to stay together by document, all others by text.  Running
+totals inside the ranges then place every row.
 """
 
 from __future__ import annotations
@@ -67,7 +68,12 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_column: str = "doc_id", text
     limit = max(2 * total / ranges, 1)
     measured = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).collect()  # a row per range
     parts = spark.createDataFrame([(r["range"], math.ceil(r["bytes"] / limit)) for r in measured], "range int, parts int")
-    cells = ranged.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.shiftright("spread", 32), F.col("parts")))
+    parted = ranged.join(F.broadcast(parts), "range")
+    shard_bytes = max(total / shards, 1)
+    common = [r["key"] for r in parted.where("parts > 1").groupBy("key").agg(F.sum("size").alias("bytes"))
+              .where(F.col("bytes") > GROUP_SHARE * shard_bytes).collect()]  # fewer than shards / GROUP_SHARE
+    divider = F.when(F.col("key").isin(common), F.shiftright("spread", 32)).otherwise(F.xxhash64("key"))
+    cells = parted.withColumn("part", F.pmod(divider, F.col("parts")))
 
     sizes = sorted(cells.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).collect())
     before = zip(accumulate([r["bytes"] for r in sizes], initial=0), accumulate([r["n"] for r in sizes], initial=0))
@@ -76,7 +82,6 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_column: str = "doc_id", text
 
     cell = Window.partitionBy("range", "part").orderBy("key", "id")
     copies = Window.partitionBy("range", "part", "key")
-    shard_bytes = max(total / shards, 1)
     start = F.col("bytes_before") + F.sum("size").over(cell.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     placed = (
         cells.join(F.broadcast(offsets), ["range", "part"])
