@@ -11,6 +11,12 @@ need no look.  First every node is compared with one leader per prefix shingle,
 the node that has it earliest and so has fewest oddities of its own.  After that
 every pair that no chain of links joins yet is counted, and verified if it shares
 enough.
+
+Where many nodes hold a shingle, even the pairs left over would grow with the
+square of their number.  There each node is described by its difference from the
+leader, the shingles that only one of the two has.  Two similar nodes that are not
+both linked with the leader have differences that overlap, so nodes meet by the
+rarest shingles of their differences instead.
 """
 
 from __future__ import annotations
@@ -32,6 +38,8 @@ from cohortix.sources.storage import materialize
 CELLS = 1 << 20
 CELLS_PER_ROW = 1 << 12
 MAX_MATCHES = 16
+#: Nodes that hold a shingle meet pair by pair up to this number, by their differences from a leader beyond it.
+PAIRED_HOLDERS = 64
 #: Reading one shingle's list entry costs 1; comparing two documents costs this.
 COMPARE_COST = 20.0
 WORD = r"[^\x20\x09-\x0D]+"
@@ -155,8 +163,71 @@ def _similar(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
 
     pairs = materialize(pairs)
     texts = only_ids(docs, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
-    with_a = pairs.join(texts.toDF("a", "text_a"), "a")
-    return materialize(with_a.join(texts.toDF("b", "text_b"), "b").where(verify("text_a", "text_b")).select("a", "b"))
+    with_b = pairs.join(texts.toDF("b", "text_b"), "b")  # leaders first: while rows are short, many may have the same one
+    return materialize(with_b.join(texts.toDF("a", "text_a"), "a").where(verify("text_a", "text_b")).select("a", "b"))
+
+
+def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The sorted, distinct shingle hashes of every text."""
+    for block in word_blocks(texts, WHITESPACE):
+        hashes, rows = shingles(block, size)
+        order = np.argsort(rows, kind="stable")
+        yield from map(np.unique, np.split(hashes[order], np.searchsorted(rows[order], np.arange(1, block.rows))))
+
+
+def first_differences(own: np.ndarray, leader: np.ndarray, level_of: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+    """How many shingles only one of two sets has, and the first of them, in an order that depends on the leader alone.
+
+    Shingles that few other differences from this leader should hold come first.
+    Two similar sets whose differences overlap share one of the shingles returned.
+    """
+    def frequency(hashes: np.ndarray) -> np.ndarray:
+        return 2.0 ** (level_of[(hashes & np.uint64(CELLS - 1)).astype(np.int64)] / 4)
+
+    added, missing = np.setdiff1d(own, leader, True), np.setdiff1d(leader, own, True)
+    usual = np.median(frequency(leader))  # of a shingle that the leader shares with its whole group
+    holders = np.concatenate([frequency(added), np.maximum(usual - frequency(missing), 0)])
+    both = np.concatenate([added, missing])
+    return len(both), both[np.lexsort((both, holders))][: (100 - percent) * len(own) // percent + 1]
+
+
+def _differences(pairs: DataFrame, docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """For pairs of a ``node`` and a ``leader``: set size, size of the difference, its first shingles, and if the two link."""
+    id_type = docs.schema["id"].dataType.simpleString()
+    packed = levels.tobytes()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level_of = np.frombuffer(packed, np.uint8)
+        for part in batches:
+            found = []
+            for own, leader in zip(_shingle_sets(part.column(2), size), _shingle_sets(part.column(3), size)):
+                apart, first = first_differences(own, leader, level_of, percent)
+                linked = (100 + percent) * apart <= (100 - percent) * (len(own) + len(leader))
+                found.append((len(own), apart, linked, first.view(np.int64)))
+            columns = [pa.array([row[i] for row in found], kind) for i, kind in
+                       enumerate([pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())])]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *columns],
+                                             names=["node", "leader", "n", "apart", "linked", "first"])
+
+    pairs = materialize(pairs)
+    texts = only_ids(docs, pairs.select(F.col("node").alias("id")).union(pairs.select("leader")).distinct())
+    read = pairs.join(texts.toDF("leader", "leader_text"), "leader").join(texts.toDF("node", "text"), "node")
+    return materialize(read.select("node", "leader", "text", "leader_text").mapInArrow(
+        compare, f"node {id_type}, leader {id_type}, n long, apart long, linked boolean, first array<long>"))
+
+
+def _similar_differences(differences: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different components whose differences from one leader overlap as much as similarity demands."""
+    entries = differences.select("leader", "node", "component", "n", "apart", "linked", F.posexplode("first").alias("place", "shingle"))
+    x, y = entries.alias("x"), entries.alias("y")
+    sizes = F.col("x.n") + F.col("y.n")
+    shared = F.least(F.col("x.apart") - F.col("x.place"), F.col("y.apart") - F.col("y.place"))  # at most, if this is the first
+    return x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle"))
+                  & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
+                  & ~(F.col("x.linked") & F.col("y.linked"))
+                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
+                  & ((100 + percent) * (F.col("x.apart") + F.col("y.apart") - 2 * shared) <= (100 - percent) * sizes)
+                  ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def _may_count(x: str, y: str, percent: int) -> Column:
@@ -175,13 +246,14 @@ def _candidates(joined: DataFrame, percent: int) -> DataFrame:
     """Pairs that share enough of their prefixes, from rows with the entries ``x`` and ``y`` of a shared shingle.
 
     The place of the first shared shingle bounds how many the two can share at all.
+    ``elsewhere`` says how many of a node's prefix shingles are not among the entries.
     """
     overlap = F.ceil(F.lit(percent) * (F.col("nx") + F.col("ny")) / (100 + percent))  # fewest shared shingles
     return (
         joined.where(_may_count("x", "y", percent))
         .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .agg(F.count("*").alias("hits"), F.min("x.place").alias("px"), F.min("y.place").alias("py"), F.first("x.n").alias("nx"),
-             F.first("y.n").alias("ny"), F.first(F.least("x.matches", "y.matches")).alias("asked"))
+             F.first("y.n").alias("ny"), F.first(F.least(F.col("x.matches") - F.col("x.elsewhere"), F.col("y.matches") - F.col("y.elsewhere"))).alias("asked"))
         .where((F.col("hits") >= F.col("asked")) & (F.col("nx") - F.col("px") >= overlap) & (F.col("ny") - F.col("py") >= overlap))
         .select("a", "b")
     )
@@ -198,7 +270,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     be unique and not null; other columns are ignored.
     """
     docs = docs.select(id_column, text_column)
-    scanned = materialize(_prefix_table(docs, id_column, text_column, size, percent, shingle_levels(docs, text_column, size)))
+    levels = shingle_levels(docs, text_column, size)
+    scanned = materialize(_prefix_table(docs, id_column, text_column, size, percent, levels))
     filled = scanned.where("n > 0")
     nodes = filled.groupBy("digest").agg(F.min("id").alias("node"))
     sets = filled.select("id", "n", "matches", "prefix").join(nodes.select(F.col("node").alias("id")), "id", "left_semi").dropDuplicates(["id"])
@@ -208,19 +281,29 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     docs = docs.toDF("id", "text")
 
-    entry = F.struct("place", "node", "n", "matches")
+    entry = F.struct("place", "node", "n", "matches", F.lit(0).alias("elsewhere"))
     leaders = held.groupBy("shingle").agg(F.min(entry).alias("y"))
     to_leader = held.select("shingle", entry.alias("x")).join(leaders, "shingle").where(F.col("x.node") != F.col("y.node"))
     links = _similar(_candidates(to_leader, percent), docs, size, percent)
     joined = connected_components(links)
 
     placed = held.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_entries = materialize(placed.join(split.select("shingle"), "shingle"))
-    x, y = open_entries.alias("x"), open_entries.alias("y")
+    split = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"),
+                                          F.min(F.struct("place", "node"))["node"].alias("leader")).where("low < high")
+    open_entries = materialize(placed.join(split.select("shingle", "holders", "leader"), "shingle"))
+    crowded = open_entries.where(F.col("holders") > PAIRED_HOLDERS)
+    elsewhere = crowded.groupBy("node").agg(F.count("*").alias("elsewhere"))
+    paired = open_entries.where(F.col("holders") <= PAIRED_HOLDERS).join(elsewhere, "node", "left").fillna(0, ["elsewhere"])
+    x, y = paired.alias("x"), paired.alias("y")
     apart = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node"))
                    & (F.col("x.component") != F.col("y.component")) & _may_count("x", "y", percent))
-    component = connected_components(links.union(_similar(_candidates(apart, percent), docs, size, percent)))
+
+    first_shared = crowded.where(100 * F.col("place") <= (100 - percent) * F.col("n"))  # where similar nodes must meet
+    differences = _differences(first_shared.select("node", "leader").distinct(), docs, size, percent, levels)
+    to_leaders = differences.where("linked AND node <> leader").select(F.col("node").alias("a"), F.col("leader").alias("b"))
+    described = differences.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    candidates = _candidates(apart, percent).union(_similar_differences(described, percent)).distinct()
+    component = connected_components(links.union(to_leaders).union(_similar(candidates, docs, size, percent)))
     named = nodes.join(component, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
     result = scanned.select("id", "n", F.when(F.col("n") > 0, F.col("digest")).alias("digest")).join(named, "digest", "left")
     return result.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
