@@ -217,17 +217,28 @@ def _differences(pairs: DataFrame, docs: DataFrame, size: int, percent: int, lev
 
 
 def _similar_differences(differences: DataFrame, percent: int) -> DataFrame:
-    """Pairs of different components whose differences from one leader overlap as much as similarity demands."""
+    """Pairs of different components whose differences from one leader can overlap as much as similarity demands.
+
+    Nodes meet by one shingle.  Then all that is known of both differences is compared:
+    what they share beyond it lies past the end of one of the two lists.
+    """
     entries = differences.select("leader", "node", "component", "n", "apart", "linked", F.posexplode("first").alias("place", "shingle"))
     x, y = entries.alias("x"), entries.alias("y")
     sizes = F.col("x.n") + F.col("y.n")
     shared = F.least(F.col("x.apart") - F.col("x.place"), F.col("y.apart") - F.col("y.place"))  # at most, if this is the first
-    return x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle"))
+    met = x.join(y, (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle"))
                   & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
                   & ~(F.col("x.linked") & F.col("y.linked"))
                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n"))
                   & ((100 + percent) * (F.col("x.apart") + F.col("y.apart") - 2 * shared) <= (100 - percent) * sizes)
-                  ).select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+                  ).select("x.leader", F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+    known = differences.select("leader", "node", "n", "apart", "first")
+    both = (met.join(known.toDF("leader", "a", "na", "apart_a", "first_a"), ["leader", "a"])
+            .join(known.toDF("leader", "b", "nb", "apart_b", "first_b"), ["leader", "b"]))
+    unknown = F.greatest(F.col("apart_a") - F.size("first_a"), F.col("apart_b") - F.size("first_b"))
+    most = F.size(F.array_intersect("first_a", "first_b")) + unknown
+    return both.where((100 + percent) * (F.col("apart_a") + F.col("apart_b") - 2 * most) <= (100 - percent) * (F.col("na") + F.col("nb"))
+                      ).select("a", "b").distinct()
 
 
 def _may_count(x: str, y: str, percent: int) -> Column:
