@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from conftest import assert_same_rows, duck
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortix import jobs
 from cohortix.plans import growth, reports
 from cohortix.sources import ingest, tables
+from cohortix.sources.storage import materialize
 from cohortix.sources.tables import SchemaMismatch
 from cohortix.streaming import upsert
 
@@ -161,3 +163,19 @@ def test_ingest_csv_fails_on_unreadable_number(spark):
         f.write(header + bad)
     with pytest.raises(Exception):
         ingest.ingest_invoice_lines(spark, os.path.join(scratch, "bad.csv"), os.path.join(scratch, "out"), "csv")
+
+
+def test_a_written_step_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {f for f in disk.getAllFiles().mkString(" ").split() if "/shuffle_" in f}
+
+    before = shuffle_files()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    for _ in range(50):  # Spark removes them in the background
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert {r["k"]: r["count"] for r in counts.collect()} == {k: 143 if k < 6 else 142 for k in range(7)}
