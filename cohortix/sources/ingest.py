@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortix.functions.expressions import line_revenue, year_month
+from cohortix.sources.storage import session_setting
 from cohortix.sources.tables import INVOICE_LINES_SCHEMA, SchemaMismatch, check_schema
 
 LINE_TABLE_COLUMNS = [f.name for f in INVOICE_LINES_SCHEMA.fields] + [
@@ -24,6 +25,9 @@ LINE_TABLE_COLUMNS = [f.name for f in INVOICE_LINES_SCHEMA.fields] + [
     "is_anonymous",
 ]
 
+#: Month files that one task keeps open; with more months than these it sorts the rest of its rows.
+OPEN_MONTHS = 32
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -77,8 +81,12 @@ def line_table(lines: DataFrame) -> DataFrame:
 
 
 def write_line_table(lines: DataFrame, out_path: str) -> None:
-    """Writes the line table partitioned by year_month (one folder per month)."""
-    lines.write.mode("overwrite").partitionBy("year_month").parquet(out_path)
+    """Writes the line table partitioned by year_month (one folder per month).
+
+    Each task writes its months side by side, so it need not hold all its rows to sort them by month.
+    """
+    with session_setting(lines.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS), default="0"):
+        lines.write.mode("overwrite").partitionBy("year_month").parquet(out_path)
 
 
 def read_line_table(spark: SparkSession, path: str) -> DataFrame:

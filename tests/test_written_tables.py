@@ -179,3 +179,11 @@ def test_a_written_step_leaves_no_shuffle_files(spark):
         time.sleep(0.2)
     assert not shuffle_files() - before
     assert {r["k"]: r["count"] for r in counts.collect()} == {k: 143 if k < 6 else 142 for k in range(7)}
+
+
+def test_line_table_is_written_without_sorting_rows_by_month(spark, sf0001, tmp_path):
+    ingest.write_line_table(ingest.line_table(tables.invoice_lines(spark, sf0001)), str(tmp_path / "lines"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    assert len([f for f in os.listdir(tmp_path / "lines") if f.startswith("year_month=")]) == 13
